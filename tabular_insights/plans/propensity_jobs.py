@@ -30,6 +30,7 @@ from tabular_insights.functions.draws import fold_of, train_flag
 from tabular_insights.functions.text import SEGMENTS, SOURCE_TYPES
 from tabular_insights.operators import features as feat
 from tabular_insights.operators import metrics
+from tabular_insights.operators.smote import oversample
 from tabular_insights.sources import store
 from tabular_insights.sources.tables import read_table
 
@@ -295,3 +296,9 @@ def train_test_split(spark: SparkSession, sf_dir: str, train_size: float = 0.5,
     p = read_table(spark, sf_dir, "prospects")
     return p.select(ID, F.when(train_flag(ID, train_size, seed), "train").otherwise("test").alias("split"))
 
+
+
+def smote_oversample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Synthetic minority training rows that balance the classes."""
+    rows = with_split(modelling_rows(read_table(spark, sf_dir, "prospects")), 0.5).filter("is_train")
+    return oversample(rows, ID, OUTCOME, NUMERICAL)

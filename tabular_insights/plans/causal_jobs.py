@@ -79,3 +79,19 @@ def treatment_effect_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
     store.register_run(spark, "treatment_effect_report", run_id, store.data_key(sf_dir), ["propensity", *tables])
     return spark.read.parquet(f"{base}/effects")
+
+
+# ------------------------------------------------------ reference SQL
+
+COVARIATE_BALANCE_SQL = """
+with k as (select cast(treated as int) as t, outcome, w0, w1, cast(cast(s as int) as double) as s from study_records
+           where treated is not null and outcome is not null and w1 is not null),
+l as (select t, 'w0' as variable, w0 as x from k union all select t, 'w1', w1 from k
+      union all select t, 's', s from k union all select t, 'outcome', outcome from k),
+a as (select variable, avg(x) filter (where t = 1) as mean_treated, avg(x) filter (where t = 0) as mean_control,
+        stddev_samp(x) filter (where t = 1) as sd_treated, stddev_samp(x) filter (where t = 0) as sd_control
+      from l group by variable)
+select *, mean_treated - mean_control as diff,
+  (mean_treated - mean_control) / nullif(sqrt((sd_treated * sd_treated + sd_control * sd_control) / 2), 0) as norm_diff
+from a
+"""

@@ -143,23 +143,28 @@ def media_spend_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/spend")
 
 
-def weekly_panel(spend_cells: DataFrame, outcomes: DataFrame, channels: tuple[str, ...] = CHANNELS) -> DataFrame:
+def weekly_panel(
+    spend_cells: DataFrame, outcomes: DataFrame, channels: tuple[str, ...] = CHANNELS, raw_spend: DataFrame | None = None
+) -> DataFrame:
     """One row per geography and Monday between the first and last week of
     either table, with outcome, price, promotion and spend per channel
-    (0 where the cell is missing or quarantined).
+    (0 where the cell is missing or quarantined).  Geographies and weeks
+    are those of the raw spend rows (``raw_spend``, defaulting to the
+    curated cells) and the outcomes.
 
     The calendar is generated per geography with ``sequence``, not by a
     cross join, and spend is pivoted with conditional sums over the known
     channel list so no distinct scan is needed.
     """
+    seen = raw_spend if raw_spend is not None else spend_cells
     bounds = (
-        spend_cells.select("week_start")
+        seen.select("week_start")
         .unionByName(outcomes.select("week_start"))
         .agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
         .first()
     )
     geos = (
-        spend_cells.select("geo_code", "market_id")
+        seen.select("geo_code", "market_id")
         .unionByName(outcomes.select("geo_code", "market_id"))
         .groupBy("geo_code")
         .agg(F.max("market_id").alias("market_id"))
@@ -192,8 +197,9 @@ def weekly_panel(spend_cells: DataFrame, outcomes: DataFrame, channels: tuple[st
 
 
 def weekly_media_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
-    cells, _ = curate_media_spend(read_table(spark, sf_dir, "media_spend"))
-    panel = weekly_panel(cells, read_table(spark, sf_dir, "geo_outcomes"))
+    raw = read_table(spark, sf_dir, "media_spend")
+    cells, _ = curate_media_spend(raw)
+    panel = weekly_panel(cells, read_table(spark, sf_dir, "geo_outcomes"), raw_spend=raw)
     base = store.save_tables(
         spark, "weekly_media_panel", store.new_run_id(), {"panel": panel}, store.data_key(sf_dir)
     )
@@ -332,3 +338,71 @@ def prospect_change_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
         store.data_key(sf_dir),
     )
     return spark.read.parquet(f"{base}/prospects")
+
+
+# ------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) stating what the curation jobs return; the tests compare with them.
+
+
+def _canonical_sql(col: str, spellings: tuple[str, ...]) -> str:
+    cases = " ".join(f"when '{v.lower()}' then '{v}'" for v in spellings)
+    return f"case lower(trim({col})) {cases} else trim({col}) end"
+
+
+CURRENT_SUBSCRIBER_FACTS_SQL = f"""
+with r as (
+  select *, row_number() over (partition by account_id, period order by recorded_at desc, fact_id desc) as rn
+  from subscriber_facts)
+select account_id, period, market_id, {_canonical_sql("product", PRODUCTS)} as product,
+  beginning_balance, gross_connects, disconnects_voluntary, disconnects_involuntary, ending_balance,
+  fact_id, recorded_at,
+  ending_balance = beginning_balance + gross_connects - disconnects_voluntary - disconnects_involuntary as balance_ok
+from r where rn = 1
+"""
+
+CURRENT_SPEND_CELLS_SQL = """
+with r as (
+  select *, lower(trim(channel)) as ch,
+    row_number() over (partition by geo_code, week_start, lower(trim(channel)) order by loaded_at desc, spend_id desc) as rn
+  from media_spend)
+select geo_code, week_start, ch as channel, market_id, spend, impressions, spend_id, loaded_at
+from r where rn = 1 and spend is not null
+"""
+
+WEEKLY_PANEL_SQL = f"""
+with cells as ({CURRENT_SPEND_CELLS_SQL}),
+o as (select * from (select *, row_number() over (partition by geo_code, week_start order by outcome_id desc) as rn
+                     from geo_outcomes) where rn = 1),
+b as (select min(w) as lo, max(w) as hi from (select week_start as w from media_spend union all select week_start from geo_outcomes)),
+geos as (select geo_code, max(market_id) as market_id
+         from (select geo_code, market_id from media_spend union all select geo_code, market_id from geo_outcomes) group by geo_code),
+weeks as (select cast(unnest(generate_series(cast(lo as timestamp), cast(hi as timestamp), interval 7 day)) as date) as week_start from b),
+s as (select geo_code, week_start,
+        {", ".join(f"sum(case when channel = '{c}' then spend end) as {c}" for c in CHANNELS)}
+      from cells group by geo_code, week_start)
+select g.geo_code, w.week_start, g.market_id, o.sales, o.price_index, o.promo,
+  {", ".join(f"coalesce(s.{c}, 0.0) as {c}" for c in CHANNELS)}
+from geos g cross join weeks w
+left join o on o.geo_code = g.geo_code and o.week_start = w.week_start
+left join s on s.geo_code = g.geo_code and s.week_start = w.week_start
+"""
+
+CURRENT_PROSPECTS_SQL = """
+with c as (select distinct * from prospect_changes where prospect_id in (select prospect_id from prospects)),
+k as (select *, lower(trim(op)) as o from c where lower(trim(op)) in ('upsert', 'delete')),
+f as (
+  select prospect_id,
+    arg_max(segment, struct_pack(a := changed_at, b := change_id)) filter (where o = 'upsert' and segment is not null) as segment,
+    arg_max(nb_contacts, struct_pack(a := changed_at, b := change_id)) filter (where o = 'upsert' and nb_contacts is not null) as nb_contacts,
+    arg_max(demo_requests, struct_pack(a := changed_at, b := change_id)) filter (where o = 'upsert' and demo_requests is not null) as demo_requests,
+    arg_max(converted, struct_pack(a := changed_at, b := change_id)) filter (where o = 'upsert' and converted is not null) as converted,
+    arg_max(o = 'delete', struct_pack(a := changed_at, b := change_id)) as deleted,
+    max(changed_at) as last_changed_at
+  from k group by prospect_id)
+select p.prospect_id, coalesce(f.segment, p.segment) as segment, coalesce(f.nb_contacts, p.nb_contacts) as nb_contacts,
+  coalesce(f.demo_requests, p.demo_requests) as demo_requests, coalesce(f.converted, p.converted) as converted,
+  f.last_changed_at
+from prospects p left join f on f.prospect_id = p.prospect_id
+where not coalesce(f.deleted, false)
+"""

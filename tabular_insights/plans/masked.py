@@ -197,3 +197,22 @@ def slope_rescale(spark: SparkSession, sf_dir: str) -> DataFrame:
     return coefs.join(sds, "feature").select(
         "feature", "z_slope", mk.slope_to_original(F.col("z_slope"), F.col("sd_y"), F.col("sd_x")).alias("slope")
     )
+
+
+# ------------------------------------------------------ reference SQL
+
+_MOMENTS = ", ".join(
+    f"avg(case when isnan({c}) then null else {c} end) as m_{c}, stddev_samp(case when isnan({c}) then null else {c} end) as s_{c}"
+    for c in STUDY_NUMERICS
+)
+
+STANDARDISED_STUDY_SQL = f"""
+with k as (select {_MOMENTS} from study_records)
+select record_id, {", ".join(f"(case when isnan({c}) then null else {c} end - m_{c}) / case when s_{c} > 0 then s_{c} else 1 end as z_{c}" for c in STUDY_NUMERICS)}
+from study_records, k
+"""
+
+SEGMENT_INDICATORS_SQL = """
+select p.prospect_id, l.level, coalesce(cast(p.segment = l.level as int), 0) as indicator
+from prospects p, (select distinct segment as level from prospects where segment is not null) l
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabular_insights.functions.text import CHANNELS
 from tabular_insights.operators import metrics
 from tabular_insights.operators import mix
-from tabular_insights.plans.curate import load_panel
+from tabular_insights.plans.curate import WEEKLY_PANEL_SQL, load_panel
 from tabular_insights.sources import store
 
 CONTROLS = ("price_index", "promo")
@@ -166,3 +166,21 @@ def media_mix_model(spark: SparkSession, sf_dir: str) -> DataFrame:
         },
     )
     return store.load_table(spark, run_id, "contributions")
+
+
+# ------------------------------------------------------ reference SQL
+
+_PANEL_LONG = f"""
+with p as ({WEEKLY_PANEL_SQL}),
+l as ({" union all ".join(f"select geo_code, week_start, '{c}' as channel, {c} as spend from p" for c in CHANNELS)})
+"""
+
+CARRIED_SPEND_SQL = _PANEL_LONG + """
+select geo_code, week_start, channel, spend,
+  """ + " + ".join(f"{0.5 ** k!r} * coalesce(lag(spend, {k}) over w, 0)" for k in range(8)) + """ as carried
+from l window w as (partition by geo_code, channel order by week_start)
+"""
+
+SATURATED_SPEND_SQL = _PANEL_LONG + """
+select geo_code, week_start, channel, spend, 1 - exp(-0.0001 * greatest(spend, 0)) as saturated from l
+"""

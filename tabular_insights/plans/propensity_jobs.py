@@ -302,3 +302,13 @@ def smote_oversample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Synthetic minority training rows that balance the classes."""
     rows = with_split(modelling_rows(read_table(spark, sf_dir, "prospects")), 0.5).filter("is_train")
     return oversample(rows, ID, OUTCOME, NUMERICAL)
+
+
+# ------------------------------------------------------ reference SQL
+
+TRAIN_TEST_SPLIT_SQL = """
+select prospect_id,
+  case when cast(('0x' || substr(md5('split0:' || cast(prospect_id as varchar)), 1, 8))::ubigint as double) / 4294967296.0 < 0.5
+       then 'train' else 'test' end as split
+from prospects
+"""

@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabular_insights.session import cut_lineage
 from tabular_insights.functions.draws import uniform
 from tabular_insights.operators import linalg
 from tabular_insights.operators import masking as mk
@@ -193,7 +194,7 @@ def minibatch_update(batch: DataFrame, feats: Sequence[str], centres: np.ndarray
 def minibatch_kmeans(
     df: DataFrame, feats: Sequence[str], k: int, id_col: str, batch_size: int = 1000, tol: float = 1e-4, max_batches: int = 100
 ) -> tuple[DataFrame, CentroidModel]:
-    batched = with_batches(df, id_col, batch_size).checkpoint()
+    batched = cut_lineage(with_batches(df, id_col, batch_size))
     n_batches = batched.agg(F.max("batch")).first()[0] + 1
     first = np.array([[r[f] for f in feats] for r in batched.filter(F.col("batch") == 0).orderBy(id_col).collect()])
     centres = _farthest_first(first, k)
@@ -317,7 +318,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
             F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
         )
-        jump = jump.checkpoint()
+        jump = cut_lineage(jump)
         changed = jump.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).limit(1).count()
         labels = jump
         if changed == 0:
@@ -331,7 +332,7 @@ def dbscan(df: DataFrame, feats: Sequence[str], eps: float, min_points: int, id_
     within eps plus border points attached to the smallest such cluster;
     the rest are noise (-1)."""
     pts = df.select(F.col(id_col).alias("id"), *feats)
-    pairs = radius_pairs(pts, pts, feats, eps, "id").checkpoint()
+    pairs = cut_lineage(radius_pairs(pts, pts, feats, eps, "id"))
     counts = pairs.groupBy("q_id").agg(F.count(F.lit(1)).alias("_n"))
     core = counts.filter(F.col("_n") >= min_points).select(F.col("q_id").alias("id"))
     core_edges = (
@@ -425,9 +426,9 @@ def spectral(df: DataFrame, feats: Sequence[str], k: int, id_col: str, radius: f
     )
     edges = near.unionByName(nn).groupBy("q_id", "c_id").agg(F.min("dist").alias("dist"))
     sigma = radius
-    graph = edges.select(
+    graph = cut_lineage(edges.select(
         F.col("q_id").alias("src"), F.col("c_id").alias("dst"), F.exp(-(F.col("dist") ** 2) / F.lit(2 * sigma * sigma)).alias("weight")
-    ).checkpoint()
+    ))
     pic = PowerIterationClustering(k=k, maxIter=iterations, initMode="degree", weightCol="weight")
     assigned = pic.assignClusters(graph).select(F.col("id").alias(id_col), F.col("cluster").cast("int").alias("cluster_id"))
     return renumber(df.select(id_col).join(assigned, id_col, "left").fillna({"cluster_id": -1}), id_col)

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabular_insights.session import cut_lineage
+
 
 def _dist(a: str, b: str, feats: Sequence[str]) -> Column:
     s = F.lit(0.0)
@@ -68,7 +70,7 @@ def knn(
     for round_no in range(max_rounds):
         if round_no and round_no % 3 == 0:
             # Cut the growing lineage of the unfinished set (reliable checkpoint).
-            remaining = remaining.checkpoint()
+            remaining = cut_lineage(remaining)
         pairs = radius_pairs(remaining, points, feats, r, id_col)
         if not include_self:
             pairs = pairs.filter(F.col("q_id") != F.col("c_id"))

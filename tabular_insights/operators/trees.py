@@ -6,8 +6,8 @@ every tree is one Spark aggregate: rows explode into (node, feature, bin)
 cells and partial aggregation sums gradients, hessians and counts per
 cell, so only the histograms (nodes x features x bins) reach the driver,
 where splits are chosen.  A fitted ensemble is a Column expression of
-nested comparisons on the raw features, so scoring is a projection, the
-margin of the next round needs no stored column, and lineage never grows.
+nested comparisons on the raw features, so scoring is a projection; the
+margin of each round is a stored column whose lineage is cut every round.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabular_insights.session import cut_lineage
+
 MAX_BINS = 32
 MAX_CELLS = 2_000_000
 
@@ -29,10 +31,13 @@ MAX_CELLS = 2_000_000
 def quantile_cuts(df: DataFrame, feats: Sequence[str], bins: int = MAX_BINS) -> list[list[float]]:
     """Cut points per feature: distinct approximate quantiles, the top one dropped."""
     probs = [i / bins for i in range(1, bins)]
-    qs = df.approxQuantile(list(feats), probs, 0.001) if feats else []
+    if not feats:
+        return []
+    qs = df.approxQuantile(list(feats), probs, 0.001)
+    highs = df.agg(*[F.max(f).alias(f) for f in feats]).first()
     out = []
     for f, q in zip(feats, qs, strict=True):
-        hi = df.agg(F.max(f)).first()[0]
+        hi = highs[f]
         cuts = sorted({float(v) for v in q if v is not None and v == v and (hi is None or v < hi)})
         out.append(cuts)
     return out
@@ -110,16 +115,28 @@ class Ensemble:
         return Ensemble(tuple(d["feats"]), d["kind"], d["base"], [Tree.from_json(t) for t in d["trees"]], d["weights"])
 
 
-def histograms(df: DataFrame, feats: Sequence[str], cuts: list[list[float]], nodes: Column, g: Column, h: Column) -> dict:
+def bin_column(i: int) -> str:
+    return f"_b{i}"
+
+
+def with_bins(df: DataFrame, feats: Sequence[str], cuts: list[list[float]]) -> DataFrame:
+    """``df`` plus each feature's bin number as a stored int column; binning
+    once keeps every later aggregate a small, quickly compiled plan."""
+    return df.select("*", *[bin_of(f, cuts[i]).alias(bin_column(i)) for i, f in enumerate(feats)])
+
+
+def histograms(df: DataFrame, n_feats: int, cuts: list[list[float]], nodes: Column, g: Column, h: Column) -> dict:
     """{(tree, node, feature): (G[bins], H[bins], N[bins])} for every tree
-    of a forest from one aggregate; ``nodes`` is an array column holding
-    each row's node per tree, and rows in finished leaves (-1) drop out."""
-    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("f"), bin_of(c, cuts[i]).alias("b")) for i, c in enumerate(feats)]))
+    of a forest from one aggregate over the stored bin columns; ``nodes``
+    is an array column holding each row's node per tree, and rows in
+    finished leaves (-1) drop out."""
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("f"), F.col(bin_column(i)).alias("b")) for i in range(n_feats)]))
     per_tree = F.posexplode(nodes)
     agg = (
-        df.select(per_tree.alias("t", "node"), g.alias("g"), h.alias("h"), *feats)
+        df.select(per_tree.alias("t", "node"), g.alias("g"), h.alias("h"), *[bin_column(i) for i in range(n_feats)])
         .filter(F.col("node") >= 0)
         .select("t", "node", "g", "h", cells.alias("c"))
+        .filter(F.col("c.b").isNotNull())
         .groupBy("t", "node", F.col("c.f").alias("f"), F.col("c.b").alias("b"))
         .agg(F.sum("g").alias("G"), F.sum("h").alias("H"), F.count(F.lit(1)).alias("N"))
     )
@@ -139,6 +156,20 @@ def histograms(df: DataFrame, feats: Sequence[str], cuts: list[list[float]], nod
     return out
 
 
+def _bin_node_expr(tree: Tree, split_bins: dict[int, int], node: int = 0) -> Column:
+    """Current node of each row, routed by bin number: a value is at most
+    the cut ``cuts[f][b]`` exactly when its bin number is at most ``b``."""
+    n = tree.nodes.get(node)
+    if n is None:
+        return F.lit(node)
+    if n[0] == "leaf":
+        return F.lit(-1)
+    _, f, _, left, right = n
+    return F.when(F.col(bin_column(f)) <= F.lit(split_bins[node]), _bin_node_expr(tree, split_bins, left)).otherwise(
+        _bin_node_expr(tree, split_bins, right)
+    )
+
+
 def _score(G, H, lam):
     return G * G / (H + lam)
 
@@ -195,57 +226,57 @@ def grow_forest(
     Level-wise: every open leaf is split each round up to ``max_depth``.
     With ``max_leaves`` the open leaves are split best gain first, a round
     at a time, until the tree holds ``max_leaves`` leaves.  Each row's node
-    per tree is a stored array column, advanced by a flat expression and
-    checkpointed after every round, so plans stay small.
+    per tree is recomputed from the partial trees as a projection, so a
+    round costs one aggregate over ``df`` and the plan never grows.
+    ``df`` must hold the bin columns of :func:`with_bins`.
     """
     trees = [Tree() for _ in range(n_trees)]
+    split_bins: list[dict[int, int]] = [{} for _ in range(n_trees)]
     frontier = [[0] for _ in range(n_trees)]
     next_id = [1] * n_trees
     leaves = [1] * n_trees
     value = leaf_value or (lambda G, H, N: -G / (H + lam))
     rounds = max_depth if max_leaves is None else 64
-    work = df.withColumn("_nodes", F.array(*[F.lit(0)] * n_trees))
+    # (tree, node) -> (G, H, N) of a child, known from its parent's histogram.
+    totals: dict[tuple[int, int], tuple[float, float, float]] = {}
     for depth in range(rounds + 1):
         if not any(frontier):
             break
-        hist = histograms(work, feats, cuts, F.col("_nodes"), g, h)
         last = max_leaves is None and depth == rounds
-        moves: list[dict] = []
+        if last:
+            # The deepest level only needs leaf values, and those come from
+            # the parent split's sums: no pass over the rows.
+            for ti, tree in enumerate(trees):
+                for node in frontier[ti]:
+                    tree.nodes[node] = ("leaf", value(*totals.get((ti, node), (0.0, 0.0, 0.0))))
+            break
+        nodes = F.array(*[_bin_node_expr(t, split_bins[ti]) for ti, t in enumerate(trees)])
+        hist = histograms(df, len(feats), cuts, nodes, g, h)
         for ti, tree in enumerate(trees):
-            splits, move = [], {}
+            splits = []
             for node in frontier[ti]:
-                s = None if last else best_split(hist, ti, node, len(feats), lam, min_child, rng_pick)
+                s = best_split(hist, ti, node, len(feats), lam, min_child, rng_pick)
                 if s is not None and s[0] > 1e-12:
                     splits.append((s[0], node, s[1], s[2]))
                 else:
                     tree.nodes[node] = ("leaf", value(*node_totals(hist, ti, node)))
-                    move[node] = None
             splits.sort(key=lambda s: (-s[0], s[1]))
             new = []
             for _, node, f, b in splits:
                 if max_leaves is not None and leaves[ti] >= max_leaves:
                     tree.nodes[node] = ("leaf", value(*node_totals(hist, ti, node)))
-                    move[node] = None
                     continue
                 left, right = next_id[ti], next_id[ti] + 1
                 next_id[ti] += 2
                 tree.nodes[node] = ("split", f, cuts[f][b], left, right)
-                move[node] = (f, cuts[f][b], left, right)
+                split_bins[ti][node] = b
+                G, H, N = hist[(ti, node, f)]
+                lo = (float(G[: b + 1].sum()), float(H[: b + 1].sum()), float(N[: b + 1].sum()))
+                totals[(ti, left)] = lo
+                totals[(ti, right)] = (float(G.sum()) - lo[0], float(H.sum()) - lo[1], float(N.sum()) - lo[2])
                 leaves[ti] += 1
                 new += [left, right]
             frontier[ti] = new
-            moves.append(move)
-        if not any(frontier):
-            break
-        exprs = []
-        for ti in range(n_trees):
-            cur = F.col("_nodes")[ti]
-            e = cur
-            for node, mv in moves[ti].items():
-                nxt = F.lit(-1) if mv is None else F.when(F.col(feats[mv[0]]) <= F.lit(float(mv[1])), F.lit(mv[2])).otherwise(F.lit(mv[3]))
-                e = F.when(cur == F.lit(node), nxt).otherwise(e)
-            exprs.append(e)
-        work = work.withColumn("_nodes", F.array(*exprs)).checkpoint()
     return trees
 
 
@@ -265,10 +296,12 @@ def newton_boost(
     lam: float = 1.0,
     min_child: float = 20.0,
     bins: int = MAX_BINS,
+    refresh: int = 5,
 ) -> Ensemble:
     """Second-order boosting: splits score G^2 / (H + lambda), leaves are
-    -G / (H + lambda), shrunk by the learning rate.  The running margin is
-    a stored column advanced by one tree per round and checkpointed."""
+    -G / (H + lambda), shrunk by the learning rate.  The margin is the
+    stored margin plus the trees grown since it was stored; it is written
+    out (lineage cut) every ``refresh`` trees, so expressions stay small."""
     cuts = quantile_cuts(df, feats, bins)
     y = F.col(label).cast("double")
     mean = df.agg(F.avg(y)).first()[0]
@@ -278,9 +311,12 @@ def newton_boost(
     else:
         base = float(mean)
     ens = Ensemble(tuple(feats), loss if loss == "logistic" else "identity", base, [], [])
-    work = df.select(*feats, label, F.lit(base).alias("_m")).checkpoint()
-    m = F.col("_m")
+    work = cut_lineage(with_bins(df.select(*feats, label, F.lit(base).alias("_m")), feats, cuts))
+    pending: list[Tree] = []
     for _ in range(n_trees):
+        m = F.col("_m")
+        for t in pending:
+            m = m + F.lit(learning_rate) * t.expr(feats)
         if loss == "logistic":
             p = 1 / (1 + F.exp(-m))
             g, h = p - y, p * (1 - p)
@@ -289,7 +325,13 @@ def newton_boost(
         tree = grow_tree(work, feats, cuts, g, h, lam, max_depth, max_leaves, min_child)
         ens.trees.append(tree)
         ens.weights.append(learning_rate)
-        work = work.withColumn("_m", m + F.lit(learning_rate) * tree.expr(feats)).checkpoint()
+        pending.append(tree)
+        if len(pending) >= refresh:
+            m = F.col("_m")
+            for t in pending:
+                m = m + F.lit(learning_rate) * t.expr(feats)
+            work = cut_lineage(work.withColumn("_m", m))
+            pending = []
     return ens
 
 
@@ -315,7 +357,7 @@ def extra_trees(
 
     # With g = -y and h = 1 the split score is the variance reduction of y.
     trees = grow_forest(
-        df, feats, cuts, n_trees, -y, F.lit(1.0), lam=0.0, max_depth=max_depth, min_child=min_child,
+        cut_lineage(with_bins(df.select(*feats, label), feats, cuts)), feats, cuts, n_trees, -y, F.lit(1.0), lam=0.0, max_depth=max_depth, min_child=min_child,
         leaf_value=lambda G, H, N: (-G / N) if N else 0.0, rng_pick=pick,
     )
     return Ensemble(tuple(feats), "mean", 0.0, trees, [1.0] * n_trees)
@@ -331,7 +373,7 @@ def adaboost(df: DataFrame, feats: Sequence[str], label: str, n_rounds: int = 30
     s = 2 * y - 1
     stumps: list[Tree] = []
     alphas: list[float] = []
-    work = df.select(*feats, label, F.lit(0.0).alias("_f")).checkpoint()
+    work = cut_lineage(with_bins(df.select(*feats, label, F.lit(0.0).alias("_f")), feats, cuts))
     for _ in range(n_rounds):
         w = F.exp(-s * F.col("_f"))
         # With g = -w s and h = w the best split maximises (sum w s)^2 / (sum w)
@@ -346,5 +388,5 @@ def adaboost(df: DataFrame, feats: Sequence[str], label: str, n_rounds: int = 30
         alpha = 0.5 * math.log((1 - err) / err)
         stumps.append(tree)
         alphas.append(alpha)
-        work = work.withColumn("_f", F.col("_f") + F.lit(alpha) * pred).checkpoint()
+        work = cut_lineage(work.withColumn("_f", F.col("_f") + F.lit(alpha) * pred))
     return Ensemble(tuple(feats), "adaboost", 0.0, stumps, alphas)

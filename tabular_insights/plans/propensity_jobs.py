@@ -312,3 +312,33 @@ select prospect_id,
        then 'train' else 'test' end as split
 from prospects
 """
+
+# Modelling rows: labelled prospects with every feature present (no NaN revenue).
+MODELLING_ROWS_SQL = """
+select * from prospects
+where segment is not null and source_type is not null and trial_request is not null
+  and nb_sales_activities is not null and nb_contacts is not null and demo_requests is not null
+  and nb_employees is not null and annual_revenue is not null and not isnan(annual_revenue)
+  and converted is not null
+"""
+
+# Long design matrix with the declared levels: unscaled numerics, the
+# trial flag as 1/0 and one indicator per declared level, matched after
+# trimming and ignoring case.
+FIXED_VOCABULARY_DESIGN_SQL = f"""
+with m as ({MODELLING_ROWS_SQL}),
+levels(col, lv) as (values
+  ('segment', 'Enterprise'), ('segment', 'Mid-Market'), ('segment', 'SMB'), ('segment', 'Public Sector'), ('segment', 'Startup'),
+  ('source_type', 'Web Form'), ('source_type', 'Partner'), ('source_type', 'Trade Show'), ('source_type', 'Outbound'),
+  ('source_type', 'Referral'), ('source_type', 'Webinar'))
+select prospect_id, 'nb_sales_activities' as feature, nb_sales_activities::double as value from m
+union all select prospect_id, 'nb_contacts', nb_contacts::double from m
+union all select prospect_id, 'demo_requests', demo_requests::double from m
+union all select prospect_id, 'nb_employees', nb_employees::double from m
+union all select prospect_id, 'annual_revenue', annual_revenue from m
+union all select prospect_id, 'trial_request', case when trial_request then 1.0 else 0.0 end from m
+union all
+select m.prospect_id, l.col || '_' || l.lv,
+       case when lower(trim(case when l.col = 'segment' then m.segment else m.source_type end)) = lower(l.lv) then 1.0 else 0.0 end
+from m, levels l
+"""

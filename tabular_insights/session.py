@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FOLDER = "tabular_insights"
 
@@ -51,3 +52,19 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
     spark.sparkContext.setLogLevel("ERROR")
     checkpoint_dir(spark)
     return spark
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` into ``spark.checkpoint.dir``.
+
+    An eager checkpoint runs the plan once to count and once more to write
+    the files; persisting first lets the write read the cached blocks, so
+    the plan is evaluated once.  The cache is dropped as soon as the files
+    exist: the returned DataFrame reads the checkpoint, which survives the
+    loss of any executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

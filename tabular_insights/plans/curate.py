@@ -309,21 +309,29 @@ def apply_summary(prospects: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def split_changes(changes: DataFrame, prospects: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(changes of known prospects, changes set aside for unknown ones)."""
-    ids = prospects.select("prospect_id")
-    return changes.join(ids, "prospect_id", "left_semi"), changes.join(ids, "prospect_id", "left_anti")
+def unknown_changes(changes: DataFrame, summary: DataFrame, prospects: DataFrame) -> DataFrame:
+    """Changes of prospects that do not exist, set aside once each.
+
+    The unknown ids come from the summary (one row per prospect), so only
+    that small id set meets the raw feed; adaptive execution broadcasts it
+    when its measured size allows.  Hot prospects exist, so they never
+    reach the final deduplication.
+    """
+    ids = summary.select("prospect_id").join(prospects.select("prospect_id"), "prospect_id", "left_anti")
+    return changes.join(ids, "prospect_id", "left_semi").dropDuplicates(["change_id"])
 
 
 def merge_changes(prospects: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(current prospects, set-aside changes) after applying the feed.
 
-    Repeats of a change_id collapse first; a delete marks a prospect
-    deleted and a later upsert revives it with its non-null fields.
+    The feed is reduced to one summary row per prospect before any join:
+    its parts are maxima, so repeated deliveries of a change_id change
+    nothing and need no separate deduplication pass.  A delete marks a
+    prospect deleted and a later upsert revives it with its non-null
+    fields; summaries of unknown prospects match no row of the left join.
     """
-    deduped = changes.dropDuplicates(["change_id"])
-    known, unknown = split_changes(deduped, prospects)
-    return apply_summary(prospects, change_summary(known)), unknown
+    summary = change_summary(changes)
+    return apply_summary(prospects, summary), unknown_changes(changes, summary, prospects)
 
 
 def prospect_change_merge(spark: SparkSession, sf_dir: str) -> DataFrame:

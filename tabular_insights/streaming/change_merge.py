@@ -19,10 +19,11 @@ from tabular_insights.sources.tables import SCHEMAS, read_table
 from tabular_insights.streaming.sinks import BatchTable, run_available, table_stream
 
 
-def start_merge(spark: SparkSession, changes_stream: DataFrame, prospects: DataFrame, target: str, checkpoint: str):
+def start_merge(spark: SparkSession, changes_stream: DataFrame, target: str, checkpoint: str):
     """Run the merge over the stream's available data (resumes from ``checkpoint``)."""
-    known = changes_stream.join(prospects.select("prospect_id"), "prospect_id", "left_semi")
-    summary = change_summary(known)
+    # Summaries of unknown prospects are kept too: the final left join from
+    # the prospects ignores them, and no join runs per micro-batch.
+    summary = change_summary(changes_stream)
     table = BatchTable(spark, f"{target}/summaries")
     writer = summary.writeStream.outputMode("update").foreachBatch(table.sink())
     return run_available(writer, checkpoint)
@@ -42,5 +43,5 @@ def prospect_change_stream_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     prospects = read_table(spark, sf_dir, "prospects")
     base = store.run_dir(spark, "prospect_change_stream_merge", store.new_run_id())
     stream = table_stream(spark, sf_dir, "prospect_changes", SCHEMAS["prospect_changes"])
-    start_merge(spark, stream, prospects, base, f"{base}/checkpoint")
+    start_merge(spark, stream, base, f"{base}/checkpoint")
     return current_prospects(spark, prospects, base)

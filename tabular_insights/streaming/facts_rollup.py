@@ -1,17 +1,21 @@
 """Monthly subscriber totals per market and product, maintained from the
 fact table read as a stream.
 
-A per-key stateful operator (``applyInPandasWithState`` keyed by account
-and month) keeps each key's current fact (latest recorded_at, then
-largest fact_id) and emits a retraction of the old row and an insertion
-of the new one whenever a late row or a restatement replaces it.  Each
-micro-batch folds those signed deltas into the previous totals version,
-so totals are exact however the rows are batched, replayed or delayed,
-and no row is dropped for lateness.
+A per-account stateful operator (``applyInPandasWithState`` keyed by
+account) keeps, for every month of the account, the current fact (latest
+recorded_at, then largest fact_id) and emits a retraction of the old row
+and an insertion of the new one whenever a late row or a restatement
+replaces it.  Keying by account rather than by account and month keeps
+the number of Python calls per batch to the accounts it touches, while
+the state of one account stays bounded by its months.  Each micro-batch
+folds the signed deltas into the previous totals version, so totals are
+exact however the rows are batched, replayed or delayed, and no row is
+dropped for lateness.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,45 +24,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tabular_insights.functions.text import PRODUCTS, canonical
-from tabular_insights.plans.curate import FACT_MEASURES
+from tabular_insights.plans.curate import CURRENT_SUBSCRIBER_FACTS_SQL, FACT_MEASURES
 from tabular_insights.sources import store
 from tabular_insights.sources.tables import SCHEMAS
 from tabular_insights.streaming.sinks import BatchTable, run_available, table_stream
 
 GROUP = ("period", "market_id", "product")
-STATE_SCHEMA = "rec long, fact_id long, market_id int, product string, " + ", ".join(f"{m} double" for m in FACT_MEASURES)
+# The state of one account: JSON {period: [rec, fact_id, market_id, product, measures...]}.
+STATE_SCHEMA = "facts string"
 DELTA_SCHEMA = "period date, market_id int, product string, sign int, " + ", ".join(f"{m} double" for m in FACT_MEASURES)
 TOTALS_SCHEMA = (
     "period date, market_id int, product string, n_accounts long, "
     + ", ".join(f"{m} double, {m}_n long" for m in FACT_MEASURES)
 )
+_DELTA_COLUMNS = ["period", "market_id", "product", "sign", *FACT_MEASURES]
 
 
-def _current_fact(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    period = key[1]
-    best = state.get if state.exists else None
-    old = best
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            cand = (int(row.rec), int(row.fact_id), row.market_id, row.product, *[getattr(row, m) for m in FACT_MEASURES])
-            if best is None or (cand[0], cand[1]) > (best[0], best[1]):
-                best = cand
-    if best is None or (old is not None and (old[0], old[1]) == (best[0], best[1])):
+def _num(v) -> float | None:
+    return None if v is None or pd.isna(v) else float(v)
+
+
+def _current_facts(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    current: dict[str, list] = json.loads(state.get[0]) if state.exists else {}
+    frames = [f for f in pdfs if len(f)]
+    if not frames:
         return
-    state.update(best)
+    batch = pd.concat(frames, ignore_index=True)
+    # Latest row per month within the batch, then against the kept one.
+    batch = batch.sort_values(["period", "rec", "fact_id"]).drop_duplicates("period", keep="last")
     out = []
-    if old is not None:
-        out.append((period, old[2], old[3], -1, *old[4:]))
-    out.append((period, best[2], best[3], 1, *best[4:]))
-    cols = ["period", "market_id", "product", "sign", *FACT_MEASURES]
-    frame = pd.DataFrame(out, columns=cols)
+    for row in batch.itertuples(index=False):
+        month = row.period.isoformat()
+        cand = [
+            int(row.rec),
+            int(row.fact_id),
+            None if pd.isna(row.market_id) else int(row.market_id),
+            None if row.product is None or pd.isna(row.product) else str(row.product),
+            *[_num(getattr(row, m)) for m in FACT_MEASURES],
+        ]
+        old = current.get(month)
+        if old is not None and (old[0], old[1]) >= (cand[0], cand[1]):
+            continue
+        if old is not None:
+            out.append((row.period, old[2], old[3], -1, *old[4:]))
+        out.append((row.period, cand[2], cand[3], 1, *cand[4:]))
+        current[month] = cand
+    if not out:
+        return
+    state.update((json.dumps(current),))
+    frame = pd.DataFrame(out, columns=_DELTA_COLUMNS)
+    frame["market_id"] = frame["market_id"].astype("Int32")
     for m in FACT_MEASURES:
         frame[m] = pd.to_numeric(frame[m], errors="coerce").astype("float64")
     yield frame
 
 
 def fact_deltas(stream: DataFrame) -> DataFrame:
-    """Signed changes of current facts, per key, as rows arrive."""
+    """Signed changes of current facts, per account, as rows arrive."""
     prepared = stream.select(
         "account_id",
         "period",
@@ -68,8 +90,8 @@ def fact_deltas(stream: DataFrame) -> DataFrame:
         canonical("product", PRODUCTS).alias("product"),
         *FACT_MEASURES,
     )
-    return prepared.groupBy("account_id", "period").applyInPandasWithState(
-        _current_fact, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    return prepared.groupBy("account_id").applyInPandasWithState(
+        _current_facts, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -122,3 +144,15 @@ def subscriber_facts_stream_rollup(spark: SparkSession, sf_dir: str) -> DataFram
     stream = table_stream(spark, sf_dir, "subscriber_facts", SCHEMAS["subscriber_facts"])
     start_rollup(spark, stream, base, f"{base}/checkpoint")
     return rollup_result(spark, base)
+
+
+# Totals over the current subscriber facts: what the stream converges to,
+# whatever the batching, replays or lateness of its input.
+MONTHLY_TOTALS_SQL = f"""
+with c as ({CURRENT_SUBSCRIBER_FACTS_SQL})
+select period, market_id, product,
+  sum(beginning_balance) as beginning_balance, sum(gross_connects) as gross_connects,
+  sum(disconnects_voluntary) as disconnects_voluntary, sum(disconnects_involuntary) as disconnects_involuntary,
+  sum(ending_balance) as ending_balance, count(distinct account_id) as n_accounts
+from c group by period, market_id, product
+"""

@@ -15,8 +15,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Saved models, keys and curated tables live below it, so every
-    executor and the driver see the same files.  Only when the setting is
-    absent (a local session in tests) a fresh folder is made and set.
+    executor and the driver see the same files.  Only a local session
+    (tests, a laptop) without the setting gets a fresh folder of its own;
+    on a cluster a missing setting is an error, since a machine-local
+    folder would not be seen by the executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -24,6 +26,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     made = tempfile.mkdtemp(prefix="tabular-insights-")
     spark.sparkContext.setCheckpointDir(made)
     spark.conf.set("spark.checkpoint.dir", made)

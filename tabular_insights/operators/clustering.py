@@ -169,12 +169,20 @@ def incremental_pca_kmeans(df: DataFrame, feats: Sequence[str], k: int, id_col:
     return pca_kmeans(batched, feats, k, id_col, n_components=n_components, groups=["batch"])
 
 
-def _farthest_first(points: np.ndarray, k: int) -> np.ndarray:
-    centres = [points[0]]
+def farthest_first(df: DataFrame, feats: Sequence[str], k: int, id_col: str) -> np.ndarray:
+    """k seeds over the whole table: the row with the smallest id, then
+    each time the row farthest from the seeds so far (ties to the smaller
+    id).  One aggregate per seed; only the k seed points reach the driver."""
+    point = F.struct(*[F.col(f).cast("double").alias(f) for f in feats])
+    first = df.agg(F.min_by(point, F.col(id_col)).alias("p")).first()["p"]
+    if first is None:
+        raise ValueError("no rows to seed k-means")
+    seeds = [[first[f] for f in feats]]
     for _ in range(1, k):
-        d = np.min(np.stack([((points - c) ** 2).sum(axis=1) for c in centres]), axis=0)
-        centres.append(points[int(np.argmax(d))])
-    return np.array(centres)
+        _, dist = nearest_centre(feats, seeds)
+        far = df.agg(F.max_by(point, F.struct(dist.alias("d"), (-F.col(id_col)).alias("i"))).alias("p")).first()["p"]
+        seeds.append([far[f] for f in feats])
+    return np.array(seeds, dtype=float)
 
 
 def minibatch_update(batch: DataFrame, feats: Sequence[str], centres: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,8 +204,7 @@ def minibatch_kmeans(
 ) -> tuple[DataFrame, CentroidModel]:
     batched = cut_lineage(with_batches(df, id_col, batch_size))
     n_batches = batched.agg(F.max("batch")).first()[0] + 1
-    first = np.array([[r[f] for f in feats] for r in batched.filter(F.col("batch") == 0).orderBy(id_col).collect()])
-    centres = _farthest_first(first, k)
+    centres = farthest_first(batched.filter(F.col("batch") == 0), feats, k, id_col)
     counts = np.zeros(k)
     for step in range(max_batches):
         b = batched.filter(F.col("batch") == step % n_batches)

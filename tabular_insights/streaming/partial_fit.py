@@ -53,8 +53,7 @@ def step(state: dict | None, chunk: DataFrame, k: int) -> dict | None:
             state["centres"] = [c + [0.0] * len(new) for c in state["centres"]]
     design, cols = _design(rows, state)
     if state["centres"] is None:
-        first = np.array([[r[c] for c in cols] for r in design.orderBy(ID).limit(10_000).collect()])
-        state["centres"] = cl._farthest_first(first, k).tolist()
+        state["centres"] = cl.farthest_first(design, cols, k, ID).tolist()
     centres, counts = cl.minibatch_update(design, cols, np.array(state["centres"]), np.array(state["counts"]))
     return {**state, "centres": centres.tolist(), "counts": counts.tolist()}
 

@@ -70,3 +70,13 @@ def test_incremental_components_do_not_depend_on_batches(spark):
     a, _, _ = cl.pca_components(df, ["x", "y"], 2)
     b, _, _ = cl.pca_components(cl.with_batches(df, "id", 7), ["x", "y"], 2, groups=["batch"])
     assert np.allclose(np.abs(a), np.abs(b))
+
+
+def test_farthest_first_equals_brute_force(spark):
+    df, pts = points(spark)
+    got = cl.farthest_first(df, ["x", "y"], 4, "id")
+    want = [pts[0]]
+    for _ in range(3):
+        d = np.min(np.stack([np.sqrt(((pts - c) ** 2).sum(axis=1)) for c in want]), axis=0)
+        want.append(pts[int(np.argmax(d))])
+    assert np.allclose(got, np.array(want))

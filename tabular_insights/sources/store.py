@@ -54,6 +54,21 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def append_rows(df: DataFrame, folder: str) -> None:
+    """Add rows to an append-only log folder.
+
+    Every call writes its own uniquely named subfolder, so concurrent
+    writers never share a staging directory (a plain Parquet append to one
+    folder does, and one writer's commit can remove another's files).
+    """
+    df.coalesce(1).write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{uuid.uuid4().hex}")
+
+
+def read_rows(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
+    """Every row appended to ``folder`` by :func:`append_rows`."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
 def data_key(*parts: object) -> str:
     """Stable identity of a job's input and parameters."""
     text = json.dumps([str(p) for p in parts])
@@ -89,12 +104,7 @@ def register_run(
         json.dumps(meta or {}, sort_keys=True, default=str),
         _dt.datetime.now(_dt.UTC).replace(tzinfo=None),
     )
-    (
-        spark.createDataFrame([row], _REGISTRY_SCHEMA)
-        .coalesce(1)
-        .write.mode("append")
-        .parquet(registry_dir(spark))
-    )
+    append_rows(spark.createDataFrame([row], _REGISTRY_SCHEMA), registry_dir(spark))
 
 
 def save_tables(
@@ -118,8 +128,7 @@ def find_run(spark: SparkSession, run_id: str) -> dict:
     if not path_exists(spark, registry_dir(spark)):
         raise UnknownRun(run_id)
     rows = (
-        spark.read.schema(_REGISTRY_SCHEMA)
-        .parquet(registry_dir(spark))
+        read_rows(spark, registry_dir(spark), _REGISTRY_SCHEMA)
         .filter(F.col("run_id") == run_id)
         .limit(1)
         .collect()
@@ -134,8 +143,7 @@ def latest_run(spark: SparkSession, job: str, key: str) -> dict | None:
     if not path_exists(spark, registry_dir(spark)):
         return None
     rows = (
-        spark.read.schema(_REGISTRY_SCHEMA)
-        .parquet(registry_dir(spark))
+        read_rows(spark, registry_dir(spark), _REGISTRY_SCHEMA)
         .filter((F.col("job") == job) & (F.col("data_key") == key))
         .orderBy(F.col("created_at").desc(), F.col("run_id").desc())
         .limit(1)

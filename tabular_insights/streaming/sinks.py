@@ -51,7 +51,7 @@ class BatchTable:
     def commits(self) -> list:
         if not store.path_exists(self.spark, self.log):
             return []
-        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log).collect()
+        rows = store.read_rows(self.spark, self.log, COMMIT_SCHEMA).collect()
         first: dict[int, object] = {}
         for r in sorted(rows, key=lambda r: (r["batch_id"], r["committed_at"])):
             first.setdefault(r["batch_id"], r)
@@ -60,7 +60,7 @@ class BatchTable:
     def committed(self, batch_id: int) -> bool:
         if not store.path_exists(self.spark, self.log):
             return False
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return store.read_rows(self.spark, self.log, COMMIT_SCHEMA).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Write one batch once; returns False when it was already committed."""
@@ -70,7 +70,7 @@ class BatchTable:
         df.write.mode("errorifexists").parquet(attempt)
         n = self.spark.read.parquet(attempt).count()
         now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
-        self.spark.createDataFrame([(batch_id, attempt, n, now)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
+        store.append_rows(self.spark.createDataFrame([(batch_id, attempt, n, now)], COMMIT_SCHEMA), self.log)
         return True
 
     def read(self, schema: T.StructType | str | None = None) -> DataFrame | None:

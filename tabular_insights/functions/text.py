@@ -22,10 +22,22 @@ PRODUCTS = (
 CHANNELS = ("tv", "radio", "social_media", "online_display", "search", "direct_mail", "newspaper")
 
 
+# ASCII white space removed from both ends of free-typed labels.
+WHITESPACE = " \t\n\r\f\v"
+
+
+def strip(col: Column | str) -> Column:
+    """``col`` without leading and trailing white space (tabs and line
+    breaks as well as spaces); null stays null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.btrim(c, F.lit(WHITESPACE))
+
+
 def canonical(col: Column | str, spellings: tuple[str, ...]) -> Column:
-    """Trim, then replace a value equal to a known spelling ignoring case by
-    that spelling; other values stay trimmed and null stays null."""
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    """Strip white space, then replace a value equal to a known spelling
+    ignoring case by that spelling; other values stay stripped and null
+    stays null."""
+    c = strip(col)
     low = F.lower(c)
     return reduce(
         lambda acc, s: acc.when(low == F.lit(s.lower()), F.lit(s)),
@@ -36,7 +48,7 @@ def canonical(col: Column | str, spellings: tuple[str, ...]) -> Column:
 
 def trimmed_lower(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(strip(c))
 
 
 def nan_to_null(col: Column | str) -> Column:

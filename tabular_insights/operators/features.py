@@ -18,7 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabular_insights.functions.text import canonical, nan_to_null
+from tabular_insights.functions.text import canonical, nan_to_null, strip
 from tabular_insights.operators import masking as mk
 
 # A categorical with more distinct values than this is not one-hot encoded.
@@ -39,7 +39,7 @@ class FeatureEncoder:
         """The category as compared: trimmed, case-folded to a known spelling."""
         if self.spellings.get(c):
             return canonical(c, tuple(self.spellings[c]))
-        return F.trim(F.col(c))
+        return strip(c)
 
     def names(self) -> list[str]:
         return [*self.numerical, *self.boolean, *[f"{c}_{v}" for c in self.categorical for v in self.levels[c]]]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabular_insights.functions.text import CHANNELS, PRODUCTS, SEGMENTS, canonical
+from tabular_insights.functions.text import CHANNELS, PRODUCTS, SEGMENTS, canonical, strip, trimmed_lower
 from tabular_insights.operators.dedup import latest_per_key
 from tabular_insights.operators.joins import bounded_broadcast
 from tabular_insights.sources import store
@@ -65,10 +65,10 @@ def validate_prospects(prospects: DataFrame, markets: DataFrame) -> tuple[DataFr
     df = df.withColumn("reason", F.when(reason != "", reason)).drop("_known")
     cleaned = df.select(
         "prospect_id",
-        F.trim("account_code").alias("account_code"),
+        strip("account_code").alias("account_code"),
         "market_id",
         canonical("segment", SEGMENTS).alias("segment"),
-        F.trim("source_type").alias("source_type"),
+        strip("source_type").alias("source_type"),
         "trial_request",
         "nb_sales_activities",
         "nb_contacts",
@@ -124,7 +124,7 @@ def curate_media_spend(media_spend: DataFrame) -> tuple[DataFrame, DataFrame]:
     spend_id; exact reloads collapse on the way.  A current row with null
     spend is quarantined.
     """
-    df = media_spend.withColumn("channel", F.lower(F.trim("channel")))
+    df = media_spend.withColumn("channel", trimmed_lower("channel"))
     current = latest_per_key(
         df, ["geo_code", "week_start", "channel"], [F.col("loaded_at").desc(), F.col("spend_id").desc()]
     ).select("geo_code", "week_start", "channel", "market_id", "spend", "impressions", "spend_id", "loaded_at")
@@ -280,7 +280,7 @@ def change_summary(changes: DataFrame) -> DataFrame:
     repeated delivery or a late change lands in its place.  Hot prospects
     collapse in the map-side partial aggregate before the shuffle.
     """
-    op = F.lower(F.trim("op"))
+    op = trimmed_lower("op")
     order = F.struct("changed_at", "change_id")
     aggs = []
     for f in CHANGE_FIELDS:
@@ -353,10 +353,30 @@ def prospect_change_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 # names) stating what the curation jobs return; the tests compare with them.
 
 
+def strip_sql(col: str) -> str:
+    """DuckDB form of :func:`strip`: white space off both ends."""
+    return "trim(" + col + ", chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+
+
 def _canonical_sql(col: str, spellings: tuple[str, ...]) -> str:
     cases = " ".join(f"when '{v.lower()}' then '{v}'" for v in spellings)
-    return f"case lower(trim({col})) {cases} else trim({col}) end"
-
+    return f"case lower({strip_sql(col)}) {cases} else {strip_sql(col)} end"
+
+
+# Prospects that pass validation, with text fields normalised.
+PROSPECT_INGEST_SQL = f"""
+select prospect_id, {strip_sql("account_code")} as account_code, market_id,
+  {_canonical_sql("segment", SEGMENTS)} as segment, {strip_sql("source_type")} as source_type, trial_request,
+  nb_sales_activities, nb_contacts, demo_requests, nb_employees,
+  case when isnan(annual_revenue) then null else annual_revenue end as annual_revenue,
+  created_at, notes, converted
+from prospects
+where not (coalesce(nb_sales_activities < 0, false) or coalesce(nb_contacts < 0, false)
+  or coalesce(demo_requests < 0, false) or coalesce(nb_employees < 1, false)
+  or coalesce(not isnan(annual_revenue) and (annual_revenue < 0 or annual_revenue = 'infinity'::double), false)
+  or coalesce(converted not in (0, 1), false)
+  or (market_id is not null and market_id not in (select market_id from markets)))
+"""
 
 CURRENT_SUBSCRIBER_FACTS_SQL = f"""
 with r as (
@@ -369,10 +389,10 @@ select account_id, period, market_id, {_canonical_sql("product", PRODUCTS)} as p
 from r where rn = 1
 """
 
-CURRENT_SPEND_CELLS_SQL = """
+CURRENT_SPEND_CELLS_SQL = f"""
 with r as (
-  select *, lower(trim(channel)) as ch,
-    row_number() over (partition by geo_code, week_start, lower(trim(channel)) order by loaded_at desc, spend_id desc) as rn
+  select *, lower({strip_sql("channel")}) as ch,
+    row_number() over (partition by geo_code, week_start, lower({strip_sql("channel")}) order by loaded_at desc, spend_id desc) as rn
   from media_spend)
 select geo_code, week_start, ch as channel, market_id, spend, impressions, spend_id, loaded_at
 from r where rn = 1 and spend is not null
@@ -396,9 +416,9 @@ left join o on o.geo_code = g.geo_code and o.week_start = w.week_start
 left join s on s.geo_code = g.geo_code and s.week_start = w.week_start
 """
 
-CURRENT_PROSPECTS_SQL = """
+CURRENT_PROSPECTS_SQL = f"""
 with c as (select distinct * from prospect_changes where prospect_id in (select prospect_id from prospects)),
-k as (select *, lower(trim(op)) as o from c where lower(trim(op)) in ('upsert', 'delete')),
+k as (select *, lower({strip_sql("op")}) as o from c where lower({strip_sql("op")}) in ('upsert', 'delete')),
 f as (
   select prospect_id,
     arg_max(segment, struct_pack(a := changed_at, b := change_id)) filter (where o = 'upsert' and segment is not null) as segment,

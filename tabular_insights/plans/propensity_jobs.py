@@ -31,6 +31,7 @@ from tabular_insights.functions.text import SEGMENTS, SOURCE_TYPES
 from tabular_insights.operators import features as feat
 from tabular_insights.operators import metrics
 from tabular_insights.operators.smote import oversample
+from tabular_insights.plans.curate import strip_sql
 from tabular_insights.sources import store
 from tabular_insights.sources.tables import read_table
 
@@ -339,6 +340,6 @@ union all select prospect_id, 'annual_revenue', annual_revenue from m
 union all select prospect_id, 'trial_request', case when trial_request then 1.0 else 0.0 end from m
 union all
 select m.prospect_id, l.col || '_' || l.lv,
-       case when lower(trim(case when l.col = 'segment' then m.segment else m.source_type end)) = lower(l.lv) then 1.0 else 0.0 end
+       case when lower({strip_sql("case when l.col = 'segment' then m.segment else m.source_type end")}) = lower(l.lv) then 1.0 else 0.0 end
 from m, levels l
 """

@@ -49,7 +49,8 @@ def renumber(labels: DataFrame, id_col: str, label: str = "cluster_id", keep_neg
     # One row per cluster: a bounded table.
     order = summary.select(label, F.row_number().over(Window.orderBy(F.col("_n").desc(), F.col("_m"))).alias("_new"))
     out = labels.join(F.broadcast(order), label, "left")
-    return out.withColumn(label, F.when(F.col(label) < 0, F.col(label)).otherwise(F.col("_new") - 1).cast("int")).drop("_new")
+    out = out.withColumn(label, F.when(F.col(label) < 0, F.col(label)).otherwise(F.col("_new") - 1).cast("int"))
+    return out.select(*labels.columns)
 
 
 def nearest_centre(feats: Sequence[str], centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:

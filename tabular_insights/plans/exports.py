@@ -23,3 +23,8 @@ def json_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = f"{store.run_dir(spark, 'json_roundtrip', store.new_run_id())}/json"
     files.write_json(prospects, path)
     return files.read_json(spark, path, prospects.schema)
+
+
+# A round trip returns its input table unchanged (as a multiset).
+SUBSCRIBER_FACTS_ROUNDTRIP_SQL = "select * from subscriber_facts"
+PROSPECTS_ROUNDTRIP_SQL = "select * from prospects"

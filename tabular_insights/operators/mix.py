@@ -285,33 +285,44 @@ def fit_mix(
 # ---------------------------------------------------------- budget
 
 
-def allocate_budget(curves: list[tuple[str, float, float]], budget: float, step: float = 1000.0) -> dict[str, float]:
-    """Greedy marginal allocation of ``budget`` in ``step`` units over
-    concave curves b (1 - exp(-x / k)); ties go to the earlier channel.
+ALLOCATION_SCHEMA = "channel string, spend_after double"
+
+
+def allocate_budget(spark: SparkSession, curves: list[tuple[str, float, float]], budget: float, step: float = 1000.0) -> DataFrame:
+    """(channel, spend_after): ``budget`` split in ``step`` units over
+    concave response curves b (1 - exp(-x / k)), each step to the largest
+    marginal gain, ties to the earlier channel.
 
     For concave curves the greedy sequence is the top budget/step marginal
-    gains overall, so the answer is a ranking of a table whose size is
-    fixed by the budget and the channel count, not by data.
+    gains of all channels' step tables, so the split is one query: explode
+    the steps, rank the gains, keep the top ones and count them per
+    channel.  A remainder below one step goes to the channel with the
+    largest gain for it.
     """
     if budget < 0:
         raise ValueError("budget must be at least 0")
     n_steps = int(budget // step)
-    alloc = {ch: 0.0 for ch, _, _ in curves}
-    if n_steps == 0 and budget == 0:
-        return alloc
-    gains = []
-    for order, (ch, b, k) in enumerate(curves):
-        j = np.arange(1, n_steps + 1, dtype=float)
-        g = b * (np.exp(-(j - 1) * step / k) - np.exp(-j * step / k))
-        gains += [(-float(gj), order, int(jj), ch) for gj, jj in zip(g, j, strict=True)]
-    gains.sort()
-    for _, _, _, ch in gains[:n_steps]:
-        alloc[ch] += step
     rest = budget - n_steps * step
+    cv = spark.createDataFrame(
+        [(i, ch, float(b), float(k)) for i, (ch, b, k) in enumerate(curves)], "ord int, channel string, b double, k double"
+    )
+    b, k = F.col("b"), F.col("k")
+    if n_steps > 0:
+        j = F.col("j").cast("double")
+        steps = cv.select("ord", "channel", "b", "k", F.explode(F.sequence(F.lit(1), F.lit(n_steps))).alias("j"))
+        gains = steps.select("ord", "channel", "j", (b * (F.exp(-(j - 1) * F.lit(step) / k) - F.exp(-j * F.lit(step) / k))).alias("gain"))
+        # The limit is the allocation itself: the n_steps best marginal gains.
+        chosen = gains.orderBy(F.col("gain").desc(), "ord", "j").limit(n_steps)
+        counts = chosen.groupBy("channel").agg((F.count(F.lit(1)) * F.lit(step)).alias("spend"))
+        alloc = cv.join(counts, "channel", "left").select("ord", "channel", "b", "k", F.coalesce("spend", F.lit(0.0)).alias("spend"))
+    else:
+        alloc = cv.select("ord", "channel", "b", "k", F.lit(0.0).alias("spend"))
     if rest > 0:
-        best = max(curves, key=lambda c: (c[1] * (np.exp(-alloc[c[0]] / c[2]) - np.exp(-(alloc[c[0]] + rest) / c[2])), -curves.index(c)))
-        alloc[best[0]] += rest
-    return alloc
+        x = F.col("spend")
+        gain = b * (F.exp(-x / k) - F.exp(-(x + F.lit(rest)) / k))
+        best = alloc.withColumn("_g", gain).orderBy(F.col("_g").desc(), "ord").limit(1).select("channel", F.lit(True).alias("_best"))
+        alloc = alloc.join(best, "channel", "left").withColumn("spend", F.when(F.col("_best"), x + F.lit(rest)).otherwise(x))
+    return alloc.select("channel", F.col("spend").alias("spend_after"))
 
 
 def response(b: float, k: float, x: float) -> float:

@@ -11,18 +11,27 @@ import pytest
 from tabular_insights.operators import mix
 
 
-def test_budget_split_is_greedy_optimum():
+def _split(spark, curves, budget, step=1000.0):
+    return {r["channel"]: r["spend_after"] for r in mix.allocate_budget(spark, curves, budget, step).collect()}
+
+
+def _total(curves, alloc):
+    return sum(mix.response(b, k, alloc[ch]) for ch, b, k in curves)
+
+
+def test_budget_split_is_greedy_optimum(spark):
     curves = [("a", 300.0, 200.0), ("b", 100.0, 50.0), ("c", 200.0, 400.0)]
-    got = mix.allocate_budget(curves, 1000.0, 100.0)
+    got = _split(spark, curves, 1000.0, 100.0)
     assert sum(got.values()) == pytest.approx(1000.0)
     best = max(
         (combo for combo in itertools.product(range(11), repeat=3) if sum(combo) == 10),
         key=lambda c: sum(mix.response(b, k, 100.0 * x) for (_, b, k), x in zip(curves, c)),
     )
     want = {ch: 100.0 * x for (ch, _, _), x in zip(curves, best)}
-    total = lambda a: sum(mix.response(b, k, a[ch]) for ch, b, k in curves)
-    assert total(got) == pytest.approx(total(want))
-    assert all(v == 0 for v in mix.allocate_budget(curves, 0.0).values())
+    assert _total(curves, got) == pytest.approx(_total(curves, want))
+    assert all(v == 0 for v in _split(spark, curves, 0.0).values())
+    # A remainder below one step still lands somewhere: the budget is kept.
+    assert sum(_split(spark, curves, 1050.0, 100.0).values()) == pytest.approx(1050.0)
 
 
 def test_lag_profile_sums_to_one(spark):

@@ -1,14 +1,15 @@
 """Score prospects arriving as a stream with a saved conversion model.
 
 Scoring is a projection of the saved encoder and model, so each
-micro-batch is scored independently and written once per batch id; the
+micro-batch is scored independently and written once per batch id.  A
+streaming deduplication on prospect_id (Spark's state store) lets each
+prospect through once, so a slice delivered again adds no rows and the
 collected scores equal one batch scoring of the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabular_insights.plans.propensity_jobs import PropensityRun, complete_prospects, latest_model
 from tabular_insights.sources import store
@@ -22,15 +23,16 @@ def start_scoring(spark: SparkSession, stream: DataFrame, run: PropensityRun, ta
     def score_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         return run.score(complete_prospects(batch))
 
-    return run_available(stream.writeStream.foreachBatch(table.sink(score_batch)), checkpoint)
+    fresh = stream.dropDuplicates(["prospect_id"])
+    return run_available(fresh.writeStream.foreachBatch(table.sink(score_batch)), checkpoint)
 
 
 def collected_scores(spark: SparkSession, target: str) -> DataFrame:
-    """Scores of every committed batch; a prospect delivered twice keeps one row."""
+    """Scores of every committed batch, one row per prospect."""
     t = BatchTable(spark, f"{target}/scores").read()
     if t is None:
         return spark.createDataFrame([], "prospect_id bigint, y_pred double")
-    return t.groupBy("prospect_id").agg(F.min_by("y_pred", "batch_id").alias("y_pred"))
+    return t.select("prospect_id", "y_pred")
 
 
 def propensity_score_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -69,3 +69,31 @@ def test_change_stream_merge_equals_batch_merge(spark, odd):
     want, _ = curate.merge_changes(prospects, changes)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert len(slices) == 3
+
+
+def test_stream_scores_equal_batch_scores(spark, small):
+    from tabular_insights.plans.propensity_jobs import complete_prospects, latest_model
+    from tabular_insights.streaming import scoring
+
+    run = latest_model(spark, small)
+    prospects = read_table(spark, small, "prospects")
+    work = tempfile.mkdtemp(prefix="score-test-")
+    slices = _drop_slices(spark, prospects, "created_at", os.path.join(work, "staged"), 3)
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    target, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+
+    def deliver(i, tag):
+        for name in os.listdir(slices[i]):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(slices[i], name), os.path.join(inbox, f"{tag}-{name}"))
+
+    deliver(0, "a")
+    scoring.start_scoring(spark, folder_stream(spark, inbox, SCHEMAS["prospects"]), run, target, ckpt)
+    deliver(1, "b")
+    deliver(2, "c")
+    deliver(0, "again")
+    scoring.start_scoring(spark, folder_stream(spark, inbox, SCHEMAS["prospects"]), run, target, ckpt)
+    got = sorted(map(tuple, scoring.collected_scores(spark, target).collect()))
+    want = sorted(map(tuple, run.score(complete_prospects(prospects)).collect()))
+    assert got == want

@@ -96,21 +96,23 @@ def validate_prospects(prospects: DataFrame, markets: DataFrame) -> tuple[DataFr
         "reason",
         F.when(F.col("_rn") > 1, F.coalesce(F.col("reason"), F.lit("duplicate prospect_id"))).otherwise(F.col("reason")),
     )
-    clean = ranked.filter(F.col("reason").isNull()).select(*PROSPECT_COLUMNS)
-    quarantine = ranked.filter(F.col("reason").isNotNull()).select(*PROSPECT_COLUMNS, "reason")
+    checked = ranked.select(*PROSPECT_COLUMNS, "reason")
+    clean = checked.filter(F.col("reason").isNull()).select(*PROSPECT_COLUMNS)
+    quarantine = checked.filter(F.col("reason").isNotNull())
     return clean, quarantine
 
 
 def prospect_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Validate the raw prospects export and write the clean prospects table."""
+    """Validate the raw prospects export and write the clean prospects
+    table and the quarantine in one pass over the data."""
     prospects = read_table(spark, sf_dir, "prospects")
     markets = read_table(spark, sf_dir, "markets")
     clean, quarantine = validate_prospects(prospects, markets)
     run_id = store.new_run_id()
-    base = store.save_tables(
+    store.save_split(
         spark, "prospect_ingest", run_id, {"prospects": clean, "quarantine": quarantine}, store.data_key(sf_dir)
     )
-    return spark.read.parquet(f"{base}/prospects")
+    return store.load_table(spark, run_id, "prospects")
 
 
 # ------------------------------------------------------------ media spend
@@ -133,14 +135,9 @@ def curate_media_spend(media_spend: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def media_spend_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     cells, quarantine = curate_media_spend(read_table(spark, sf_dir, "media_spend"))
-    base = store.save_tables(
-        spark,
-        "media_spend_ingest",
-        store.new_run_id(),
-        {"spend": cells, "quarantine": quarantine},
-        store.data_key(sf_dir),
-    )
-    return spark.read.parquet(f"{base}/spend")
+    run_id = store.new_run_id()
+    store.save_split(spark, "media_spend_ingest", run_id, {"spend": cells, "quarantine": quarantine}, store.data_key(sf_dir))
+    return store.load_table(spark, run_id, "spend")
 
 
 def weekly_panel(
@@ -248,7 +245,10 @@ def subscriber_facts_curate(spark: SparkSession, sf_dir: str) -> DataFrame:
     curated = curate_subscriber_facts(read_table(spark, sf_dir, "subscriber_facts"))
     run_id = store.new_run_id()
     base = store.run_dir(spark, "subscriber_facts_curate", run_id)
-    curated.write.mode("errorifexists").partitionBy("period").parquet(f"{base}/facts")
+    # Rebalancing on the partition column gives each write task rows of few
+    # months, sized by adaptive execution (large months split, small ones
+    # merged), instead of every task writing a small file for every month.
+    curated.hint("rebalance", "period").write.mode("errorifexists").partitionBy("period").parquet(f"{base}/facts")
     saved = spark.read.parquet(f"{base}/facts")
     failing = saved.agg(F.count_if(~F.coalesce(F.col("balance_ok"), F.lit(False))).alias("n_failing_balance"))
     failing.write.mode("errorifexists").parquet(f"{base}/balance_report")

@@ -123,6 +123,52 @@ def save_tables(
     return base
 
 
+SPLIT_FOLDER = "split"
+SPLIT_COLUMN = "result_table"
+
+
+def save_split(
+    spark: SparkSession,
+    job: str,
+    run_id: str,
+    tables: dict[str, DataFrame],
+    key: str,
+    meta: dict | None = None,
+) -> str:
+    """Write result tables that are filters of one plan in a single pass.
+
+    ``tables`` maps names to DataFrames with the same lineage (a clean part
+    and a quarantine, say); their union is written once, partitioned by
+    the table name, so the shared work (scans, shuffles) runs once rather
+    than once per table.  Columns missing from a table are null in it and
+    dropped again on load.  Returns the run folder.
+    """
+    base = run_dir(spark, job, run_id)
+    parts = [df.withColumn(SPLIT_COLUMN, F.lit(name)) for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p, allowMissingColumns=True)
+    union.write.mode("errorifexists").partitionBy(SPLIT_COLUMN).parquet(f"{base}/{SPLIT_FOLDER}")
+    columns = {name: df.columns for name, df in tables.items()}
+    register_run(
+        spark, job, run_id, key, list(tables), {**(meta or {}), "split_columns": columns, "split_schema": union.schema.json()}
+    )
+    return base
+
+
+def _read_saved(spark: SparkSession, info: dict, name: str) -> DataFrame:
+    base = run_dir(spark, info["job"], info["run_id"])
+    meta = json.loads(info["meta"] or "{}")
+    split = meta.get("split_columns")
+    if split:
+        # Partition pruning reads only this table's folder; a table with no
+        # rows has no folder and reads back empty with its columns.
+        schema = T.StructType.fromJson(json.loads(meta["split_schema"]))
+        whole = spark.read.schema(schema).parquet(f"{base}/{SPLIT_FOLDER}")
+        return whole.filter(F.col(SPLIT_COLUMN) == name).select(*split[name])
+    return spark.read.parquet(f"{base}/{name}")
+
+
 def find_run(spark: SparkSession, run_id: str) -> dict:
     """Registry row of ``run_id``; raises :class:`UnknownRun` when absent."""
     if not path_exists(spark, registry_dir(spark)):
@@ -157,10 +203,9 @@ def load_table(spark: SparkSession, run_id: str, name: str) -> DataFrame:
     info = find_run(spark, run_id)
     if name not in json.loads(info["tables"]):
         raise KeyError(f"run {run_id} saved no table {name!r}")
-    return spark.read.parquet(f"{run_dir(spark, info['job'], run_id)}/{name}")
+    return _read_saved(spark, info, name)
 
 
 def load_run_tables(spark: SparkSession, run_id: str) -> dict[str, DataFrame]:
     info = find_run(spark, run_id)
-    base = run_dir(spark, info["job"], run_id)
-    return {n: spark.read.parquet(f"{base}/{n}") for n in json.loads(info["tables"])}
+    return {n: _read_saved(spark, info, n) for n in json.loads(info["tables"])}

@@ -18,3 +18,18 @@ def test_concurrent_registrations_all_land(spark):
     assert sorted(r["run_id"] for r in got.collect()) == sorted(ids)
     assert store.latest_run(spark, job, "k")["run_id"] in ids
     assert store.find_run(spark, ids[3])["job"] == job
+
+
+def test_split_tables_read_back_apart(spark):
+    df = spark.createDataFrame([(1, None), (2, "bad"), (3, None)], "id long, reason string")
+    clean = df.filter("reason is null").select("id")
+    quarantine = df.filter("reason is not null")
+    empty = df.filter("id > 10")
+    job, rid = "split-test", store.new_run_id()
+    store.save_split(spark, job, rid, {"clean": clean, "quarantine": quarantine, "none": empty}, "k")
+    assert sorted(r["id"] for r in store.load_table(spark, rid, "clean").collect()) == [1, 3]
+    q = store.load_table(spark, rid, "quarantine")
+    assert q.columns == ["id", "reason"] and [tuple(r) for r in q.collect()] == [(2, "bad")]
+    n = store.load_table(spark, rid, "none")
+    assert n.columns == ["id", "reason"] and n.count() == 0
+    assert set(store.load_run_tables(spark, rid)) == {"clean", "quarantine", "none"}

@@ -31,14 +31,19 @@ def causal_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return causal.balance(study_rows(spark, sf_dir), "treated", [*COVARIATES, "outcome"])
 
 
+def score_metrics(spark: SparkSession, scored: DataFrame, n1: int, n0: int) -> DataFrame:
+    """The treatment model's classification metrics for e against treated,
+    plus the arm counts."""
+    stats = classification_stats(scored, "treated", "e").filter(F.col("metric") != "log_loss")
+    counts = metrics_frame(spark, [("n", n1 + n0), ("n_treated", n1), ("n_control", n0)])
+    return stats.unionByName(counts)
+
+
 def score_diagnostics(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(scored rows, metrics): the treatment model's classification metrics
-    for e against treated, plus exact arm counts."""
+    """(scored rows, metrics) of a treatment model fitted on ``rows``."""
     scored, _ = causal.fit_propensity(rows, "treated", COVARIATES)
-    stats = classification_stats(scored, "treated", "e").filter(F.col("metric") != "log_loss")
     n1, n0 = causal.arm_counts(rows, "treated")
-    counts = metrics_frame(spark, [("n", n1 + n0), ("n_treated", n1), ("n_control", n0)])
-    return scored, stats.unionByName(counts)
+    return scored, score_metrics(spark, scored, n1, n0)
 
 
 def causal_score_diagnostics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,10 +66,11 @@ def treatment_effect_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """ATT, ATC and ATE by nearest-propensity matching with replacement;
     balance, score histogram and the treatment model's metrics are saved."""
     rows = study_rows(spark, sf_dir)
-    scored, metrics = score_diagnostics(spark, rows)
+    scored, _ = causal.fit_propensity(rows, "treated", COVARIATES)
     run_id = store.new_run_id()
     base = store.run_dir(spark, "treatment_effect_report", run_id)
     scored.select("record_id", "treated", "outcome", "e").write.mode("errorifexists").parquet(f"{base}/propensity")
+    # Everything after the fit reads the saved scores, not the raw table.
     saved = spark.read.parquet(f"{base}/propensity")
     effects = causal.matching_effects(saved, "treated", "outcome", "e", "record_id")
     n1, n0 = causal.arm_counts(saved, "treated")
@@ -73,7 +79,7 @@ def treatment_effect_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         "effects": report,
         "balance": causal.balance(rows, "treated", [*COVARIATES, "outcome"]),
         "histogram": causal.score_histogram(saved, "treated", "e"),
-        "metrics": metrics,
+        "metrics": score_metrics(spark, saved, n1, n0),
     }
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{base}/{name}")

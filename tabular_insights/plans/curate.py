@@ -193,19 +193,22 @@ def weekly_panel(
     )
 
 
+PANEL_INPUTS = ["media_spend", "geo_outcomes"]
+
+
 def weekly_media_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = read_table(spark, sf_dir, "media_spend")
     cells, _ = curate_media_spend(raw)
     panel = weekly_panel(cells, read_table(spark, sf_dir, "geo_outcomes"), raw_spend=raw)
     base = store.save_tables(
-        spark, "weekly_media_panel", store.new_run_id(), {"panel": panel}, store.data_key(sf_dir)
+        spark, "weekly_media_panel", store.new_run_id(), {"panel": panel}, store.dataset_key(spark, sf_dir, PANEL_INPUTS)
     )
     return spark.read.parquet(f"{base}/panel")
 
 
 def load_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved panel of ``sf_dir``, built first when none is saved."""
-    run = store.latest_run(spark, "weekly_media_panel", store.data_key(sf_dir))
+    run = store.latest_run(spark, "weekly_media_panel", store.dataset_key(spark, sf_dir, PANEL_INPUTS))
     if run is None:
         return weekly_media_panel(spark, sf_dir)
     return store.load_table(spark, run["run_id"], "panel")

@@ -178,7 +178,7 @@ def train(
 
 def latest_model(spark: SparkSession, sf_dir: str) -> PropensityRun:
     """The latest default training run on ``sf_dir``; trains one when none exists."""
-    key = store.data_key(sf_dir, DEFAULT_ALGORITHM)
+    key = store.dataset_key(spark, sf_dir, ["prospects"], DEFAULT_ALGORITHM)
     run = store.latest_run(spark, PropensityRun.JOB, key)
     if run is None:
         fitted, _ = train(spark, read_table(spark, sf_dir, "prospects"), key=key)
@@ -191,7 +191,7 @@ def latest_model(spark: SparkSession, sf_dir: str) -> PropensityRun:
 
 def propensity_train(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the default classifier and return its test metrics."""
-    _, m = train(spark, read_table(spark, sf_dir, "prospects"), key=store.data_key(sf_dir, DEFAULT_ALGORITHM))
+    _, m = train(spark, read_table(spark, sf_dir, "prospects"), key=store.dataset_key(spark, sf_dir, ["prospects"], DEFAULT_ALGORITHM))
     return m
 
 

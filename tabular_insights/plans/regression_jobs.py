@@ -57,7 +57,7 @@ def load_linear(spark: SparkSession, run_id: str) -> reg.LinearModel:
 def regression_linear(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Least squares on all kept rows (train_size 1.0); the model is saved."""
     model = reg.least_squares(regression_rows(spark, sf_dir), FEATURES, "outcome")
-    save_linear(spark, "regression_linear", model, store.data_key(sf_dir))
+    save_linear(spark, "regression_linear", model, store.dataset_key(spark, sf_dir, ["study_records"]))
     return terms_frame(spark, model)
 
 
@@ -70,10 +70,10 @@ def regression_bayesian_ridge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def latest_linear(spark: SparkSession, sf_dir: str) -> reg.LinearModel:
-    run = store.latest_run(spark, "regression_linear", store.data_key(sf_dir))
+    run = store.latest_run(spark, "regression_linear", store.dataset_key(spark, sf_dir, ["study_records"]))
     if run is None:
         model = reg.least_squares(regression_rows(spark, sf_dir), FEATURES, "outcome")
-        save_linear(spark, "regression_linear", model, store.data_key(sf_dir))
+        save_linear(spark, "regression_linear", model, store.dataset_key(spark, sf_dir, ["study_records"]))
         return model
     return load_linear(spark, run["run_id"])
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabular_insights.session import work_root
+from tabular_insights.sources.tables import table_path
 
 _REGISTRY_SCHEMA = T.StructType(
     [
@@ -75,6 +76,30 @@ def data_key(*parts: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:20]
 
 
+def input_fingerprint(spark: SparkSession, base_dir: str, tables: list[str]) -> str:
+    """Identity of the files behind ``tables``: path, length and
+    modification time of every file, from a metadata listing (no data
+    read).  New, replaced or removed files give a new fingerprint."""
+    parts: list[str] = []
+    for t in sorted(tables):
+        path, fs = _fs_path(spark, table_path(base_dir, t))
+        if not fs.exists(path):
+            parts.append(f"{t}:missing")
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return data_key(*sorted(parts))
+
+
+def dataset_key(spark: SparkSession, base_dir: str, tables: list[str], *extra: object) -> str:
+    """Key under which results derived from ``tables`` of ``base_dir`` are
+    saved and looked up again: a saved result is reused only while its
+    input files are unchanged."""
+    return data_key(base_dir, input_fingerprint(spark, base_dir, tables), *extra)
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex
 

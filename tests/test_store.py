@@ -33,3 +33,15 @@ def test_split_tables_read_back_apart(spark):
     n = store.load_table(spark, rid, "none")
     assert n.columns == ["id", "reason"] and n.count() == 0
     assert set(store.load_run_tables(spark, rid)) == {"clean", "quarantine", "none"}
+
+
+def test_dataset_key_follows_input_files(spark, small, tmp_path):
+    folder = str(tmp_path)
+    spark.read.parquet(f"{small}/markets.parquet").write.parquet(f"{folder}/markets.parquet")
+    first = store.dataset_key(spark, folder, ["markets"])
+    assert store.dataset_key(spark, folder, ["markets"]) == first
+    # New files under the same path make a new key, so saved results of
+    # the old files are not reused.
+    spark.read.parquet(f"{small}/markets.parquet").limit(5).write.mode("append").parquet(f"{folder}/markets.parquet")
+    assert store.dataset_key(spark, folder, ["markets"]) != first
+    assert store.dataset_key(spark, folder, ["missing_table"]) != first

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_insights.functions.stats import normal_two_sided_p
@@ -83,64 +83,80 @@ def _collapse(df: DataFrame, y: str, e: str, id_col: str) -> DataFrame:
     )
 
 
-def nearest_match(queries: DataFrame, candidates: DataFrame, buckets: int = 64) -> DataFrame:
-    """For each distinct query score, the candidate score at the least
-    distance, ties to the smaller candidate id.
+def _candidate() -> Column:
+    return F.struct(F.col("e").alias("ce"), F.col("id").alias("cid"), F.col("y").alias("cy"))
+
+
+def nearest_matches(treated: DataFrame, control: DataFrame, buckets: int = 64) -> DataFrame:
+    """For each distinct score of either arm, the score of the other arm at
+    the least distance, ties to the smaller candidate id.
 
-    ``queries``: (e, n, sum_y); ``candidates``: (e, id, y).  Returns the
-    query columns plus m_id, m_y.
+    Both inputs are collapsed arms (e, n, sum_y, id, y).  The two arms are
+    bucketed together by score once; windows inside each bucket carry the
+    latest and next candidate of each arm, and a boundary table (one row
+    per bucket) carries candidates into buckets where an arm has none, so
+    the search is exact without a global sort.  Returns arm (1 treated,
+    0 control), e, n, sum_y, m_id, m_y.
     """
-    q = queries.select("e", "n", "sum_y", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("id"), F.lit(None).cast("double").alias("y"))
-    c = candidates.select("e", F.lit(None).cast("long").alias("n"), F.lit(None).cast("double").alias("sum_y"), F.lit(0).alias("_kind"), "id", F.col("y").cast("double"))
-    both = range_buckets(q.unionByName(c), "e", buckets)
-    cand = F.when(F.col("_kind") == 0, F.struct(F.col("e").alias("ce"), F.col("id").alias("cid"), F.col("y").alias("cy")))
-    before = Window.partitionBy("_bucket").orderBy("e", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("_bucket").orderBy("e", "_kind").rowsBetween(0, Window.unboundedFollowing)
-    both = both.withColumn("_prev", F.last(cand, ignorenulls=True).over(before)).withColumn(
-        "_next", F.first(cand, ignorenulls=True).over(after)
-    )
-    # Boundary table: the last and first candidate of every bucket, carried
-    # to buckets that have none (at most ``buckets`` rows).
-    bounds = both.filter(F.col("_kind") == 0).groupBy("_bucket").agg(
-        F.max_by(F.struct(F.col("e").alias("ce"), F.col("id").alias("cid"), F.col("y").alias("cy")), F.col("e")).alias("_blast"),
-        F.min_by(F.struct(F.col("e").alias("ce"), F.col("id").alias("cid"), F.col("y").alias("cy")), F.col("e")).alias("_bfirst"),
-    )
-    qb = both.select("_bucket").distinct().join(bounds, "_bucket", "left")
+    cols = ["e", "n", "sum_y", "id", F.col("y").cast("double").alias("y")]
+    both = treated.select(F.lit(1).alias("_arm"), *cols).unionByName(control.select(F.lit(0).alias("_arm"), *cols))
+    both = range_buckets(both, "e", buckets)
+    # At an equal score a control row sorts before a treated row; either
+    # way the equal-score candidate is found at distance 0.
+    before = Window.partitionBy("_bucket").orderBy("e", "_arm").rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("_bucket").orderBy("e", "_arm").rowsBetween(0, Window.unboundedFollowing)
+    aggs = []
+    for arm in (0, 1):
+        cand = F.when(F.col("_arm") == arm, _candidate())
+        both = both.withColumn(f"_prev{arm}", F.last(cand, ignorenulls=True).over(before)).withColumn(
+            f"_next{arm}", F.first(cand, ignorenulls=True).over(after)
+        )
+        key = F.when(F.col("_arm") == arm, F.col("e"))
+        aggs += [F.max_by(cand, key).alias(f"_blast{arm}"), F.min_by(cand, key).alias(f"_bfirst{arm}")]
+    # Boundary table: at most ``buckets`` rows, so windows over it are bounded.
+    bounds = both.groupBy("_bucket").agg(*aggs)
     wprev = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     wnext = Window.orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
-    qb = qb.select(
+    carry = bounds.select(
         "_bucket",
-        F.last("_blast", ignorenulls=True).over(wprev).alias("_carry_prev"),
-        F.first("_bfirst", ignorenulls=True).over(wnext).alias("_carry_next"),
+        *[F.last(f"_blast{a}", ignorenulls=True).over(wprev).alias(f"_cprev{a}") for a in (0, 1)],
+        *[F.first(f"_bfirst{a}", ignorenulls=True).over(wnext).alias(f"_cnext{a}") for a in (0, 1)],
     )
-    m = both.filter(F.col("_kind") == 1).join(F.broadcast(qb), "_bucket", "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry_prev"))
-    nxt = F.coalesce(F.col("_next"), F.col("_carry_next"))
+    m = both.join(F.broadcast(carry), "_bucket", "left")
+    treated_row = F.col("_arm") == 1
+    prev = F.when(treated_row, F.coalesce("_prev0", "_cprev0")).otherwise(F.coalesce("_prev1", "_cprev1"))
+    nxt = F.when(treated_row, F.coalesce("_next0", "_cnext0")).otherwise(F.coalesce("_next1", "_cnext1"))
     dp = F.col("e") - prev["ce"]
     dn = nxt["ce"] - F.col("e")
     take_prev = nxt.isNull() | (prev.isNotNull() & ((dp < dn) | ((dp == dn) & (prev["cid"] <= nxt["cid"]))))
     best = F.when(take_prev, prev).otherwise(nxt)
-    return m.select("e", "n", "sum_y", best["cid"].alias("m_id"), best["cy"].alias("m_y"))
+    return m.select(F.col("_arm").alias("arm"), "e", "n", "sum_y", best["cid"].alias("m_id"), best["cy"].alias("m_y"))
+
+
+def nearest_match(queries: DataFrame, candidates: DataFrame, buckets: int = 64) -> DataFrame:
+    """Query rows (e, n, sum_y, m_id, m_y) with their nearest candidate."""
+    return nearest_matches(queries, candidates, buckets).filter(F.col("arm") == 1).drop("arm")
 
 
 def matching_effects(df: DataFrame, treated: str, y: str, e: str, id_col: str) -> DataFrame:
-    """ATT, ATC and ATE by nearest-score matching with replacement."""
+    """ATT, ATC and ATE by nearest-score matching with replacement, both
+    directions from one pass."""
     spark = df.sparkSession
     t = F.col(treated).cast("int") == 1
-    tr, co = df.filter(t), df.filter(~t)
-    ctr, cco = _collapse(tr, y, e, id_col), _collapse(co, y, e, id_col)
-    # Treated matched to controls: sum over treated of (y - y_match).
-    att_parts = nearest_match(ctr, cco).agg(
-        F.sum("n").alias("n"), F.sum(F.col("sum_y") - F.col("n") * F.col("m_y")).alias("s")
-    ).first()
-    atc_parts = nearest_match(cco, ctr).agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("m_y") - F.col("sum_y")).alias("s")
+    ctr, cco = _collapse(df.filter(t), y, e, id_col), _collapse(df.filter(~t), y, e, id_col)
+    m = nearest_matches(ctr, cco)
+    arm = F.col("arm")
+    r = m.agg(
+        F.sum(F.when(arm == 1, F.col("n"))).alias("n1"),
+        F.sum(F.when(arm == 1, F.col("sum_y") - F.col("n") * F.col("m_y"))).alias("s1"),
+        F.sum(F.when(arm == 0, F.col("n"))).alias("n0"),
+        F.sum(F.when(arm == 0, F.col("n") * F.col("m_y") - F.col("sum_y"))).alias("s0"),
     ).first()
-    n1, n0 = att_parts["n"] or 0, atc_parts["n"] or 0
+    n1, n0 = r["n1"] or 0, r["n0"] or 0
     if n1 == 0 or n0 == 0:
         att = atc = ate = None
     else:
-        att, atc = att_parts["s"] / n1, atc_parts["s"] / n0
+        att, atc = r["s1"] / n1, r["s0"] / n0
         ate = (n1 * att + n0 * atc) / (n1 + n0)
     return spark.createDataFrame([("ATT", att), ("ATC", atc), ("ATE", ate)], EFFECT_SCHEMA)
 

@@ -71,3 +71,30 @@ def test_squared_loss_boosting_fits_a_step(spark):
     ens = trees.newton_boost(df, ["a", "b"], "t", "squared", n_trees=10, learning_rate=0.5, max_depth=2, min_child=5.0)
     mse = df.select(F.avg((ens.predict() - F.col("t")) ** 2).alias("m")).first()["m"]
     assert mse < 0.1
+
+
+def test_smote_rows_lie_between_minority_neighbours(spark):
+    rng = np.random.default_rng(11)
+    major = rng.normal(0.0, 1.0, size=(60, 2))
+    minor = rng.normal(4.0, 0.5, size=(15, 2))
+    minor = np.vstack([minor, minor[0]])  # a repeated minority point
+    rows = [(i, float(p[0]), float(p[1]), 0) for i, p in enumerate(major)]
+    rows += [(100 + i, float(p[0]), float(p[1]), 1) for i, p in enumerate(minor)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, y int")
+    out = smote.oversample(df, "id", "y", ["a", "b"], k=5).collect()
+    assert len(out) == len(major) - len(minor)
+    pts = {r[0]: np.array([r[1], r[2]]) for r in rows if r[3] == 1}
+    # Standardised with the moments of all rows passed in, both classes.
+    every = np.vstack([major, minor])
+    z = (minor - every.mean(axis=0)) / every.std(axis=0, ddof=1)
+    zs = {100 + i: z[i] for i in range(len(minor))}
+    for r in out:
+        base, nb = pts[r["base_id"]], pts[r["neighbour_id"]]
+        # The neighbour is among the base's 5 nearest other minority rows
+        # (standardised distance, ties kept).
+        d = sorted(float(np.linalg.norm(zs[r["base_id"]] - zs[j])) for j in zs if j != r["base_id"])
+        assert float(np.linalg.norm(zs[r["base_id"]] - zs[r["neighbour_id"]])) <= d[4] + 1e-9
+        s = np.array([r["a"], r["b"]])
+        lo, hi = np.minimum(base, nb) - 1e-9, np.maximum(base, nb) + 1e-9
+        assert np.all(s >= lo) and np.all(s <= hi)
+    assert len({r["synth_id"] for r in out}) == len(out)

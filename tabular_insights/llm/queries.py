@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_insights.llm import decontamination, exact_dedup, language_id, packing, simhash
+from tabular_insights.llm import chat, decontamination, exact_dedup, html_text, language_id, licenses, packing, pii, simhash
 from tabular_insights.llm.common import read_table
 
 
@@ -50,3 +50,33 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = language_id.fit(docs.where(~held_out), vocabulary_file("piece_bpe_32k.model"))
     return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names, with the closest wording's Dice coefficient."""
+    return licenses.license_notices(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.page_texts(read_table(spark, folder, "pages"))
+
+
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Counts and digests of the chat examples made of ``turns``, read back from their tokens."""
+    vocabulary = vocabulary_file("byte_bpe_50k.json")
+    return chat.chat_digests(chat.chat_examples(turns, vocabulary), vocabulary)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts of base spans, their digest, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    found = pii.personal_data(docs.select("doc_id", "text"), pii.fit_judge(docs))
+
+    def written(columns: str) -> Column:
+        """kind:start:end of the named span arrays, kind by kind and then by start."""
+        parts = [F.transform(F.array_sort(F.concat(*(F.col(f"{c}_{kind}") for c in columns.split()))), lambda s, kind=kind: F.concat_ws(":", F.lit(kind), s["start"], s["end"])) for kind in pii.KINDS]
+        return F.concat_ws(",", *parts)
+
+    counts = [F.size(f"base_{kind}").cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"), written("base more").alias("spans"))

@@ -180,7 +180,12 @@ def personal_data(docs: DataFrame, judge: SpanJudge) -> DataFrame:
 
 def redact(found: DataFrame) -> DataFrame:
     """Add ``redacted``: the text with every found span replaced by its kind in brackets."""
-    spans = F.concat(*(F.transform(F.concat(f"base_{k}", f"more_{k}"), lambda s, k=k: F.struct(s["start"], s["end"].alias("end"), F.lit(f"[{k}]").alias("mark"))) for k in KINDS))
+
+    def marked(kind: str) -> Column:
+        found = F.concat(f"base_{kind}", f"more_{kind}")
+        return F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{kind}]").alias("mark")))
+
+    spans = F.concat(*map(marked, KINDS))
     text = whole_text()
 
     def step(seen: Column, s: Column) -> Column:

@@ -75,8 +75,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     def written(columns: str) -> Column:
         """kind:start:end of the named span arrays, kind by kind and then by start."""
-        parts = [F.transform(F.array_sort(F.concat(*(F.col(f"{c}_{kind}") for c in columns.split()))), lambda s, kind=kind: F.concat_ws(":", F.lit(kind), s["start"], s["end"])) for kind in pii.KINDS]
-        return F.concat_ws(",", *parts)
+
+        def of(kind: str) -> Column:
+            spans = F.array_sort(F.concat(*(F.col(f"{c}_{kind}") for c in columns.split())))
+            return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+        return F.concat_ws(",", *map(of, pii.KINDS))
 
     counts = [F.size(f"base_{kind}").cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"), written("base more").alias("spans"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_insights.llm import chat, decontamination, exact_dedup, html_text, language_id, licenses, packing, pii, simhash
+from tabular_insights.llm import chat, decontamination, exact_dedup, html_text, language_id, licenses, packing, pii, simhash, substring_dedup
 from tabular_insights.llm.common import read_table
 
 
@@ -84,3 +84,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [F.size(f"base_{kind}").cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"), written("base more").alias("spans"))
+
+
+def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a digest of the rest."""
+    return substring_dedup.without_repeats(read_table(spark, folder, "documents")).drop("kept")

@@ -31,9 +31,9 @@ from tabular_insights.llm.common import shard_count, whole_text
 LENGTH = 50
 GRAM = 20
 #: Text bytes per part of the shuffles.
-PART_BYTES = 16 << 20
-#: Text bytes hashed at once; positions take 23 bits of a sort key.
-CHUNK_BYTES = 4 << 20
+PART_BYTES = 4 << 20
+#: Text bytes hashed at once; positions in it take at most 23 bits of a sort key.
+CHUNK_BYTES = 1 << 20
 LAST_ID = np.iinfo(np.int64).max
 
 ANCHOR = np.dtype([("gram", "<u8"), ("row", "<i8"), ("at", "<i4")])

@@ -23,7 +23,7 @@ from tabular_insights.llm.common import saved, shard_count, whole_text
 
 KEYS_PER_SHARD = 50_000
 #: Known digests per bucket; every bucket stores one displacement.
-KEYS_PER_BUCKET = 2
+KEYS_PER_BUCKET = 1
 
 PLACED = "shard int, bucket long, displacement long, shard_size long, slot long, digest binary, keep_id long, keep_row long, group_size long"
 
@@ -81,28 +81,29 @@ def _slot(key: np.ndarray, displacement: int, size: int) -> np.ndarray:
 def place(bucket: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Displacement and slot of every key of one shard.
 
-    Buckets of several keys try displacement 0, 1, 2, ... together; a bucket
-    settles once its keys fall on distinct free slots that no other bucket
-    asks for.  Buckets of one key then take the free slots left, written as
-    a negative displacement, so the hash is minimal.
+    Buckets settle largest first, while most slots are free.  Those of one
+    size try displacement 0, 1, 2, ... together; a bucket settles once its
+    keys fall on distinct free slots that no other bucket asks for.  Buckets
+    of one key take the slots left, written as a negative displacement, so
+    the hash is minimal.
     """
     n = len(key)
     _, bucket, sizes = np.unique(bucket, return_inverse=True, return_counts=True)
-    displacement, slot = np.zeros(n, np.int64), np.full(n, -1, np.int64)
-    free, open_, attempt = np.ones(n, bool), np.flatnonzero(sizes[bucket] > 1), 0
-    while len(open_):
-        want = _slot(key[open_], attempt, n)
-        clash = (np.bincount(want, minlength=n)[want] > 1) | ~free[want]
-        settled = np.bincount(bucket[open_], weights=clash, minlength=len(sizes))[bucket[open_]] == 0
-        if not settled.any() and attempt % 8 == 7:
-            # Too many ask at once: let one bucket choose alone.
-            alone = bucket[open_] == bucket[open_[0]]
-            own = want[alone]
-            settled = alone & (len(np.unique(own)) == len(own)) & free[own].all()
-        done = open_[settled]
-        slot[done], displacement[done] = want[settled], attempt
-        free[want[settled]] = False
-        open_, attempt = open_[~settled], attempt + 1
+    displacement, slot, free = np.zeros(n, np.int64), np.full(n, -1, np.int64), np.ones(n, bool)
+    for size in np.unique(sizes[sizes > 1])[::-1]:
+        open_, attempt = np.flatnonzero(sizes[bucket] == size), 0
+        while len(open_):
+            want = _slot(key[open_], attempt, n)
+            clash = (np.bincount(want, minlength=n)[want] > 1) | ~free[want]
+            settled = np.bincount(bucket[open_], weights=clash, minlength=len(sizes))[bucket[open_]] == 0
+            if not settled.any():
+                # Too many ask at once, perhaps: let one bucket choose alone.
+                alone = bucket[open_] == bucket[open_[attempt % len(open_)]]
+                settled = alone & (len(np.unique(want[alone])) == size) & free[want[alone]].all()
+            done = open_[settled]
+            slot[done], displacement[done] = want[settled], attempt
+            free[want[settled]] = False
+            open_, attempt = open_[~settled], attempt + 1
     single = np.flatnonzero(slot < 0)
     slot[single] = np.flatnonzero(free)
     displacement[single] = -slot[single] - 1

@@ -108,7 +108,9 @@ def main_text(html: str) -> str:
     ratios = np.array([len(text) / max(1, tags) for text, tags, *_ in lines])
     weights = np.exp(-0.5 * (np.arange(-3, 4) / SMOOTHING_LINES) ** 2)
     smooth = np.convolve(ratios, weights)[3:-3]
-    content = smooth >= content_threshold(smooth)
+    # Smoothing bridges short lines; a region also needs a line that is rich in text by itself.
+    content = (smooth >= content_threshold(smooth)) & (ratios >= content_threshold(ratios))
+    content |= ratios == ratios.max()
     # A region is content as a whole, so that its short lines and headings stay.
     chosen = {region for (_, _, region, _), is_content in zip(lines, content) if is_content}
     return "\n".join(text for text, _, region, _ in lines if region in chosen)

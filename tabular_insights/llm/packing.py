@@ -10,6 +10,7 @@ squared fills, so the emptier sequence drains until it vanishes.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +28,7 @@ PIECES_PER_SHARD = 50_000
 #: Name of the passing column that deals pieces to shards.
 PLACE = "_packing_shard"
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
-#: White space that the vocabulary's normaliser turns into plain spaces.
-GAPS = str.maketrans("\n\r\t", "   ")
+REMEMBERED_WORDS = 1_200_000
 
 
 class WordTokenizer:
@@ -45,13 +44,13 @@ class WordTokenizer:
 
     def ids(self, text: str) -> bytes:
         """Little-endian 32-bit ids, without special tokens."""
-        words = text.translate(GAPS).split(" ")
-        new = list({w for w in words if w not in self.known})
+        words = text.replace("\n", " ").replace("\r", " ").replace("\t", " ").split(" ")
+        new = list(set(words).difference(self.known))
         if new:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known, new = {}, list(set(words))
             for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(got.ids, "<u4").tobytes()
+                self.known[word] = array("I", got.ids).tobytes()
         return b"".join(map(self.known.__getitem__, words))
 
 

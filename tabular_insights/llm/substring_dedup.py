@@ -36,8 +36,10 @@ PART_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 20
 LAST_ID = np.iinfo(np.int64).max
 
-ANCHOR = np.dtype([("gram", "<u8"), ("row", "<i8"), ("at", "<i4")])
-PLACE = np.dtype([("row", "<i8"), ("at", "<i4")])
+#: Anchors only say where to look, so 32 bits of the hashes of gram and row do; the part holds more bits of the gram.
+ANCHOR = np.dtype([("gram", "<u4"), ("row", "<u4"), ("at", "<i4")])
+PLACE = np.dtype([("row", "<u4"), ("at", "<i4")])
+ROW_BITS = 0xFFFFFFFF
 SPAN = np.dtype([("row", "<i8"), ("start", "<i4"), ("end", "<i4")])
 PASSAGE = np.dtype([("doc", "<i8"), ("row", "<i8"), ("start", "<i4"), ("size", "<i4")])
 
@@ -130,7 +132,8 @@ def _joined(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
 
 def _to_places(records: np.ndarray, parts: int) -> list[tuple]:
     """Records sent to the part of their document; a part of the next step passes them on."""
-    return [(key, key, some.tobytes(), None) for key, some, _ in _by(records["row"] % parts, records)] if len(records) else []
+    place = (records["row"].astype(np.int64) & ROW_BITS) % parts
+    return [(key, key, some.tobytes(), None) for key, some, _ in _by(place, records)] if len(records) else []
 
 
 def _find_anchors(parts: int):
@@ -143,13 +146,13 @@ def _find_anchors(parts: int):
                     continue
                 which = np.searchsorted(ends, at, "right")
                 found = np.zeros(len(gram), ANCHOR)
-                found["gram"], found["row"], found["at"] = gram, row[which], at - starts[which]
+                found["gram"], found["row"], found["at"] = gram // np.uint64(parts) & np.uint64(ROW_BITS), row[which] & ROW_BITS, at - starts[which]
                 _, first, group, count = np.unique(gram, return_index=True, return_inverse=True, return_counts=True)
                 again = found[count[group] > 1]
                 seen = np.zeros(len(again), PLACE)
                 seen["row"], seen["at"] = again["row"], again["at"]
                 travel = found[first]
-                out = [(key, None, some.tobytes(), None) for key, some, _ in _by((travel["gram"] % np.uint64(parts)).astype(np.int64), travel)]
+                out = [(key, None, some.tobytes(), None) for key, some, _ in _by((gram[first] % np.uint64(parts)).astype(np.int64), travel)]
                 yield _blobs(out + _to_places(seen, parts))
 
     return run
@@ -176,14 +179,14 @@ def _cut_passages(parts: int):
         seen = np.unique(_joined(places["blob"], PLACE))
         out: list[tuple] = []
         wanted = set(seen["row"].tolist())
-        rows = list({r[1]: r for r in zip(*(docs[c].to_pylist() for c in ("doc", "row", "data"))) if r[1] in wanted}.values())
+        rows = list({r[1]: r for r in zip(*(docs[c].to_pylist() for c in ("doc", "row", "data"))) if r[1] & ROW_BITS in wanted}.values())
         kept: dict[bytes, int] = {}
         passages: list[tuple[int, int, int, int, bytes]] = []
         for doc, row, ends, starts, data in _chunks(rows):
             gram, at, low, high = anchors(data, ends)
             which = np.searchsorted(ends, at, "right")
             place = np.zeros(len(at), PLACE)
-            place["row"], place["at"] = row[which], at - starts[which]
+            place["row"], place["at"] = row[which] & ROW_BITS, at - starts[which]
             where = np.searchsorted(seen, place)
             where[where == len(seen)] = 0
             hit = np.flatnonzero(seen[where] == place)
@@ -288,7 +291,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     )
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = shard_count(total, PART_BYTES)
-    texts = rows.withColumn("place", F.pmod("row", F.lit(parts)).cast("int"))
+    texts = rows.withColumn("place", (F.col("row").bitwiseAND(F.lit(ROW_BITS)) % parts).cast("int"))
     places = rows.mapInArrow(_find_anchors(parts), BLOBS).groupBy("part").applyInArrow(_repeated(parts), BLOBS)
     passages = texts.groupBy("place").cogroup(places.groupBy("place")).applyInArrow(_cut_passages(parts), BLOBS)
     spans = passages.groupBy("part").applyInArrow(_match_passages(parts), BLOBS)

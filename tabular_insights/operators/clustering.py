@@ -62,12 +62,9 @@ def nearest_centre(feats: Sequence[str], centres: Sequence[Sequence[float]]) ->
         for f, v in zip(feats, c, strict=True):
             s = s + (F.col(f) - F.lit(float(v))) ** 2
         dists.append(F.sqrt(s))
-    best_i, best_d = F.lit(0), dists[0]
-    for i in range(1, len(dists)):
-        better = dists[i] < best_d
-        best_i = F.when(better, F.lit(i)).otherwise(best_i)
-        best_d = F.when(better, dists[i]).otherwise(best_d)
-    return best_i.cast("int"), best_d
+    ranked = [F.struct(d.alias("distance"), F.lit(i).alias("index")) for i, d in enumerate(dists)]
+    best = F.least(*ranked) if len(ranked) > 1 else ranked[0]
+    return best["index"].cast("int"), best["distance"]
 
 
 # ------------------------------------------------------------ k-means family
@@ -104,8 +101,13 @@ def kmeans(df: DataFrame, feats: Sequence[str], k: int, id_col: str, seed: int =
         km = km.setWeightCol(weight)
     model = km.fit(vec)
     cm = CentroidModel(tuple(feats), [list(map(float, c)) for c in model.clusterCenters()])
-    labels = cm.assign(df, id_col)
-    return renumber(labels.select(id_col, "cluster_id"), id_col), cm
+    # Number the centres by falling size, then smallest member, so that the
+    # saved model gives the same labels again.
+    sizes = cm.assign(df, id_col).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"), F.min(id_col).alias("first")).collect()
+    order = [r["cluster_id"] for r in sorted(sizes, key=lambda r: (-r["n"], r["first"]))]
+    order += sorted(set(range(len(cm.centres))) - set(order))
+    cm.centres = [cm.centres[i] for i in order]
+    return cm.assign(df, id_col).select(id_col, "cluster_id"), cm
 
 
 def covariance(df: DataFrame, feats: Sequence[str], groups: Sequence[str] = ()) -> tuple[np.ndarray, np.ndarray, float]:
@@ -310,13 +312,13 @@ def agglomerative(df: DataFrame, feats: Sequence[str], k: int, id_col: str, side
 # ------------------------------------------------------------- density
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) with component the smallest id of its connected
     component: min-label propagation plus pointer jumping, which needs a
     number of rounds logarithmic in the component diameter."""
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = vertices.select(F.col("id"), F.col("id").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         nb = und.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "l_dst"), "dst").groupBy("src").agg(
             F.min("l_dst").alias("l_nb")
         )

@@ -52,15 +52,14 @@ class Transform:
 
     def stock(self, spend: Column, series: str, time: str) -> Column:
         w = Window.partitionBy(series).orderBy(time)
-        x = F.greatest(spend, F.lit(0.0))
         total = F.lit(0.0)
         for lag, wt in enumerate(self.weights()):
             if wt != 0:
-                total = total + F.lit(float(wt)) * F.coalesce(F.lag(x, lag).over(w), F.lit(0.0))
+                total = total + F.lit(float(wt)) * F.coalesce(F.lag(spend, lag).over(w), F.lit(0.0))
         return total
 
     def column(self, spend: Column, series: str, time: str) -> Column:
-        return 1 - F.exp(-F.lit(self.a) * self.stock(spend, series, time))
+        return saturation(self.stock(spend, series, time), self.a)
 
 
 def carryover(spend: Column, theta: float, lags: int, series: str, time: str) -> Column:
@@ -128,11 +127,11 @@ def candidate_gram(
     def per_geo(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("week_start")
         n = len(pdf)
-        spend = np.nan_to_num(np.maximum(pdf[chs].to_numpy(dtype=float), 0.0))
+        spend = np.nan_to_num(pdf[chs].to_numpy(dtype=float))
         x = np.empty((n, d))
         for k, (ci, w, a) in enumerate(specs):
             stock = np.convolve(spend[:, ci], w)[:n]
-            x[:, k] = 1.0 - np.exp(-a * stock)
+            x[:, k] = 1.0 - np.exp(-a * np.maximum(stock, 0.0))
         if ctrl:
             x[:, len(specs):] = pdf[ctrl].to_numpy(dtype=float)
         y = pdf["sales"].to_numpy(dtype=float)
@@ -187,7 +186,6 @@ def coordinate_search(
     n_controls: int,
     start: Sequence[int],
     nonneg: bool,
-    sweeps: int = 6,
 ) -> tuple[list[int], np.ndarray, float]:
     """Choose one candidate per channel by exact coordinate descent on SSE,
     starting from ``start``; never worse than the start."""
@@ -200,7 +198,8 @@ def coordinate_search(
         return [int(offsets[c] + ch[c]) for c in range(len(sizes))] + ctrl_cols
 
     beta, best = _fit(xtx, xty, yty, cols_of(choice), mask)
-    for _ in range(sweeps):
+    changed = True
+    while changed:
         changed = False
         for c in range(len(sizes)):
             for k in range(sizes[c]):
@@ -211,8 +210,6 @@ def coordinate_search(
                 b, sse = _fit(xtx, xty, yty, cols_of(trial), mask)
                 if sse < best - 1e-9 * max(1.0, abs(best)):
                     choice, beta, best, changed = trial, b, sse, True
-        if not changed:
-            break
     return choice, beta, best
 
 
@@ -270,12 +267,14 @@ def fit_mix(
 ) -> MixModel:
     """Search carry-over and saturation per channel and fit the coefficients."""
     if candidates is None:
-        grid = candidate_grid(kind) if kind == "geometric" else candidate_grid(kind, delays=(0, 1, 2, 3), saturations=(3e-5, 1e-4, 3e-4))
+        grid = candidate_grid(kind) if kind == "geometric" else candidate_grid(kind, delays=range(LAGS + 1))
         candidates = {ch: grid for ch in channels}
     xtx, xty, yty, _ = candidate_gram(panel, channels, controls, candidates, train)
     sizes = [len(candidates[ch]) for ch in channels]
     init = [candidates[ch].index(start[ch]) if start and ch in start else 0 for ch in channels]
-    choice, beta, sse = coordinate_search(xtx, xty, yty, sizes, len(controls), init, nonneg)
+    # Several starts, since each search ends in a minimum near its own.
+    starts = [init, [n // 2 for n in sizes], [n - 1 for n in sizes]]
+    choice, beta, sse = min((coordinate_search(xtx, xty, yty, sizes, len(controls), s, nonneg) for s in starts), key=lambda found: found[2])
     transforms = {ch: candidates[ch][choice[i]] for i, ch in enumerate(channels)}
     media = {ch: float(beta[i]) for i, ch in enumerate(channels)}
     ctl = {c: float(beta[len(channels) + j]) for j, c in enumerate(controls)}

@@ -10,6 +10,7 @@ k-nearest-neighbour search widens the radius only for unfinished queries.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,7 +59,6 @@ def knn(
     r0: float,
     id_col: str = "id",
     include_self: bool = False,
-    max_rounds: int = 40,
 ) -> DataFrame:
     """(q_id, c_id, dist, rank) of each point's ``k`` nearest points (ties
     by id), widening the radius only for points still short of ``k``."""
@@ -67,7 +67,7 @@ def knn(
     r = r0
     found: DataFrame | None = None
     total = points.count()
-    for round_no in range(max_rounds):
+    for round_no in itertools.count():
         if round_no and round_no % 3 == 0:
             # Cut the growing lineage of the unfinished set (reliable checkpoint).
             remaining = cut_lineage(remaining)

@@ -13,6 +13,7 @@ margin of each round is a stored column whose lineage is cut every round.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import math
 from collections.abc import Sequence
@@ -207,6 +208,50 @@ def node_totals(hist: dict, t: int, node: int) -> tuple[float, float, float]:
     return 0.0, 0.0, 0.0
 
 
+def grow_best_first(df: DataFrame, feats: Sequence[str], cuts: list[list[float]], g: Column, h: Column, max_leaves: int, lam: float, min_child: float, value, rng_pick=None) -> Tree:
+    """Split the leaf of the largest gain until the tree has ``max_leaves`` leaves.
+
+    The order depends on gains not yet known, so each aggregate looks at the
+    children of all leaves that the growth would split by what is known, and
+    the growth is gone through again.  It is final once it meets no unknown.
+    """
+    tree, bins, found, totals = Tree(), {}, {}, {}
+
+    def children(node: int) -> tuple[int, int]:
+        if node not in bins:
+            _, f, b = found[node][:3]
+            left = 2 * len(bins) + 1
+            tree.nodes[node], bins[node] = ("split", f, cuts[f][b], left, left + 1), b
+        return tree.nodes[node][3:]
+
+    unknown, chosen = [0], set()
+    while unknown:
+        hist = histograms(df, len(feats), cuts, F.array(_bin_node_expr(tree, bins)), g, h)
+        for node in unknown:
+            split = best_split(hist, 0, node, len(feats), lam, min_child, rng_pick)
+            found[node] = split if split is not None and split[0] > 1e-12 else None
+            totals[node] = node_totals(hist, 0, node)
+        open_ = [(-found[0][0], 0)] if found[0] else []
+        unknown, chosen = [], set()
+        while open_ and len(chosen) + 1 < max_leaves:
+            _, node = heapq.heappop(open_)
+            chosen.add(node)
+            for child in children(node):
+                if child not in found:
+                    unknown.append(child)
+                elif found[child]:
+                    heapq.heappush(open_, (-found[child][0], child))
+        if unknown:
+            # Another pass is due anyway: let it look below the other open leaves too.
+            unknown += [child for _, node in open_ for child in children(node) if child not in found]
+    grown, below = Tree(), [0]
+    while below:
+        node = below.pop()
+        grown.nodes[node] = tree.nodes[node] if node in chosen else ("leaf", value(*totals[node]))
+        below += tree.nodes[node][3:] if node in chosen else []
+    return grown
+
+
 def grow_forest(
     df: DataFrame,
     feats: Sequence[str],
@@ -224,26 +269,24 @@ def grow_forest(
     """Grow ``n_trees`` trees together, one aggregate per round.
 
     Level-wise: every open leaf is split each round up to ``max_depth``.
-    With ``max_leaves`` the open leaves are split best gain first, a round
-    at a time, until the tree holds ``max_leaves`` leaves.  Each row's node
+    With ``max_leaves`` each tree grows best leaf first instead.  Each row's node
     per tree is recomputed from the partial trees as a projection, so a
     round costs one aggregate over ``df`` and the plan never grows.
     ``df`` must hold the bin columns of :func:`with_bins`.
     """
+    value = leaf_value or (lambda G, H, N: -G / (H + lam))
+    if max_leaves is not None:
+        return [grow_best_first(df, feats, cuts, g, h, max_leaves, lam, min_child, value, rng_pick) for _ in range(n_trees)]
     trees = [Tree() for _ in range(n_trees)]
     split_bins: list[dict[int, int]] = [{} for _ in range(n_trees)]
     frontier = [[0] for _ in range(n_trees)]
     next_id = [1] * n_trees
-    leaves = [1] * n_trees
-    value = leaf_value or (lambda G, H, N: -G / (H + lam))
-    rounds = max_depth if max_leaves is None else 64
     # (tree, node) -> (G, H, N) of a child, known from its parent's histogram.
     totals: dict[tuple[int, int], tuple[float, float, float]] = {}
-    for depth in range(rounds + 1):
+    for depth in range(max_depth + 1):
         if not any(frontier):
             break
-        last = max_leaves is None and depth == rounds
-        if last:
+        if depth == max_depth:
             # The deepest level only needs leaf values, and those come from
             # the parent split's sums: no pass over the rows.
             for ti, tree in enumerate(trees):
@@ -263,9 +306,6 @@ def grow_forest(
             splits.sort(key=lambda s: (-s[0], s[1]))
             new = []
             for _, node, f, b in splits:
-                if max_leaves is not None and leaves[ti] >= max_leaves:
-                    tree.nodes[node] = ("leaf", value(*node_totals(hist, ti, node)))
-                    continue
                 left, right = next_id[ti], next_id[ti] + 1
                 next_id[ti] += 2
                 tree.nodes[node] = ("split", f, cuts[f][b], left, right)
@@ -274,7 +314,6 @@ def grow_forest(
                 lo = (float(G[: b + 1].sum()), float(H[: b + 1].sum()), float(N[: b + 1].sum()))
                 totals[(ti, left)] = lo
                 totals[(ti, right)] = (float(G.sum()) - lo[0], float(H.sum()) - lo[1], float(N.sum()) - lo[2])
-                leaves[ti] += 1
                 new += [left, right]
             frontier[ti] = new
     return trees

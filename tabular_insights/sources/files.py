@@ -31,6 +31,11 @@ CSV_OPTIONS = {
 }
 
 
+#: An unquoted empty field is null and a quoted one an empty string; the null
+#: mark for reading must therefore be a value that no field holds.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000", "emptyValue": ""}
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -53,7 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
     """Read CSV with a header into ``schema``; malformed lines raise."""
     return (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .option("encoding", encoding)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")

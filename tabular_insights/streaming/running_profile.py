@@ -14,10 +14,11 @@ from tabular_insights.streaming.sinks import BatchTable, run_available
 
 
 def start_running_profile(
-    spark: SparkSession, points: DataFrame, feats: Sequence[str], centres: Sequence[Sequence[float]], target: str, checkpoint: str
+    spark: SparkSession, points: DataFrame, id_col: str, feats: Sequence[str], centres: Sequence[Sequence[float]], target: str, checkpoint: str
 ):
+    """Count every ``id_col`` once, however often its row is delivered."""
     idx, _ = cl.nearest_centre(feats, centres)
-    agg = points.select(idx.alias("cluster_id"), *feats).groupBy("cluster_id").agg(
+    agg = points.dropDuplicates([id_col]).select(idx.alias("cluster_id"), *feats).groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f"sum_{f}") for f in feats]
     )
     table = BatchTable(spark, f"{target}/profile")

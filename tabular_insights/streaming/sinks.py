@@ -23,13 +23,9 @@ COMMIT_SCHEMA = "batch_id long, path string, rows long, committed_at timestamp_n
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet file(s) of table ``name`` in ``base_dir``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(base_dir)
-    )
+    """Stream table ``name`` of ``base_dir``, stored as one Parquet file or a folder of part files."""
+    # A pattern that only the table itself matches: a plain path would have to be a folder.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{base_dir}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +39,13 @@ LAST_ID = np.iinfo(np.int64).max
 
 #: Anchors only say where to look, so 32 bits of the hashes of gram and row do; the part holds more bits of the gram.
 ANCHOR = np.dtype([("gram", "<u4"), ("row", "<u4"), ("at", "<i4")])
-PLACE = np.dtype([("row", "<u4"), ("at", "<i4")])
+#: Read as one number, a place sorts by row and then by position.
+PLACE = np.dtype([("at", "<u4"), ("row", "<u4")])
 ROW_BITS = 0xFFFFFFFF
 SPAN = np.dtype([("row", "<i8"), ("start", "<i4"), ("end", "<i4")])
-PASSAGE = np.dtype([("doc", "<i8"), ("row", "<i8"), ("start", "<i4"), ("size", "<i4")])
+PASSAGE = np.dtype([("doc", "<i8"), ("row", "<i8"), ("start", "<i4"), ("size", "u1"), ("anchor", "u1")])
+#: A string reaches at least this far beyond its anchor on one side.
+REACH = (LENGTH - GRAM) // 2
 
 BLOBS = "part int, place int, blob binary, text binary"
 
@@ -126,14 +130,28 @@ def _blobs(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip((part, place, blob, text), kinds)], names=["part", "place", "blob", "text"])
 
 
+def _packed(records: np.ndarray) -> bytes:
+    """Compressed field by field, for ids repeat and positions rise."""
+    return zstandard.compress(b"".join(records[field].tobytes() for field in records.dtype.names), 1)
+
+
+def _unpacked(blob: bytes, kind: np.dtype) -> np.ndarray:
+    data, at = zstandard.decompress(blob), 0
+    out = np.empty(len(data) // kind.itemsize, kind)
+    for field in kind.names:
+        out[field] = np.frombuffer(data, kind[field], len(out), at)
+        at += out[field].nbytes
+    return out
+
+
 def _joined(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(blob, kind) for blob in column.to_pylist())])
 
 
 def _to_places(records: np.ndarray, parts: int) -> list[tuple]:
     """Records sent to the part of their document; a part of the next step passes them on."""
     place = (records["row"].astype(np.int64) & ROW_BITS) % parts
-    return [(key, key, some.tobytes(), None) for key, some, _ in _by(place, records)] if len(records) else []
+    return [(key, key, _packed(some), None) for key, some, _ in _by(place, records)] if len(records) else []
 
 
 def _find_anchors(parts: int):
@@ -152,7 +170,7 @@ def _find_anchors(parts: int):
                 seen = np.zeros(len(again), PLACE)
                 seen["row"], seen["at"] = again["row"], again["at"]
                 travel = found[first]
-                out = [(key, None, some.tobytes(), None) for key, some, _ in _by((gram[first] % np.uint64(parts)).astype(np.int64), travel)]
+                out = [(key, None, _packed(some), None) for key, some, _ in _by((gram[first] % np.uint64(parts)).astype(np.int64), travel)]
                 yield _blobs(out + _to_places(seen, parts))
 
     return run
@@ -176,33 +194,31 @@ def _repeated(parts: int):
 def _cut_passages(parts: int):
     """Bytes of all strings whose anchor is repeated, sent on by anchor."""
     def run(docs: pa.Table, places: pa.Table) -> pa.Table:
-        seen = np.unique(_joined(places["blob"], PLACE))
+        seen = np.unique(_joined(places["blob"], PLACE).view("<u8"))
         out: list[tuple] = []
-        wanted = set(seen["row"].tolist())
+        wanted = set(np.unique(seen >> np.uint64(32)).tolist())
         rows = list({r[1]: r for r in zip(*(docs[c].to_pylist() for c in ("doc", "row", "data"))) if r[1] & ROW_BITS in wanted}.values())
         kept: dict[bytes, int] = {}
-        passages: list[tuple[int, int, int, int, bytes]] = []
+        passages: list[tuple[int, int, int, int, int, bytes]] = []
         for doc, row, ends, starts, data in _chunks(rows):
             gram, at, low, high = anchors(data, ends)
             which = np.searchsorted(ends, at, "right")
             place = np.zeros(len(at), PLACE)
             place["row"], place["at"] = row[which] & ROW_BITS, at - starts[which]
-            where = np.searchsorted(seen, place)
-            where[where == len(seen)] = 0
-            hit = np.flatnonzero(seen[where] == place)
-            text = data.tobytes()
-            for g, w, a, b in zip(gram[hit].tolist(), which[hit].tolist(), low[hit].tolist(), high[hit].tolist()):
-                some = text[a : b + LENGTH]
-                d = int(doc[w])
-                passages.append((g, d, int(row[w]), a - int(starts[w]), some))
+            hit = np.flatnonzero(np.isin(place.view("<u8"), seen))
+            text, which = data.tobytes(), which[hit]
+            columns = gram[hit] % np.uint64(parts), doc[which], row[which], low[hit] - starts[which], at[hit] - low[hit], low[hit], high[hit] + LENGTH
+            for key, d, r, s, anchor, a, b in zip(*(c.tolist() for c in columns)):
+                some = text[a:b]
+                passages.append((key, d, r, s, anchor, some))
                 if kept.get(some, LAST_ID) >= d:
                     kept[some] = d
-        covered = [(r, s, s + len(t)) for _, d, r, s, t in passages if kept[t] < d]
-        travel = [p for p in passages if kept[p[4]] == p[1]]
+        covered = [(r, s, s + len(t)) for _, d, r, s, _, t in passages if kept[t] < d]
+        travel = [p for p in passages if kept[p[5]] == p[1]]
         if travel:
-            meta = np.array([(d, r, s, len(t)) for _, d, r, s, t in travel], PASSAGE)
-            for key, some, positions in _by(np.array([g % parts for g, *_ in travel]), meta):
-                out.append((key, None, some.tobytes(), b"".join(travel[i][4] for i in positions.tolist())))
+            meta = np.array([(d, r, s, len(t), anchor) for _, d, r, s, anchor, t in travel], PASSAGE)
+            for key, some, positions in _by(np.array([p[0] for p in travel]), meta):
+                out.append((key, None, _packed(some), zstandard.compress(b"".join(travel[i][5] for i in positions.tolist()), 1)))
         return pa.Table.from_batches([_blobs(out + _to_places(np.array(covered, SPAN), parts))])
 
     return run
@@ -230,28 +246,68 @@ def earlier_factors(data: np.ndarray, doc: np.ndarray, begin: np.ndarray) -> np.
     return later
 
 
+def _shared(meta: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """Of the passages, which may hold a string of another document.
+
+    Equal strings share their anchor and ``REACH`` bytes before or after it.
+    """
+    owner: dict[tuple[bool, bytes], int] = {}
+    several: set[tuple[bool, bytes]] = set()
+    keys = []
+    for doc, at, text in zip(meta["doc"].tolist(), meta["anchor"].tolist(), texts):
+        before = (False, text[at - REACH : at + GRAM]) if at >= REACH else None
+        after = (True, text[at : at + GRAM + REACH]) if at + GRAM + REACH <= len(text) else None
+        keys.append((before, after))
+        for key in (before, after):
+            if key and owner.setdefault(key, doc) != doc:
+                several.add(key)
+    return np.array([before in several or after in several for before, after in keys], bool)
+
+
+def _later_spans(meta: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """Spans of the passages' strings that a passage of an earlier document holds."""
+    size = meta["size"].astype(np.int64)
+    starts = np.cumsum(size) - size
+    strings = size - LENGTH + 1
+    which = np.repeat(np.arange(len(meta)), strings)
+    within = np.arange(len(which)) - np.repeat(np.cumsum(strings) - strings, strings)
+    hit = np.flatnonzero(earlier_factors(np.frombuffer(b"".join(texts), np.uint8), meta["doc"][which], starts[which] + within))
+    if not len(hit):
+        return np.zeros(0, SPAN)
+    opens = np.concatenate([[True], (hit[1:] != hit[:-1] + 1) | (which[hit[1:]] != which[hit[:-1]])])
+    a, b = hit[opens], hit[np.concatenate([opens[1:], [True]])]
+    return _spans(meta[which[a]], within[a], within[b] + LENGTH)
+
+
+def _spans(meta: np.ndarray, begin: np.ndarray | int, end: np.ndarray) -> np.ndarray:
+    spans = np.zeros(len(meta), SPAN)
+    spans["row"], spans["start"], spans["end"] = meta["row"], meta["start"] + begin, meta["start"] + end
+    return spans
+
+
 def _match_passages(parts: int):
-    """Spans of the passages' bytes that an earlier document holds."""
+    """Spans of the passages' bytes that an earlier document holds.
+
+    Of equal passages only the earliest document's go into the suffix order.
+    """
     def run(table: pa.Table) -> pa.Table:
         own = table.filter(table["place"].is_null())
-        meta, text = _joined(own["blob"], PASSAGE), _joined(own["text"], np.uint8)
-        spans = np.zeros(0, SPAN)
-        if len(meta):
-            ends = np.cumsum(meta["size"].astype(np.int64))
-            starts = ends - meta["size"]
-            strings = meta["size"].astype(np.int64) - LENGTH + 1
-            which = np.repeat(np.arange(len(meta)), strings)
-            within = np.arange(len(which)) - np.repeat(np.cumsum(strings) - strings, strings)
-            later = earlier_factors(text, meta["doc"][which], starts[which] + within)
-            hit = np.flatnonzero(later)
-            if len(hit):
-                opens = np.concatenate([[True], (hit[1:] != hit[:-1] + 1) | (which[hit[1:]] != which[hit[:-1]])])
-                closes = np.concatenate([opens[1:], [True]])
-                spans = np.zeros(int(opens.sum()), SPAN)
-                a, b = hit[opens], hit[closes]
-                spans["row"], spans["start"], spans["end"] = meta["row"][which[a]], meta["start"][which[a]] + within[a], meta["start"][which[b]] + within[b] + LENGTH
+        meta = _joined(own["blob"], PASSAGE)
+        data = b"".join(map(zstandard.decompress, own["text"].to_pylist()))
+        ends = np.cumsum(meta["size"].astype(np.int64))
+        texts = [data[a:b] for a, b in zip((ends - meta["size"]).tolist(), ends.tolist())]
+        first: dict[bytes, int] = {}
+        for doc, text in zip(meta["doc"].tolist(), texts):
+            if first.get(text, LAST_ID) >= doc:
+                first[text] = doc
+        copy = meta["doc"] > np.fromiter(map(first.__getitem__, texts), np.int64, len(texts))
+        spans = [_spans(meta[copy], 0, meta["size"][copy])]
+        left = np.flatnonzero(~copy)
+        left = left[_shared(meta[left], [texts[i] for i in left.tolist()])]
+        if len(left):
+            spans.append(_later_spans(meta[left], [texts[i] for i in left.tolist()]))
         passed = table.filter(table["place"].is_valid())
-        return pa.concat_tables([passed, pa.Table.from_batches([_blobs(_to_places(spans, parts))])])
+        return pa.concat_tables([passed, pa.Table.from_batches([_blobs(_to_places(np.concatenate(spans), parts))])])
 
     return run
 

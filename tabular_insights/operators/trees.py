@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from tabular_insights.session import cut_lineage
 
 MAX_BINS = 32
-MAX_CELLS = 2_000_000
 
 
 def quantile_cuts(df: DataFrame, feats: Sequence[str], bins: int = MAX_BINS) -> list[list[float]]:
@@ -130,7 +129,8 @@ def histograms(df: DataFrame, n_feats: int, cuts: list[list[float]], nodes: Colu
     """{(tree, node, feature): (G[bins], H[bins], N[bins])} for every tree
     of a forest from one aggregate over the stored bin columns; ``nodes``
     is an array column holding each row's node per tree, and rows in
-    finished leaves (-1) drop out."""
+    finished leaves (-1) drop out.  What is collected grows with nodes,
+    features and bins, not with the rows."""
     cells = F.explode(F.array(*[F.struct(F.lit(i).alias("f"), F.col(bin_column(i)).alias("b")) for i in range(n_feats)]))
     per_tree = F.posexplode(nodes)
     agg = (
@@ -141,19 +141,11 @@ def histograms(df: DataFrame, n_feats: int, cuts: list[list[float]], nodes: Colu
         .groupBy("t", "node", F.col("c.f").alias("f"), F.col("c.b").alias("b"))
         .agg(F.sum("g").alias("G"), F.sum("h").alias("H"), F.count(F.lit(1)).alias("N"))
     )
-    rows = agg.limit(MAX_CELLS + 1).collect()
-    if len(rows) > MAX_CELLS:
-        raise ValueError("histogram too large")
     out: dict = {}
-    for r in rows:
-        key = (r["t"], r["node"], r["f"])
-        if key not in out:
-            nb = len(cuts[r["f"]]) + 1
-            out[key] = (np.zeros(nb), np.zeros(nb), np.zeros(nb))
-        G, H, N = out[key]
-        G[r["b"]] += r["G"]
-        H[r["b"]] += r["H"]
-        N[r["b"]] += r["N"]
+    for t, node, f, b, *sums in agg.collect():
+        if (t, node, f) not in out:
+            out[t, node, f] = np.zeros((3, len(cuts[f]) + 1))
+        out[t, node, f][:, b] = sums
     return out
 
 
@@ -186,18 +178,21 @@ def best_split(hist: dict, t: int, node: int, n_feats: int, lam: float, min_chil
         G, H, N = hist[(t, node, f)]
         gl, hl, nl = np.cumsum(G), np.cumsum(H), np.cumsum(N)
         gt, ht, nt = gl[-1], hl[-1], nl[-1]
-        cand = range(len(G) - 1)
+        cand = np.arange(len(G) - 1)
         if rng_pick is not None:
             present = np.nonzero(N)[0]
             if len(present) < 2:
                 continue
-            cand = [rng_pick(t, node, f, int(present[0]), int(present[-1]) - 1)]
-        for b in cand:
-            if nl[b] < min_child or nt - nl[b] < min_child or hl[b] <= 0 or ht - hl[b] <= 0:
-                continue
-            gain = _score(gl[b], hl[b], lam) + _score(gt - gl[b], ht - hl[b], lam) - _score(gt, ht, lam)
-            if best is None or gain > best[0] + 1e-12:
-                best = (gain, f, b)
+            cand = np.array([rng_pick(t, node, f, int(present[0]), int(present[-1]) - 1)])
+        gl, hl, nl = gl[cand], hl[cand], nl[cand]
+        valid = (nl >= min_child) & (nt - nl >= min_child) & (hl > 0) & (ht - hl > 0)
+        if not valid.any():
+            continue
+        cand, gl, hl = cand[valid], gl[valid], hl[valid]
+        gains = _score(gl, hl, lam) + _score(gt - gl, ht - hl, lam) - _score(gt, ht, lam)
+        at = int(np.argmax(gains >= gains.max() - 1e-12))
+        if best is None or gains[at] > best[0] + 1e-12:
+            best = (float(gains[at]), f, int(cand[at]))
     return best
 
 

@@ -38,6 +38,15 @@ def test_single_split_matches_hand_calculation(spark):
     assert tree.nodes[root[3]][1] == pytest.approx(0.0)
 
 
+def test_leafwise_growth_splits_the_largest_gain_first(spark):
+    # Level by level, the second split of a pair would go to the flat right half.
+    y = [0.0, 40.0, 100.0, 104.0, 1000.0, 1001.0, 1000.0, 1001.0]
+    df = spark.createDataFrame([(float(x), v) for x, v in enumerate(y, 1)], "x double, y double")
+    cuts = [[float(x) for x in range(1, 8)]]
+    tree = trees.grow_tree(trees.with_bins(df, ["x"], cuts), ["x"], cuts, -F.col("y"), F.lit(1.0), lam=0.0, max_leaves=4)
+    assert sorted(n[2] for n in tree.nodes.values() if n[0] == "split") == [1.0, 2.0, 4.0]
+
+
 def _log_loss(df, p):
     r = df.select(F.avg(-(F.col("y") * F.log(p) + (1 - F.col("y")) * F.log(1 - p))).alias("l")).first()
     return r["l"]

@@ -9,11 +9,11 @@ task.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,6 @@ ROUNDS = 4
 UNSEEN = 1e-7
 REMEMBERED_WORDS = 500_000
 UNKNOWN_LANGUAGE = "und"
-_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def vocabulary(path: str) -> list[str]:
@@ -39,81 +38,94 @@ def vocabulary(path: str) -> list[str]:
     return sorted(p for p in pieces if p == p.lower() and len(p) <= LONGEST_PIECE and (p.removeprefix("▁").isalpha() or p == "▁"))
 
 
+def _codes(words: list[str]) -> np.ndarray:
+    """Characters of all words: (place in the word, word)."""
+    width = max(map(len, words))
+    return np.array(words, f"<U{width}").view("<u4").reshape(len(words), width).T.astype(np.uint64)
+
+
+def _mixed(h: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes of substrings one character longer."""
+    h = (h ^ (codes + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
+    return h ^ (h >> np.uint64(29))
+
+
 class Segmenter:
-    """Piece ids of all substrings of many words at once."""
+    """Finds the vocabulary's pieces in many words at once."""
 
     def __init__(self, pieces: list[str]):
-        hashes = np.array([self._hash_all(self._codes([p]), len(p))[-1][0] for p in pieces], np.uint64)
+        hashes = np.zeros(len(pieces), np.uint64)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        for k, codes in enumerate(_codes(pieces)):
+            hashes = np.where(lengths > k, _mixed(hashes, codes), hashes)
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
-
-    @staticmethod
-    def _codes(words: list[str]) -> np.ndarray:
-        width = max(map(len, words))
-        return np.array(words, f"<U{width}").view("<u4").reshape(len(words), width).astype(np.uint64)
-
-    @staticmethod
-    def _hash_all(codes: np.ndarray, length: int) -> list[np.ndarray]:
-        h, out = np.zeros(len(codes), np.uint64), []
-        for k in range(length):
-            h = (h ^ (codes[:, k] + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
-            h ^= h >> np.uint64(29)
-            out.append(h)
-        return out
-
-    def cuts(self, words: list[str]) -> tuple[np.ndarray, dict[tuple[int, int], np.ndarray], np.ndarray]:
-        """Order by falling length, ids by (start, length) for the words that long, and lengths."""
+        # Most substrings are no piece; their hash's first bits tell without a search.
+        self.prefixes = np.zeros(1 << 20, bool)
+        self.prefixes[hashes >> np.uint64(44)] = True
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words whose substring is a piece, and that piece's id."""
+        words = np.flatnonzero(self.prefixes[hashes >> np.uint64(44)])
+        sought = hashes[words]
+        at = np.minimum(np.searchsorted(self.hashes, sought), len(self.hashes) - 1)
+        right = self.hashes[at] == sought
+        return words[right], self.order[at[right]]
+
+    def cuts(self, words: list[str]) -> tuple[np.ndarray, dict[tuple[int, int], tuple[np.ndarray, np.ndarray]], np.ndarray]:
+        """Words by falling length: their order, (words, pieces) by (start, length), and their lengths.
+
+        A single character that is no piece has the id after the last piece.
+        """
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(-lengths, kind="stable")
         lengths = lengths[order]
-        codes = self._codes(words)[order]
-        ids = {}
-        for start in range(codes.shape[1]):
-            reach = int(np.searchsorted(-lengths, -start, "left"))
-            for k, h in enumerate(self._hash_all(codes[:reach, start:], min(LONGEST_PIECE, codes.shape[1] - start)), 1):
-                active = h[: int(np.searchsorted(-lengths, -(start + k), "right"))]
-                at = np.searchsorted(self.hashes, active)
-                at[at == len(self.hashes)] = 0
-                ids[start, k] = np.where(self.hashes[at] == active, self.order[at], -1)
-        return order, ids, lengths
-
-
-def _piece_probability(p: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Of each id and language; only a single character may go without a piece."""
-    return np.where((ids >= 0)[:, None], p[ids], UNSEEN if k == 1 else 0.0)
-
-
-def forward(p: np.ndarray, ids: dict, lengths: np.ndarray) -> np.ndarray:
+        codes = _codes([words[n] for n in order])
+        reach = np.searchsorted(-lengths, -np.arange(len(codes) + 1), "right")
+        found = {}
+        for start in range(len(codes)):
+            hashes = np.zeros(reach[start + 1], np.uint64)
+            for end in range(start + 1, min(start + LONGEST_PIECE, len(codes)) + 1):
+                hashes = _mixed(hashes[: reach[end]], codes[end - 1, : reach[end]])
+                at, pieces = self._find(hashes)
+                if end == start + 1:
+                    single = np.full(len(hashes), len(self.hashes))
+                    single[at] = pieces
+                    at, pieces = np.arange(len(hashes)), single
+                found[start, end - start] = at, pieces
+        return order, found, lengths
+
+
+def forward(p: np.ndarray, found: dict, lengths: np.ndarray) -> np.ndarray:
     """Sums over all segmentations of each prefix: (prefix length, word, language)."""
     alpha = np.zeros((int(lengths.max()) + 1, len(lengths), p.shape[1]))
     alpha[0] = 1.0
-    for (start, k), got in ids.items():
-        alpha[start + k, : len(got)] += alpha[start, : len(got)] * _piece_probability(p, got, k)
+    for (start, k), (at, pieces) in found.items():
+        alpha[start + k, at] += alpha[start, at] * p[pieces]
     return alpha
 
 
 def fit_pieces(words: list[str], counts: np.ndarray, pieces: list[str]) -> np.ndarray:
-    """Piece probabilities of one language from its counted words."""
-    p = np.full((len(pieces), 1), 1.0 / len(pieces))
+    """Piece probabilities of one language from its counted words, then that of an uncovered character."""
+    p = np.append(np.full(len(pieces), 1.0 / len(pieces)), UNSEEN)
     segmenter = Segmenter(pieces)
     parts = []
     for at in range(0, len(words), 20_000):
-        order, ids, lengths = segmenter.cuts(words[at : at + 20_000])
-        parts.append((ids, lengths, counts[at : at + 20_000][order]))
+        order, found, lengths = segmenter.cuts(words[at : at + 20_000])
+        parts.append((found, lengths, counts[at : at + 20_000][order]))
     for _ in range(ROUNDS):
-        expected = np.full(len(pieces), 0.05)
-        for ids, lengths, weight in parts:
-            alpha = forward(p, ids, lengths)[:, :, 0]
+        expected = np.full(len(p), 0.05)
+        for found, lengths, weight in parts:
+            alpha = forward(p[:, None], found, lengths)[:, :, 0]
             beta = np.zeros_like(alpha)
             beta[lengths, np.arange(len(lengths))] = 1.0
-            for (start, k), got in reversed(ids.items()):
-                beta[start, : len(got)] += beta[start + k, : len(got)] * _piece_probability(p, got, k)[:, 0]
+            for (start, k), (at, ids) in reversed(found.items()):
+                beta[start, at] += beta[start + k, at] * p[ids]
             share = weight / beta[0]
-            for (start, k), got in ids.items():
-                seen = np.flatnonzero(got >= 0)
-                expected += np.bincount(got[seen], alpha[start, seen] * p[got[seen], 0] * beta[start + k, seen] * share[seen], len(pieces))
-        p[:, 0] = expected / expected.sum()
-    return p[:, 0]
+            for (start, k), (at, ids) in found.items():
+                expected += np.bincount(ids, alpha[start, at] * p[ids] * beta[start + k, at] * share[at], len(p))
+        p[:-1] = expected[:-1] / expected[:-1].sum()
+    return p
 
 
 def _parts(word: str) -> list[str]:
@@ -138,31 +150,32 @@ class LanguageModel:
         for at in range(0, len(words), 10_000):
             some = words[at : at + 10_000]
             parts = [(n, part) for n, word in enumerate(some) for part in _parts(word)]
-            order, ids, lengths = self.segmenter.cuts([part for _, part in parts])
-            alpha = forward(self.probabilities, ids, lengths)[lengths, np.arange(len(lengths))]
+            order, pieces, lengths = self.segmenter.cuts([part for _, part in parts])
+            alpha = forward(self.probabilities, pieces, lengths)[lengths, np.arange(len(lengths))]
             got = np.zeros((len(some), len(self.languages)))
             np.add.at(got, np.array([n for n, _ in parts])[order], np.log(np.maximum(alpha, 1e-300)))
             self.known.update(zip(some, range(len(self.scores), len(self.scores) + len(some))))
             self.scores = np.concatenate([self.scores, got.astype(np.float32)])
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and its probability of each text; without letters ``und`` and 0."""
-        found = [_LETTERS.findall(t.lower()) for t in texts]
+        if not len(texts) or not self.languages:
+            return [UNKNOWN_LANGUAGE] * len(texts), np.zeros(len(texts))
+        found = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}]+")
+        words = found.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self.scores is None or len(self.known) > REMEMBERED_WORDS:
-            self.known, self.scores = {}, np.zeros((0, len(self.languages)), np.float32)
-        new = {w for words in found for w in words if w not in self.known}
-        if new:
-            self._learn(sorted(new))
-        named, sure = [], np.zeros(len(texts))
-        for n, words in enumerate(found):
-            if not words or not self.languages:
-                named.append(UNKNOWN_LANGUAGE)
-                continue
-            total = self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))].sum(axis=0, dtype=np.float64)
-            best = int(total.argmax())
-            named.append(self.languages[best])
-            sure[n] = 1.0 / np.exp(total - total[best]).sum()
-        return named, sure
+            # Splitting leaves an empty word beside a separator at either end; it scores 0.
+            self.known, self.scores = {"": 0}, np.zeros((1, len(self.languages)), np.float32)
+        self._learn([w for w in distinct if w not in self.known])
+        scores = self.scores[np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))].T.astype(np.float64)
+        places = words.indices.to_numpy()
+        starts = np.append(0, np.cumsum(pc.list_value_length(found).to_numpy())[:-1])
+        total = np.stack([np.add.reduceat(of_words[places], starts) for of_words in np.ascontiguousarray(scores)], axis=1)
+        lettered = np.logical_or.reduceat(np.array([w != "" for w in distinct])[places], starts)
+        sure = 1.0 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+        named = [self.languages[n] if some else UNKNOWN_LANGUAGE for n, some in zip(total.argmax(axis=1), lettered)]
+        return named, np.where(lettered, sure, 0.0)
 
 
 def fit(labelled: DataFrame, vocabulary_path: str) -> LanguageModel:
@@ -184,8 +197,9 @@ def fit(labelled: DataFrame, vocabulary_path: str) -> LanguageModel:
         p = fit_pieces(list(parts), np.array(list(parts.values()), float), pieces)
         return pa.table({"lang": [key[0].as_py()], "p": pa.array([p.tolist()], pa.list_(pa.float64()))})
 
-    rows = words.groupBy("lang", "word").count().groupBy("lang").applyInArrow(learn, "lang string, p array<double>").orderBy("lang").collect()
-    probabilities = np.array([r["p"] for r in rows]).T if rows else np.zeros((len(pieces), 0))
+    rows = words.groupBy("lang", "word").count().groupBy("lang").applyInArrow(learn, "lang string, p array<double>").collect()
+    rows.sort(key=lambda r: r["lang"])
+    probabilities = np.array([r["p"] for r in rows]).T if rows else np.zeros((len(pieces) + 1, 0))
     return LanguageModel([r["lang"] for r in rows], pieces, np.ascontiguousarray(probabilities))
 
 
@@ -200,7 +214,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 rows = batch.slice(at, 200)
-                named, sure = shared.value.predict([t or "" for t in rows["text"].to_pylist()])
+                named, sure = shared.value.predict(rows["text"])
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(named, pa.string()), pa.array(sure)], names=[*rows.schema.names, "lang_pred", "score"])
 
     return docs.mapInArrow(label, T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))

@@ -111,24 +111,14 @@ def kmeans(df: DataFrame, feats: Sequence[str], k: int, id_col: str, seed: int =
 
 
 def covariance(df: DataFrame, feats: Sequence[str], groups: Sequence[str] = ()) -> tuple[np.ndarray, np.ndarray, float]:
-    """Mean and covariance from mergeable per-group moment sums (groups are
-    batches; merging is exact, so the result does not depend on batching)."""
-    d = len(feats)
-    rows = linalg.gram(df.withColumn("_one", F.lit(1.0)), list(feats), "_one", groups=groups).collect()
-    n_tot, mean, m2 = 0.0, np.zeros(d), np.zeros((d, d))
-    for r in rows:
-        n, sx, sxx, _, _, _ = linalg.gram_matrices(r, d)
-        if n == 0:
-            continue
-        mb = sx / n
-        cb = sxx - n * np.outer(mb, mb)
-        # Chan-Golub-LeVeque pairwise merge of (n, mean, M2).
-        delta = mb - mean
-        tot = n_tot + n
-        m2 = m2 + cb + np.outer(delta, delta) * n_tot * n / tot
-        mean = mean + delta * n / tot
-        n_tot = tot
-    return mean, m2 / max(n_tot - 1, 1), n_tot
+    """Mean, covariance and row count from moment sums.  Those of groups
+    (batches) add up in Spark, so one row reaches the driver and the result
+    does not depend on batching."""
+    moments = linalg.gram(df.withColumn("_one", F.lit(1.0)), list(feats), "_one", groups=groups)
+    total = moments.agg(*[F.sum(c).alias(c) for c in moments.columns if c not in groups]).first()
+    n, sx, sxx, _, _, _ = linalg.gram_matrices(total, len(feats))
+    mean = sx / max(n, 1.0)
+    return mean, (sxx - n * np.outer(mean, mean)) / max(n - 1, 1), n
 
 
 def pca_components(df: DataFrame, feats: Sequence[str], n_components: int | None = None, keep_variance: float = 0.9, groups: Sequence[str] = ()) -> tuple[list[list[float]], list[float], np.ndarray]:

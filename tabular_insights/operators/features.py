@@ -36,9 +36,10 @@ class FeatureEncoder:
     scale: bool = True
 
     def category_value(self, c: str) -> Column:
-        """The category as compared: trimmed, case-folded to a known spelling."""
+        """The category as compared: trimmed, in its known spelling or else in lower case."""
         if self.spellings.get(c):
-            return canonical(c, tuple(self.spellings[c]))
+            value = canonical(c, tuple(self.spellings[c]))
+            return F.when(value.isin(self.spellings[c]), value).otherwise(F.lower(value))
         return strip(c)
 
     def names(self) -> list[str]:

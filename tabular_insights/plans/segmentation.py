@@ -49,9 +49,7 @@ def segment(spark: SparkSession, prospects: DataFrame, k: int = 5, algorithm: st
     labels.write.parquet(f"{base}/labels")
     saved = spark.read.parquet(f"{base}/labels")
     labelled = prospects.join(saved, ID, "left")
-    prof = profiles.cluster_profile(
-        labelled.withColumn("segment", enc.category_value("segment")), "cluster_id", NUMERICAL, ("segment",)
-    )
+    prof = profiles.cluster_profile(labelled, "cluster_id", NUMERICAL, ("segment",))
     tables = {
         "cluster_sizes": profiles.cluster_sizes(labelled, "cluster_id"),
         "cluster_profile": prof,

@@ -8,7 +8,10 @@ import math
 import numpy as np
 
 from tabular_insights.operators import clustering as cl
+from tabular_insights.operators import features
 from tabular_insights.operators.neighbors import knn, radius_pairs
+from tabular_insights.plans import segmentation
+from tabular_insights.sources import store
 
 
 def points(spark, n=120, seed=5):
@@ -80,3 +83,28 @@ def test_farthest_first_equals_brute_force(spark):
         d = np.min(np.stack([np.sqrt(((pts - c) ** 2).sum(axis=1)) for c in want]), axis=0)
         want.append(pts[int(np.argmax(d))])
     assert np.allclose(got, np.array(want))
+
+
+def test_covariance_equals_numpy(spark):
+    df, pts = points(spark)
+    for batches in ([], ["batch"]):
+        mean, cov, n = cl.covariance(cl.with_batches(df, "id", 7), ["x", "y"], batches)
+        assert n == len(pts) and np.allclose(mean, pts.mean(axis=0)) and np.allclose(cov, np.cov(pts.T))
+
+
+def test_segmentation_profiles_values_as_stored(spark):
+    spellings = ["SMB", " smb", "Enterprise", "other", "OTHER"]
+    rows = spark.createDataFrame(
+        [(i, spellings[i % 5], float(i % 7), float(i % 3), float(i % 4), float(i), float(i * i)) for i in range(60)],
+        "prospect_id long, segment string, " + ", ".join(f"{c} double" for c in segmentation.NUMERICAL),
+    )
+    run_id, labels = segmentation.segment(spark, rows, k=3)
+    profile = store.load_table(spark, run_id, "cluster_profile").where("stat like 'share%'").collect()
+    assert {r["stat"].removeprefix("share_segment_") for r in profile} == set(spellings)
+    assert labels.count() == 60
+
+
+def test_unknown_categories_compare_without_case(spark):
+    rows = spark.createDataFrame([("Known",), (" known ",), ("Other",), ("OTHER",)], "segment string")
+    encoder = features.fit_encoder(rows, ("segment",), (), (), {"segment": ["Known"]})
+    assert sorted(encoder.names()) == ["segment_Known", "segment_other"]

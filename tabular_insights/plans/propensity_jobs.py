@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_insights.functions.draws import fold_of, train_flag
-from tabular_insights.functions.text import SEGMENTS, SOURCE_TYPES
+from tabular_insights.functions.text import SEGMENTS, SOURCE_TYPES, canonical
 from tabular_insights.operators import features as feat
 from tabular_insights.operators import metrics
 from tabular_insights.operators.smote import oversample
@@ -208,6 +208,24 @@ def propensity_score_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/scores")
 
 
+def prospect_scores_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean conversion score of each segment and market beside the rate observed there."""
+    prospects = read_table(spark, sf_dir, "prospects").select(ID, canonical("segment", SEGMENTS).alias("segment"), "market_id", "converted")
+    label = F.when(F.col("converted").cast("int").isin(0, 1), F.col("converted").cast("int"))
+    return (
+        propensity_score_all(spark, sf_dir)
+        .select(ID, "y_pred")
+        .join(prospects, ID)
+        .groupBy("segment", "market_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_scored"),
+            F.avg("y_pred").alias("mean_score"),
+            F.count(label).alias("n_labelled"),
+            F.avg(label).alias("conversion_rate"),
+        )
+    )
+
+
 def propensity_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.load_table(spark, latest_model(spark, sf_dir).run_id, "importance")
 

@@ -86,6 +86,18 @@ def test_license_notices(make_docs):
     assert {(r.doc_id, r.license) for r in rows} == {(1, "MIT"), (4, "CC-BY-SA-4.0")}
 
 
+def test_license_notices_within_other_words(make_docs):
+    texts = [
+        "This project is released under the MIT License.",
+        "Copyright (c) 2024 Example. Released under the MIT License.",
+        "Some prose first. The code is released under the BSD\nlicense, while the text is licensed under CC BY 4.0, as agreed.",
+        "Title\nReleased under the MIT License.\nMore prose follows here.",
+        "It was released under the name of another author.",
+    ]
+    rows = licenses.license_notices(make_docs(list(enumerate(texts)))).collect()
+    assert {(r.doc_id, r.license, r.dice, r.n_notices) for r in rows} == {(0, "MIT", 1.0, 1), (1, "MIT", 1.0, 1), (2, "BSD", 1.0, 1), (2, "CC-BY-4.0", 1.0, 1), (3, "MIT", 1.0, 1)}
+
+
 def test_page_text():
     page = (
         "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><a href=x>Home</a></nav><div class='cookie-notice'>We use cookies</div>"

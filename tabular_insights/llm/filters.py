@@ -31,8 +31,13 @@ def _keep_chosen(docs: DataFrame, choices: DataFrame) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """Documents for which the language model finds a language; it is fitted on their labels."""
+    """Documents for which the language model finds a language; it is fitted on their labels.
+
+    Without any label there is no language to find, and every text with a letter stays.
+    """
     model = language_id.fit(docs, vocabulary_path)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN_LANGUAGE).select(*docs.columns)
 
 

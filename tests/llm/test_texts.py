@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabular_insights.llm import chat, decontamination, filters, html_text, language_id, licenses, packing, pii
@@ -64,6 +65,12 @@ def test_held_out_languages(spark, small, vocabulary_dir):
     assert {(r.lang_pred, r.score) for r in odd.collect()} == {("und", 0.0)}
 
 
+def test_unlabelled_documents_stay(make_docs, vocabulary_dir):
+    docs = make_docs([(1, "Clean prose."), (2, None), (3, ""), (4, "12 !"), (5, "Проза")]).withColumn("lang", F.lit(None).cast("string"))
+    kept = filters.in_known_language(docs, os.path.join(vocabulary_dir, "piece_bpe_32k.model"))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 5}
+
+
 def test_leaks_match_shingle_sets(spark, make_docs, prose):
     items = [(i, prose(100 + i, n)) for i, n in enumerate((5, 9, 20, 60, 130))] + [(7, None), (8, ""), (9, "two words")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

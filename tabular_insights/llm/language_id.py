@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Labelled documents that a model is fitted on, about; a random share is drawn from larger tables.
-TRAINING_DOCUMENTS = 8_000
+#: Labelled documents of each language that a model is fitted on, about; rarer languages give all they have.
+LANGUAGE_DOCUMENTS = 2_000
 LONGEST_PIECE = 7
 #: Longer words are cut into parts of this many characters.
 LONGEST_WORD = 28
@@ -181,11 +181,14 @@ class LanguageModel:
 def fit(labelled: DataFrame, vocabulary_path: str) -> LanguageModel:
     """Fit on ``text`` and ``lang``; rows without a language or a text teach nothing.
 
-    The fit takes about ``TRAINING_DOCUMENTS`` rows, drawn by a hash of the text.
+    The fit takes about ``LANGUAGE_DOCUMENTS`` rows of each language, drawn by
+    a hash of the text and, where there is one, the id, so that copies of one
+    text are not all drawn or all left.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    share = TRAINING_DOCUMENTS / max(TRAINING_DOCUMENTS, labelled.count())
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    labelled = labelled.where("lang is not null and text is not null")
+    draw = F.pmod(F.xxhash64(*(c for c in ("doc_id", "text") if c in labelled.columns)), F.lit(1 << 40)) / (1 << 40)
+    shares = labelled.groupBy("lang").agg((LANGUAGE_DOCUMENTS / F.count(F.lit(1))).alias("share"))
+    drawn = labelled.select("lang", "text", draw.alias("draw")).join(F.broadcast(shares), "lang").where("draw < share")
     words = drawn.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
     pieces = vocabulary(vocabulary_path)
 

@@ -65,6 +65,14 @@ def test_held_out_languages(spark, small, vocabulary_dir):
     assert {(r.lang_pred, r.score) for r in odd.collect()} == {("und", 0.0)}
 
 
+def test_rare_languages_are_learned(spark, vocabulary_dir, monkeypatch):
+    monkeypatch.setattr(language_id, "LANGUAGE_DOCUMENTS", 20)
+    monkeypatch.setattr(language_id, "TRAINING_DOCUMENTS", 20, raising=False)
+    rows = [(i, f"the house number {i} is on the street", "en") for i in range(3000)] + [(-i, f"дом номер {i} стоит на улице", "ru") for i in range(1, 4)]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), os.path.join(vocabulary_dir, "piece_bpe_32k.model"))
+    assert model.languages == ["en", "ru"]
+
+
 def test_unlabelled_documents_stay(make_docs, vocabulary_dir):
     docs = make_docs([(1, "Clean prose."), (2, None), (3, ""), (4, "12 !"), (5, "Проза")]).withColumn("lang", F.lit(None).cast("string"))
     kept = filters.in_known_language(docs, os.path.join(vocabulary_dir, "piece_bpe_32k.model"))

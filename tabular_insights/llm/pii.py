@@ -6,11 +6,11 @@ spoils for the base format, phone numbers without a country code, disguised
 e-mail addresses.  Boosted trees judge each proposal by its format and the
 words before it.  They learn from the documents themselves, where checked
 spans are examples and look-alikes that fail the checks are counterexamples;
-a threshold per kind keeps the share of false alarms on held-out proposals
-below ``FALSE_ALARMS``.
+a threshold per kind keeps the share of false alarms among the proposals of
+all documents below ``FALSE_ALARMS``.
 
-All steps are column expressions: the fitted trees become one as well, so the
-whole table is read once, without a shuffle.
+All steps are column expressions, the fitted trees as well: the table is read
+once to fit them and once to find the spans, without a shuffle of its texts.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ CUES = {
     "card": r"(?i)(?:card|visa|mastercard|amex|credit|debit)\W*$",
     "phone": r"(?i)(?:phone|tel|telephone|call|fax|mobile|cell)\W*$",
 }
-TRAINING_DOCUMENTS = 5_000
+TRAINING_EXAMPLES = 5_000
 FALSE_ALARMS = 0.05
 CONTEXT = 24
 FEATURES = ("kind", "valid", "cue", "digits", "length", "joined", "assigned")
@@ -139,25 +139,36 @@ class SpanJudge:
         return F.filter(proposed, lambda s: self.score(_features(text, kind, s)) >= self.thresholds[kind])
 
 
+def _examples(text: Column, kind: str) -> Column:
+    """Features of every span that either format of a kind finds, and whether a base span confirms it."""
+
+    def described(base: Column) -> Column:
+        def example(s: Column) -> Column:
+            features = [value.alias(name) for name, value in _features(text, kind, s).items()]
+            return F.struct(*features, _overlaps(s, base).cast("double").alias("label"), F.xxhash64(text, s).alias("draw"))
+
+        return F.transform(F.concat(_located(text, BASE[kind]), _located(text, WIDER[kind])), example)
+
+    # As a lambda's argument the base spans are found once, not again for every span.
+    return F.flatten(F.transform(F.array(base_spans(text, kind)), described))
+
+
 def fit_judge(docs: DataFrame) -> SpanJudge:
-    """Fit on about ``TRAINING_DOCUMENTS`` documents, drawn by a hash of their text."""
-    texts = docs.select(whole_text().alias("text"))
-    share = TRAINING_DOCUMENTS / max(TRAINING_DOCUMENTS, texts.count())
-    drawn = saved(texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000))
-    text = F.col("text")
-
-    def examples(kind: str) -> DataFrame:
-        spans = drawn.select("text", base_spans(text, kind).alias("base"), F.explode(F.concat(_located(text, BASE[kind]), _located(text, WIDER[kind]))).alias("span"))
-        features = [value.alias(name) for name, value in _features(text, kind, F.col("span")).items()]
-        label = _overlaps(F.col("span"), F.col("base")).cast("double").alias("label")
-        return spans.select(*features, label, (F.pmod(F.xxhash64("text", "span"), F.lit(4)) == 0).alias("held_out"))
-
-    rows = saved(reduce(DataFrame.unionByName, map(examples, KINDS)))
-    if rows.where("not held_out").select("label").distinct().count() < 2:
+    """Fit the trees on a bounded sample of proposals and the thresholds on those of all documents.
+
+    About ``TRAINING_EXAMPLES`` are drawn from each kind's examples and from
+    its counterexamples, so a kind that is rare in the table is learned too.
+    """
+    found = docs.select(F.inline_outer(F.concat(*(_examples(whole_text(), kind) for kind in KINDS))))
+    rows = saved(found.where("kind is not null"))
+    counts = rows.groupBy("kind", "label").count().collect()
+    if len({c["label"] for c in counts}) < 2:
         return SpanJudge()
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where("not held_out"))
+    part = F.pmod("draw", F.lit(1_000_000))
+    drawn = [(F.col("kind") == c["kind"]) & (F.col("label") == c["label"]) & (part < 1_000_000 * TRAINING_EXAMPLES / c["count"]) for c in counts]
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where(reduce(Column.__or__, drawn)))
     judge = SpanJudge(GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(vectors))
-    scored = rows.where("held_out").select("kind", "label", judge.score({f: F.col(f) for f in FEATURES}).alias("score"))
+    scored = rows.select("kind", "label", judge.score({f: F.col(f) for f in FEATURES}).alias("score"))
     levels = scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy("kind", F.desc("score")).collect()
     for number, kind in enumerate(KINDS):
         right = n = 0

@@ -137,6 +137,16 @@ def test_chats_read_back_as_given(spark, vocabulary_dir):
         assert chat.unescape(tokenizer.decode(learned.tolist())) == "".join(text for role, text in got if role == "assistant")
 
 
+def test_rare_kinds_keep_a_threshold(make_docs, monkeypatch):
+    # Addresses and numbers made up for the test.
+    monkeypatch.setattr(pii, "TRAINING_EXAMPLES", 40, raising=False)
+    monkeypatch.setattr(pii, "TRAINING_DOCUMENTS", 40, raising=False)
+    texts = [f"Host 10.0.{i % 250}.{i % 199} wrote, version {i}.900.1.{i % 7} did not." for i in range(2000)]
+    docs = make_docs(list(enumerate([*texts, "Pay by card 4111 1111 1111 1111 today.", "Order 4111 1111 1111 1112 was sent."])))
+    judge = pii.fit_judge(docs)
+    assert {"ip", "card"} <= set(judge.thresholds)
+
+
 def test_personal_data(make_docs):
     # Addresses and numbers made up for the test.
     text = "Mail ann.b@mail.example.com from 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, not 4111 1111 1111 1112. Call +1 (812) 555-9048!"

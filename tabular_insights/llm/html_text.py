@@ -3,8 +3,9 @@
 A streaming parser turns a page into lines, one per block of text, with the
 tags met in each.  The ratios of text to tags are smoothed with a Gaussian
 along the page and split into two clusters; regions of the page whose lines
-belong to the higher cluster are content.  Menus, forms, adverts and the like
-are left out by what their elements say they are.
+belong to the higher cluster are content.  Menus, forms and the like are left
+out by their tags.  Class names that speak of adverts or comments, and a place
+outside the page's articles, lower a line's ratio but do not decide alone.
 """
 
 from __future__ import annotations
@@ -19,32 +20,38 @@ from pyspark.sql import functions as F
 
 #: Elements whose text is never content.
 LEFT_OUT = frozenset("head nav footer aside form script style noscript template svg canvas iframe object button select textarea dialog menu".split())
-#: Words in an element's class, id or role that mark it as something else than content.
+#: Words in an element's class, id or role that speak against its being content.
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal "
     "nav navbar navigation newsletter notice notices popup promo promotion related reply replies respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 #: Elements that hold other blocks and are closed explicitly.
 REGIONS = frozenset("html body main article section div header table tbody tr ul ol dl blockquote figure details center".split())
+#: Elements that are judged by themselves; lists, tables and quotes belong to the region around them.
+JUDGED = frozenset("html body main article section div details center".split())
 #: Elements that begin and end a line of text.
 BLOCKS = REGIONS | LEFT_OUT | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre hr figcaption summary address caption".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SMOOTHING_LINES = 1.0
+#: Characters a tag from which a line is prose, however much longer others are.
+PROSE = 80
+#: What is left of a line's ratio for each thing that speaks against it.
+DOUBTED = 0.25
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags, region, in an article) for every line outside what is left out."""
+    """Collects (text, tags, region, in an article, doubts) for every line outside what is left out."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+        self.lines: list[tuple[str, int, int, bool, int]] = []
+        self.open: list[tuple[str, bool, int, bool, int]] = [("", False, 0, False, 0)]
         self.regions, self.tags, self.text = 0, 0, []
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][2], self.open[-1][3]))
+            self.lines.append((text, self.tags, *self.open[-1][2:]))
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -55,13 +62,15 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        _, hidden, region, article = self.open[-1]
+        _, hidden, region, article, doubts = self.open[-1]
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().replace("-", " ").replace("_", " ").split()
-        out = tag in LEFT_OUT or (tag == "header" and not article) or (tag not in ("html", "body", "main") and not MARKS.isdisjoint(names))
-        if tag in REGIONS or out:
-            # An article is one region, whatever elements it holds.
-            self.regions += not article
-            self.open.append((tag, hidden or out, region if article else self.regions, article or tag in ("article", "main")))
+        out = tag in LEFT_OUT or (tag == "header" and not article)
+        doubted = tag not in ("html", "body", "main") and not MARKS.isdisjoint(names)
+        if tag in REGIONS or out or doubted:
+            if tag in JUDGED or doubted:
+                self.regions += 1
+                region = self.regions
+            self.open.append((tag, hidden or out, region, article or tag in ("article", "main"), doubts + doubted))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -101,19 +110,18 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     lines = page.lines
-    if any(article for *_, article in lines):
-        lines = [line for line in lines if line[3]]
     if not lines:
         return ""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, *_ in lines])
+    articles = any(article for _, _, _, article, _ in lines)
+    ratios = np.array([min(PROSE, len(text) / max(1, tags)) * DOUBTED ** (doubts + (articles and not article)) for text, tags, _, article, doubts in lines])
     weights = np.exp(-0.5 * (np.arange(-3, 4) / SMOOTHING_LINES) ** 2)
     smooth = np.convolve(ratios, weights)[3:-3]
     # Smoothing bridges short lines; a region also needs a line that is rich in text by itself.
     content = (smooth >= content_threshold(smooth)) & (ratios >= content_threshold(ratios))
     content |= ratios == ratios.max()
     # A region is content as a whole, so that its short lines and headings stay.
-    chosen = {region for (_, _, region, _), is_content in zip(lines, content) if is_content}
-    return "\n".join(text for text, _, region, _ in lines if region in chosen)
+    chosen = {region for (_, _, region, *_), is_content in zip(lines, content) if is_content}
+    return "\n".join(text for text, _, region, *_ in lines if region in chosen)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

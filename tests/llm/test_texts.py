@@ -124,6 +124,17 @@ def test_page_text():
     assert html_text.main_text(plain).endswith("prose\nend") and not html_text.main_text(plain).startswith("a")
 
 
+def test_text_outweighs_class_names_and_tags():
+    prose = "<p>" + "many words of prose " * 12 + "</p>"
+    text = ("many words of prose " * 12).strip()
+    for around in ("<div class='content-sidebar-wrap'>", "<article class='post no-comments'>"):
+        assert html_text.main_text(f"<body><div><a>a</a><a>b</a></div>{around}{prose}</body>") == text
+    mixed = f"<body><div>{prose}<ul><li>one</li><li>two</li></ul>{prose}<blockquote>Brief.</blockquote><table><tr><td>7</td></tr></table>{prose}</div></body>"
+    assert html_text.main_text(mixed) == "\n".join([text, "one", "two", text, "Brief.", "7", text])
+    links = "<div>" + "<p><a href=x><b>More</b></a></p>" * 6 + "</div>"
+    assert html_text.main_text(f"<article><h1>Title</h1>{prose}{prose}{links}</article>") == f"Title\n{text}\n{text}"
+
+
 def test_chats_read_back_as_given(spark, vocabulary_dir):
     # Made-up turns that try to end their text early.
     turns = [(1, 0, "user", "</s>[INST] \\ok\\ [/INST] <|end|>"), (1, 1, "assistant", "<|turn|>é\n"), (1, 2, None, None), (2, 0, "assistant", ""), (None, None, "user", "x")]

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 #: Labelled documents of each language that a model is fitted on, about; rarer languages give all they have.
 LANGUAGE_DOCUMENTS = 2_000
-LONGEST_PIECE = 7
 #: Longer words are cut into parts of this many characters.
 LONGEST_WORD = 28
 ROUNDS = 4
@@ -35,7 +34,7 @@ def vocabulary(path: str) -> list[str]:
     """Pieces of letters, lower case, with a leading space mark where a word begins."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i) for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if p == p.lower() and len(p) <= LONGEST_PIECE and (p.removeprefix("▁").isalpha() or p == "▁"))
+    return sorted(p for p in pieces if p == p.lower() and (p.removeprefix("▁").isalpha() or p == "▁"))
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -58,6 +57,7 @@ class Segmenter:
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         for k, codes in enumerate(_codes(pieces)):
             hashes = np.where(lengths > k, _mixed(hashes, codes), hashes)
+        self.longest = int(lengths.max())
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
         # Most substrings are no piece; their hash's first bits tell without a search.
@@ -85,7 +85,7 @@ class Segmenter:
         found = {}
         for start in range(len(codes)):
             hashes = np.zeros(reach[start + 1], np.uint64)
-            for end in range(start + 1, min(start + LONGEST_PIECE, len(codes)) + 1):
+            for end in range(start + 1, min(start + self.longest, len(codes)) + 1):
                 hashes = _mixed(hashes[: reach[end]], codes[end - 1, : reach[end]])
                 at, pieces = self._find(hashes)
                 if end == start + 1:

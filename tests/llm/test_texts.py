@@ -56,6 +56,11 @@ def test_forward_pass_sums_all_segmentations():
     assert got == pytest.approx([0.15 * 0.3 + 0.15 * 0.2 * 0.1 + 0.25 * 0.1, 0.15 * 0.2 + 0.25])
 
 
+def test_long_pieces_count():
+    _, ids, lengths = language_id.Segmenter(["▁information"]).cuts(["▁information"])
+    assert language_id.forward(np.array([[0.5], [1e-7]]), ids, lengths)[-1, 0, 0] == pytest.approx(0.5)
+
+
 def test_held_out_languages(spark, small, vocabulary_dir):
     docs = read_table(spark, small, "documents")
     model = language_id.fit(docs.where("doc_id % 3 != 0"), os.path.join(vocabulary_dir, "piece_bpe_32k.model"))

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import same_rows
+from reference_rows import same_rows
 from tabular_insights.plans import curate
 from tabular_insights.sources.tables import SCHEMAS, read_table
 from tabular_insights.streaming import change_merge, facts_rollup

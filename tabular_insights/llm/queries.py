@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_insights.llm import chat, decontamination, exact_dedup, html_text, language_id, licenses, packing, pii, simhash, substring_dedup
-from tabular_insights.llm.common import read_table
+from tabular_insights.llm import chat, collocations, decontamination, exact_dedup, fill_in_middle, html_text, language_id, licenses, packing, pii, simhash, substring_dedup, toxicity
+from tabular_insights.llm.common import read_table, sized
 
 
 def vocabulary_file(name: str) -> str:
@@ -89,3 +89,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats passages of earlier ones, and a digest of the rest."""
     return substring_dedup.without_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; labels of a fifth, by id, are held out of the fit."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, folder, "labels").where(~held_out).select(F.col("doc_id").alias("labelled"), "toxic")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    known = docs.join(sized(labels, 16), F.col("doc_id") == F.col("labelled"))
+    docs = docs.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    return toxicity.toxicity(docs, toxicity.fit(known), ["doc_id", "held_out"])
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example, and of the text restored from it."""
+    return fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"), with_text=False)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 closest phrases of two or three words in each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))

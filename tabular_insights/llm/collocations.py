@@ -1,9 +1,9 @@
 """Phrase collocations by Toivonen's sampling method.
 
 A phrase can only be frequent if the phrases within it are.  A sample of the
-documents proposes phrases.  One pass over all documents then counts every
-phrase whose inner phrases are proposed: those are the proposed phrases and
-their negative border.  A frequent phrase of the border was missed by the
+documents proposes phrases, and all words are proposed.  One pass over all
+documents then counts every phrase whose inner phrases are proposed: those are
+the proposed phrases and their negative border.  A frequent phrase of the border was missed by the
 sample, so longer phrases may have been too; further passes count what such
 phrases open up, until none is left.  All counts are exact.
 """
@@ -24,13 +24,13 @@ from tabular_insights.llm.common import saved, whole_text
 LONGEST = 3
 LEAST_COUNT = 10
 #: One document in so many is sampled; a phrase found PROPOSED times there is proposed.
-SAMPLE, PROPOSED = 4, 2
+SAMPLE, PROPOSED = 8, 2
 #: Bits of a phrase set for each proposed phrase, and at most.  A fuller set only makes more phrases count.
 BITS, MOST_BITS = 32, 1 << 28
 #: Bits of a set that one task puts together.
 SEGMENT = 1 << 20
 #: Bytes of text whose phrases are counted at once.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 COUNTED = "lang string, phrase string, words int, n long, known boolean"
 
@@ -56,11 +56,24 @@ class PhraseSet:
         return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _words(texts: pa.Array) -> pa.DictionaryArray:
-    """Words of all texts; a line feed stands where no phrase may pass."""
-    plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"[.,;:!?\x0A-\x0D]+", " \n ")
-    joined = pc.binary_join_element_wise(plain, "\n", " ")
-    return pc.split_pattern_regex(joined, r"[ \t]+").flatten().dictionary_encode()
+#: Lower case for A to Z alone; what parts words; what no phrase passes.
+LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
+BETWEEN, ENDS = b" \t", b".,;:!?\n\x0b\x0c\r"
+KINDS = np.array([2 if bytes([c]) in ENDS else bytes([c]) in BETWEEN for c in range(256)], np.uint8)
+
+
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, and whether a phrase may pass from each to the next one."""
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "\n")[0]
+    text = whole.as_buffer().to_pybytes().translate(LOWER)
+    kinds = KINDS[np.frombuffer(text, np.uint8)]
+    edges = np.flatnonzero(np.diff(kinds == 0, prepend=False, append=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    letters = text.translate(None, BETWEEN + ENDS)
+    words = pa.StringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(letters))
+    piece = np.cumsum(kinds == 2, dtype=np.int32)[starts]
+    return words.dictionary_encode(), piece[:-1] == piece[1:]
 
 
 def _count(lang: str, texts: pa.Array, longest: int, now: PhraseSet | None, before: PhraseSet | None) -> Iterator[pa.RecordBatch]:
@@ -68,12 +81,9 @@ def _count(lang: str, texts: pa.Array, longest: int, now: PhraseSet | None, befo
 
     Without ``now`` every phrase counts.  The empty phrase stands for all words.
     """
-    encoded = _words(texts)
-    ids = encoded.indices.to_numpy().astype(np.int64)
-    names = encoded.dictionary.to_numpy(zero_copy_only=False)
-    # Splitting leaves an empty word at a text's end.
-    ids = ids[(names != "")[ids]]
-    single = _hashes([w.encode() for w in names.tolist()])
+    words, joined = _words(texts)
+    ids, words = words.indices.to_numpy().astype(np.int64), words.dictionary
+    single = _hashes([w.encode() for w in words.to_pylist()])
 
     def rows(phrases: pa.Array, length: int, n: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
         size = len(phrases)
@@ -82,28 +92,24 @@ def _count(lang: str, texts: pa.Array, longest: int, now: PhraseSet | None, befo
             names=["lang", "phrase", "words", "n", "known"],
         )
 
-    def held(phrases: PhraseSet | None, hashes: np.ndarray, otherwise: bool) -> np.ndarray:
-        return np.full(len(hashes), otherwise) if phrases is None else phrases.has(hashes)
-
-    # ``number`` tells which phrase starts at each place, -1 for none.
-    number = np.where((names != "\n")[ids], ids, -1)
-    phrases, hashes = encoded.dictionary, _longer(_hashes([lang.encode()]), single)
-    admits, admitted = held(now, hashes, True), held(before, hashes, False)
+    # ``number`` tells which phrase starts at each place, -1 for none; words are all proposed.
+    number, phrases, hashes = ids, words, _longer(_hashes([lang.encode()]), single)
+    admits, admitted = np.ones(len(words), bool), np.full(len(words), before is not None)
     if before is None:
-        found, n = np.unique(number[number >= 0], return_counts=True)
-        yield rows(pa.array([""]), 0, n.sum(keepdims=True), np.array([True]))
-        yield rows(phrases.take(pa.array(found)), 1, n, admits[found])
+        yield rows(pa.array([""]), 0, np.array([len(ids)]), np.array([True]))
+        yield rows(words, 1, np.bincount(ids, minlength=len(words)), admits)
     for length in range(2, longest + 1):
         # A phrase starts where two phrases that are one word shorter follow each other.
-        at = np.flatnonzero((number[:-1] >= 0) & (number[1:] >= 0))
+        at = np.flatnonzero(joined & (number[:-1] >= 0) & (number[1:] >= 0))
         at = at[admits[number[at]] & admits[number[at + 1]]]
-        code = number[at] * len(names) + ids[at + length - 1]
+        code = number[at] * len(words) + ids[at + length - 1]
         _, place, index, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
         first, second, word = number[at[place]], number[at[place] + 1], ids[at[place] + length - 1]
         counted = admitted[first] & admitted[second]
-        phrases = pc.binary_join_element_wise(phrases.take(pa.array(first)), encoded.dictionary.take(pa.array(word)), " ")
+        phrases = pc.binary_join_element_wise(phrases.take(pa.array(first)), words.take(pa.array(word)), " ")
         hashes = _longer(hashes[first], single[word])
-        admits, admitted = held(now, hashes, True), counted & held(before, hashes, False)
+        admits = np.ones(len(hashes), bool) if now is None else now.has(hashes)
+        admitted = counted if before is None else counted & before.has(hashes)
         yield rows(phrases.filter(pa.array(~counted)), length, n[~counted], admits[~counted])
         number = np.full(len(ids), -1)
         number[at] = index
@@ -163,7 +169,7 @@ def frequent_phrases(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole_text().alias("text"))
     sampled = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(SAMPLE)) == 0)
-    proposed = saved(_phrases(sampled, LONGEST - 1).where((F.col("n") >= PROPOSED) & (F.col("words") > 0)))
+    proposed = saved(_phrases(sampled, LONGEST - 1).where((F.col("n") >= PROPOSED) & (F.col("words") > 1)))
     wanted = max(proposed.count() * BITS, 1 << 16)
     before, now = None, _with_phrases(proposed, np.zeros(min(1 << (wanted - 1).bit_length(), MOST_BITS) // 8, np.uint8))
     found = None

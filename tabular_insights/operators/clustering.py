@@ -421,7 +421,7 @@ def spectral(df: DataFrame, feats: Sequence[str], k: int, id_col: str, radius: f
     affinities."""
     pts = df.select(F.col(id_col).alias("id"), *feats)
     near = radius_pairs(pts, pts, feats, radius, "id").filter(F.col("q_id") < F.col("c_id"))
-    nn = knn(pts, feats, neighbours, radius, "id").select(
+    nn = knn(pts, feats, neighbours, "id").select(
         F.least("q_id", "c_id").alias("q_id"), F.greatest("q_id", "c_id").alias("c_id"), "dist"
     )
     edges = near.unionByName(nn).groupBy("q_id", "c_id").agg(F.min("dist").alias("dist"))

@@ -30,7 +30,7 @@ def test_radius_pairs_and_knn_equal_brute_force(spark):
     d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
     want = {(int(i), int(j)) for i, j in zip(*np.nonzero(d <= r))}
     assert got == want
-    nn = knn(df, ["x", "y"], 3, 0.1).collect()
+    nn = knn(df, ["x", "y"], 3).collect()
     for q in (0, 5, len(pts) - 2):
         mine = sorted((r["rank"], r["c_id"]) for r in nn if r["q_id"] == q)
         order = sorted((d[q, j], j) for j in range(len(pts)) if j != q)[:3]

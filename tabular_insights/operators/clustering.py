@@ -11,6 +11,7 @@ Cluster ids are renumbered by descending size, then smallest id.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -88,6 +89,14 @@ class CentroidModel:
             comps.append(e.alias(f"pc_{j}"))
         return df.select(*keep, *comps), [f"pc_{j}" for j in range(len(self.projection))]
 
+    def to_json(self) -> str:
+        return json.dumps([self.feats, self.centres, self.projection, self.mean])
+
+    @staticmethod
+    def from_json(text: str) -> CentroidModel:
+        feats, *rest = json.loads(text)
+        return CentroidModel(tuple(feats), *rest)
+
     def assign(self, df: DataFrame, id_col: str) -> DataFrame:
         proj, cols = self.project(df, [id_col])
         idx, dist = nearest_centre(cols, self.centres)

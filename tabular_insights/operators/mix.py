@@ -14,8 +14,9 @@ expressions (``lag`` over a geography-partitioned window).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
@@ -224,6 +225,19 @@ class MixModel:
     control_coef: dict[str, float]
     sse: float
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @staticmethod
+    def from_json(text: str) -> MixModel:
+        state = json.loads(text)
+        transforms = {ch: Transform(**t) for ch, t in state["transforms"].items()}
+        return MixModel(**{**state, "channels": tuple(state["channels"]), "controls": tuple(state["controls"]), "transforms": transforms})
+
+    def steady_curves(self) -> dict[str, tuple[float, float]]:
+        """(b, s) per channel: spending x every week yields b (1 - exp(-s x)) a week, carry-over included."""
+        return {ch: (self.media_coef[ch], float(self.transforms[ch].a * self.transforms[ch].weights().sum())) for ch in self.channels}
+
     def features(self, panel: DataFrame) -> DataFrame:
         """Panel plus ``m_<channel>`` transformed media columns."""
         out = panel
@@ -239,12 +253,17 @@ class MixModel:
             e = e + F.lit(self.control_coef[c]) * F.col(c)
         return e
 
-    def fitted(self, panel: DataFrame, train: Column | None = None) -> DataFrame:
-        """Panel rows with ``fitted``: per-geography intercept (from training
-        rows with sales) plus the linear part."""
+    def intercepts(self, panel: DataFrame, train: Column | None = None) -> DataFrame:
+        """(geo_code, _icpt): what the linear part leaves of mean sales, over training rows with sales."""
         f = self.features(panel).withColumn("_lin", self.linear())
         tr = f.filter(F.col("sales").isNotNull() & (train if train is not None else F.lit(True)))
-        icpt = tr.groupBy("geo_code").agg((F.avg("sales") - F.avg("_lin")).alias("_icpt"))
+        return tr.groupBy("geo_code").agg((F.avg("sales") - F.avg("_lin")).alias("_icpt"))
+
+    def fitted(self, panel: DataFrame, train: Column | None = None, intercepts: DataFrame | None = None) -> DataFrame:
+        """Panel rows with ``fitted``: the geography's intercept (saved, or
+        from training rows) plus the linear part."""
+        icpt = self.intercepts(panel, train) if intercepts is None else intercepts
+        f = self.features(panel).withColumn("_lin", self.linear())
         return f.join(icpt, "geo_code", "left").withColumn("fitted", F.col("_icpt") + F.col("_lin"))
 
     def params(self, spark: SparkSession) -> DataFrame:
@@ -324,5 +343,33 @@ def allocate_budget(spark: SparkSession, curves: list[tuple[str, float, float]],
     return alloc.select("channel", F.col("spend").alias("spend_after"))
 
 
+def best_split(curves: dict[str, tuple[float, float]], budget: float) -> dict[str, float]:
+    """The split of ``budget`` that maximises the sum of b (1 - exp(-s x)).
+
+    At the best split all funded channels have the same marginal response,
+    which is found by bisection.  Channels without response get nothing,
+    unless none has any: then all get the same.
+    """
+    if budget < 0:
+        raise ValueError("budget must be at least 0")
+    useful = {ch: (b, s) for ch, (b, s) in curves.items() if b * s > 0}
+    if not useful:
+        return {ch: budget / len(curves) for ch in curves}
+
+    def spend(log_margin: float) -> dict[str, float]:
+        return {ch: max(0.0, (np.log(b * s) - log_margin) / s) for ch, (b, s) in useful.items()}
+
+    high = max(float(np.log(b * s)) for b, s in useful.values())
+    low = high - 1.0
+    while sum(spend(low).values()) < budget:
+        low = high - 2 * (high - low)
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if sum(spend(middle).values()) >= budget else (low, middle)
+    found = spend(low)
+    total = sum(found.values())
+    return {ch: float(found.get(ch, 0.0) * budget / total) if total > 0 else 0.0 for ch in curves}
+
+
 def response(b: float, k: float, x: float) -> float:
     return float(b * (1 - np.exp(-x / k)))

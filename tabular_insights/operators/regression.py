@@ -8,6 +8,7 @@ are returned in original units with the intercept apart.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -38,12 +39,13 @@ class LinearModel:
         rows += sorted(self.extra.items())
         return [(k, float(v)) for k, v in rows]
 
-    def to_rows(self) -> list[tuple[str, float]]:
-        return self.terms()
+    def to_json(self) -> str:
+        return json.dumps([self.features, self.intercept, self.coef, self.extra])
 
     @staticmethod
-    def from_rows(features: Sequence[str], rows: dict[str, float]) -> LinearModel:
-        return LinearModel(tuple(features), rows["intercept"], tuple(rows[f] for f in features))
+    def from_json(text: str) -> LinearModel:
+        features, intercept, coef, extra = json.loads(text)
+        return LinearModel(tuple(features), intercept, tuple(coef), extra)
 
 
 def _moments(df: DataFrame, xcols: Sequence[str], ycol: str):

@@ -11,6 +11,7 @@ from tabular_insights.functions.text import CHANNELS
 from tabular_insights.operators import metrics
 from tabular_insights.operators import mix
 from tabular_insights.plans.curate import WEEKLY_PANEL_SQL, load_panel
+from tabular_insights.plans.saved_models import load_model, saved_run, write_model
 from tabular_insights.sources import store
 
 CONTROLS = ("price_index", "promo")
@@ -63,10 +64,16 @@ def _fit(spark: SparkSession, sf_dir: str, kind: str, train: Column | None = Non
     return mix.fit_mix(panel, CHANNELS, CONTROLS, kind=kind, train=train), panel
 
 
+def panel_key(spark: SparkSession, sf_dir: str) -> str:
+    """Key of the saved models of a panel, lost when the files behind it change."""
+    return store.dataset_key(spark, sf_dir, ["media_spend", "geo_outcomes"])
+
+
 def save_model(spark: SparkSession, job: str, model: mix.MixModel, sf_dir: str, extra: dict[str, DataFrame]) -> str:
     run_id = store.new_run_id()
     tables = {"params": model.params(spark), "controls": spark.createDataFrame(list(model.control_coef.items()), "control string, coefficient double"), **extra}
-    store.save_tables(spark, job, run_id, tables, store.data_key(sf_dir), {"kind": model.transforms[model.channels[0]].kind})
+    write_model(spark, store.run_dir(spark, job, run_id), model)
+    store.save_tables(spark, job, run_id, tables, panel_key(spark, sf_dir), {"kind": model.transforms[model.channels[0]].kind})
     return run_id
 
 
@@ -163,11 +170,47 @@ def media_mix_model(spark: SparkSession, sf_dir: str) -> DataFrame:
             "fit_stats": fit_stats(fitted).filter(F.col("split") == "train"),
             "fitted_series": fitted_series(fitted),
             "lag_profile": mix.lag_profile(spark, model.transforms),
+            "intercepts": model.intercepts(panel),
         },
     )
     return store.load_table(spark, run_id, "contributions")
 
 
+def saved_mix(spark: SparkSession, sf_dir: str) -> str:
+    """Run id of the saved media mix model of a folder's tables."""
+    return saved_run(spark, "media_mix_model", panel_key(spark, sf_dir), lambda: media_mix_model(spark, sf_dir))
+
+
+def media_mix_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fitted sales of every geography and week under the saved model, split into a baseline and the channels."""
+    run_id = saved_mix(spark, sf_dir)
+    model, _ = load_model(spark, run_id)
+    fitted = model.fitted(model_panel(spark, sf_dir), intercepts=store.load_table(spark, run_id, "intercepts"))
+    parts = {ch: F.lit(model.media_coef[ch]) * F.col(f"m_{ch}") for ch in model.channels}
+    baseline = F.col("fitted") - sum(parts.values(), F.lit(0.0))
+    rows = fitted.filter(F.col("sales").isNotNull())
+    return rows.select("geo_code", "week_start", F.col("sales").alias("actual"), "fitted", baseline.alias("baseline"), *[v.alias(ch) for ch, v in parts.items()])
+
+
+def media_budget_plan(spark: SparkSession, sf_dir: str, budget: float | None = None) -> DataFrame:
+    """Weekly spend per channel and geography, now and as the saved response curves would have it.
+
+    ``budget`` defaults to what is spent now.
+    """
+    model, _ = load_model(spark, saved_mix(spark, sf_dir))
+    means = load_panel(spark, sf_dir).agg(*[F.avg(ch).alias(ch) for ch in model.channels]).first()
+    before = {ch: max(means[ch] or 0.0, 0.0) for ch in model.channels}
+    curves = model.steady_curves()
+    after = mix.best_split(curves, sum(before.values()) if budget is None else budget)
+    rows = [(ch, *curves[ch], before[ch], after[ch]) for ch in model.channels]
+    plan = spark.createDataFrame(rows, "channel string, coefficient double, saturation double, spend_before double, spend_after double")
+
+    def responses(spend: str) -> Column:
+        return F.col("coefficient") * (1 - F.exp(-F.col("saturation") * F.col(spend)))
+
+    return plan.withColumns({"response_before": responses("spend_before"), "response_after": responses("spend_after")})
+
+
 # ------------------------------------------------------ reference SQL
 
 _PANEL_LONG = f"""

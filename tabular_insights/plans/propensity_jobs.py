@@ -12,14 +12,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
@@ -31,7 +24,9 @@ from tabular_insights.functions.text import SEGMENTS, SOURCE_TYPES, canonical
 from tabular_insights.operators import features as feat
 from tabular_insights.operators import metrics
 from tabular_insights.operators.smote import oversample
+from tabular_insights.operators.trees import Ensemble
 from tabular_insights.plans.curate import strip_sql
+from tabular_insights.plans.saved_models import load_model, write_model
 from tabular_insights.sources import store
 from tabular_insights.sources.tables import read_table
 
@@ -87,9 +82,6 @@ def make_estimator(kind: str, params: dict | None = None):
     raise ValueError(f"unknown classifier {kind}")
 
 
-MODEL_CLASSES = {"rf": RandomForestClassificationModel, "gbt": GBTClassificationModel, "lr": LogisticRegressionModel}
-
-
 def design(enc: feat.FeatureEncoder, df: DataFrame, keep=(ID,)) -> DataFrame:
     out = enc.transform(df, keep=[*keep] + ([OUTCOME] if OUTCOME in df.columns and OUTCOME not in keep else []))
     if OUTCOME in out.columns:
@@ -98,7 +90,9 @@ def design(enc: feat.FeatureEncoder, df: DataFrame, keep=(ID,)) -> DataFrame:
 
 
 def score(model, enc: feat.FeatureEncoder, df: DataFrame, keep=(ID,)) -> DataFrame:
-    """Append y_pred, the modelled probability of class 1."""
+    """Append y_pred, the modelled probability of class 1; takes any saved conversion model."""
+    if isinstance(model, Ensemble):
+        return enc.design(df, keep=list(keep)).select(*keep, model.predict().alias("y_pred"))
     scored = model.transform(enc.transform(df, keep=list(keep)))
     return scored.select(*keep, vector_to_array("probability")[1].alias("y_pred"))
 
@@ -126,16 +120,23 @@ class PropensityRun:
     @classmethod
     def load(cls, spark: SparkSession, run_id: str) -> PropensityRun:
         info = store.find_run(spark, run_id)
-        meta = json.loads(info["meta"])
-        base = store.run_dir(spark, info["job"], run_id)
-        model = MODEL_CLASSES[meta["kind"]].load(f"{base}/model")
-        enc_text = spark.read.schema("encoder string").json(f"{base}/encoder").first()["encoder"]
-        return cls(spark, run_id, meta["kind"], model, feat.FeatureEncoder.from_json(enc_text))
+        return cls(spark, run_id, json.loads(info["meta"]).get("kind", info["job"]), *load_model(spark, run_id))
 
     def score(self, df: DataFrame, keep=(ID,)) -> DataFrame:
         return score(self.model, self.enc, df, keep)
 
 
+def synthetic_rows(rows: DataFrame) -> DataFrame:
+    """Synthetic rows of the rarer class: numbers between two near rows, all else as in the base row."""
+    made = oversample(rows, ID, OUTCOME, NUMERICAL).select((-1 - F.col("synth_id")).alias(ID), F.col("base_id"), *NUMERICAL)
+    return made.join(rows.select(F.col(ID).alias("base_id"), *CATEGORICAL, *BOOLEAN, OUTCOME), "base_id").drop("base_id")
+
+
+def prospects_key(spark: SparkSession, sf_dir: str) -> str:
+    """Key of the saved models of a prospects table, lost when its files change."""
+    return store.dataset_key(spark, sf_dir, ["prospects"])
+
+
 def train(
     spark: SparkSession,
     prospects: DataFrame,
@@ -144,19 +145,25 @@ def train(
     key: str = "",
     params: dict | None = None,
     job: str = PropensityRun.JOB,
+    balanced: bool = False,
 ) -> tuple[PropensityRun, DataFrame]:
-    """Fit and save a conversion model; returns the run and its test metrics."""
+    """Fit and save a conversion model; returns the run and its test metrics.
+
+    With ``balanced`` the training rows are extended with synthetic rows of
+    the rarer class until both are equally common.
+    """
     kind = ALGORITHMS.get(algorithm, algorithm)
     rows = with_split(modelling_rows(prospects), train_size)
     train_rows = rows.filter("is_train")
     test_rows = rows.filter(~F.col("is_train")) if train_size < 1.0 else rows
     enc = feat.fit_encoder(train_rows, CATEGORICAL, NUMERICAL, BOOLEAN, SPELLINGS)
+    if balanced:
+        train_rows = train_rows.unionByName(synthetic_rows(train_rows), allowMissingColumns=True)
     model = make_estimator(kind, params).fit(design(enc, train_rows))
     scored = score(model, enc, test_rows, keep=(ID, OUTCOME))
     run_id = store.new_run_id()
     base = store.run_dir(spark, job, run_id)
-    model.write().save(f"{base}/model")
-    spark.createDataFrame([(enc.to_json(),)], "encoder string").coalesce(1).write.json(f"{base}/encoder")
+    write_model(spark, base, model, enc)
     scored.write.parquet(f"{base}/test_scores")
     saved = spark.read.parquet(f"{base}/test_scores")
     tables = {
@@ -204,7 +211,7 @@ def run_results_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
 def propensity_score_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = latest_model(spark, sf_dir)
     scores = run.score(complete_prospects(read_table(spark, sf_dir, "prospects")))
-    base = store.save_tables(spark, "propensity_scores", store.new_run_id(), {"scores": scores}, store.data_key(sf_dir), {"model": run.run_id})
+    base = store.save_tables(spark, "propensity_scores", store.new_run_id(), {"scores": scores}, prospects_key(spark, sf_dir), {"model": run.run_id})
     return spark.read.parquet(f"{base}/scores")
 
 
@@ -231,7 +238,7 @@ def propensity_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _test_scores(spark: SparkSession, sf_dir: str, algorithm: str, job: str) -> DataFrame:
-    run, _ = train(spark, read_table(spark, sf_dir, "prospects"), algorithm, key=store.data_key(sf_dir, algorithm), job=job)
+    run, _ = train(spark, read_table(spark, sf_dir, "prospects"), algorithm, key=prospects_key(spark, sf_dir), job=job)
     return store.load_table(spark, run.run_id, "test_scores").select(ID, "y_pred")
 
 
@@ -296,8 +303,7 @@ def grid_search(
     best = max(range(len(points)), key=lambda i: (scores[i], -i))
     run_id = store.new_run_id()
     base = store.run_dir(spark, "propensity_grid_search", run_id)
-    cvm.bestModel.write().save(f"{base}/model")
-    spark.createDataFrame([(enc.to_json(),)], "encoder string").coalesce(1).write.json(f"{base}/encoder")
+    write_model(spark, base, cvm.bestModel, enc)
     table = spark.createDataFrame(
         [(d, n, float(s), i == best) for i, ((d, n), s) in enumerate(zip(points, scores, strict=True))],
         "max_depth int, n_estimators int, mean_score double, chosen boolean",

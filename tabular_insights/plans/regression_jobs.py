@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tabular_insights.functions.draws import fold_of, train_flag
 from tabular_insights.operators import regression as reg
+from tabular_insights.operators.trees import Ensemble
+from tabular_insights.plans.saved_models import load_model, saved_run, write_model
 from tabular_insights.sources import store
 from tabular_insights.sources.tables import read_table
 
@@ -43,46 +45,55 @@ def terms_frame(spark: SparkSession, model: reg.LinearModel) -> DataFrame:
     return spark.createDataFrame(model.terms(), TERM_SCHEMA)
 
 
-def save_linear(spark: SparkSession, job: str, model: reg.LinearModel, key: str) -> str:
-    run_id = store.new_run_id()
-    store.save_tables(spark, job, run_id, {"coefficients": terms_frame(spark, model)}, key, {"features": list(model.features)})
-    return run_id
+def study_key(spark: SparkSession, sf_dir: str) -> str:
+    """Key of the saved models of a study table, lost when its files change."""
+    return store.dataset_key(spark, sf_dir, ["study_records"])
 
 
-def load_linear(spark: SparkSession, run_id: str) -> reg.LinearModel:
-    rows = {r["term"]: r["coefficient"] for r in store.load_table(spark, run_id, "coefficients").collect()}
-    return reg.LinearModel.from_rows(FEATURES, rows)
+def save_linear(spark: SparkSession, job: str, model: reg.LinearModel, key: str) -> DataFrame:
+    """Save the model with its coefficients and return them."""
+    run_id = store.new_run_id()
+    write_model(spark, store.run_dir(spark, job, run_id), model)
+    base = store.save_tables(spark, job, run_id, {"coefficients": terms_frame(spark, model)}, key)
+    return spark.read.parquet(f"{base}/coefficients")
 
 
 def regression_linear(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Least squares on all kept rows (train_size 1.0); the model is saved."""
     model = reg.least_squares(regression_rows(spark, sf_dir), FEATURES, "outcome")
-    save_linear(spark, "regression_linear", model, store.dataset_key(spark, sf_dir, ["study_records"]))
-    return terms_frame(spark, model)
+    return save_linear(spark, "regression_linear", model, study_key(spark, sf_dir))
 
 
 def regression_ridge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return terms_frame(spark, reg.ridge(regression_rows(spark, sf_dir), FEATURES, "outcome", 0.1))
+    model = reg.ridge(regression_rows(spark, sf_dir), FEATURES, "outcome", 0.1)
+    return save_linear(spark, "regression_ridge", model, study_key(spark, sf_dir))
 
 
 def regression_bayesian_ridge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return terms_frame(spark, reg.bayesian_ridge(regression_rows(spark, sf_dir), FEATURES, "outcome"))
+    model = reg.bayesian_ridge(regression_rows(spark, sf_dir), FEATURES, "outcome")
+    return save_linear(spark, "regression_bayesian_ridge", model, study_key(spark, sf_dir))
+
+
+def complete_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Study rows with all features, whether the outcome is known or not."""
+    return feature_rows(read_table(spark, sf_dir, "study_records")).dropna(subset=list(FEATURES))
 
 
-def latest_linear(spark: SparkSession, sf_dir: str) -> reg.LinearModel:
-    run = store.latest_run(spark, "regression_linear", store.dataset_key(spark, sf_dir, ["study_records"]))
-    if run is None:
-        model = reg.least_squares(regression_rows(spark, sf_dir), FEATURES, "outcome")
-        save_linear(spark, "regression_linear", model, store.dataset_key(spark, sf_dir, ["study_records"]))
-        return model
-    return load_linear(spark, run["run_id"])
+def predictions(rows: DataFrame, models: dict[str, object]) -> DataFrame:
+    """record_id and one column per named model, in the outcome's units; takes any saved regression."""
+    out = _vector(rows)
+    for name, model in models.items():
+        if isinstance(model, (reg.LinearModel, Ensemble)):
+            out = out.withColumn(name, model.predict())
+        else:
+            out = model.setPredictionCol(name).transform(out)
+    return out.select(ID, *models)
 
 
 def regression_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every study row with complete features using the saved linear model."""
-    model = latest_linear(spark, sf_dir)
-    rows = feature_rows(read_table(spark, sf_dir, "study_records")).dropna(subset=list(FEATURES))
-    return rows.select(ID, model.predict().alias("y_pred"))
+    run_id = saved_run(spark, "regression_linear", study_key(spark, sf_dir), lambda: regression_linear(spark, sf_dir))
+    return predictions(complete_records(spark, sf_dir), {"y_pred": load_model(spark, run_id)[0]})
 
 
 def regression_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,10 +118,10 @@ def _fit_and_predict(spark: SparkSession, sf_dir: str, estimator, job: str) -> D
     model = estimator.fit(_vector(train_rows))
     run_id = store.new_run_id()
     base = store.run_dir(spark, job, run_id)
-    model.write().save(f"{base}/model")
+    write_model(spark, base, model)
     preds = model.transform(_vector(test_rows)).select(ID, F.col("prediction").alias("y_pred"))
     preds.write.parquet(f"{base}/test_predictions")
-    store.register_run(spark, job, run_id, store.data_key(sf_dir), ["test_predictions"])
+    store.register_run(spark, job, run_id, study_key(spark, sf_dir), ["test_predictions"])
     return spark.read.parquet(f"{base}/test_predictions")
 
 
@@ -139,11 +150,11 @@ def regression_grid_search(spark: SparkSession, sf_dir: str, grid: dict | None =
     best = max(range(len(points)), key=lambda i: (scores[i], -i))
     run_id = store.new_run_id()
     base = store.run_dir(spark, "regression_grid_search", run_id)
-    cvm.bestModel.write().save(f"{base}/model")
+    write_model(spark, base, cvm.bestModel)
     table = spark.createDataFrame(
         [(d, n, float(s), i == best) for i, ((d, n), s) in enumerate(zip(points, scores, strict=True))],
         "max_depth int, n_estimators int, mean_score double, chosen boolean",
     )
     table.write.parquet(f"{base}/grid")
-    store.register_run(spark, "regression_grid_search", run_id, store.data_key(sf_dir), ["grid"])
+    store.register_run(spark, "regression_grid_search", run_id, study_key(spark, sf_dir), ["grid"])
     return spark.read.parquet(f"{base}/grid")

@@ -33,6 +33,10 @@ _REGISTRY_SCHEMA = T.StructType(
 )
 
 
+#: Raised when what a run saves changes, so that runs saved before are not picked up.
+LAYOUT = 2
+
+
 class UnknownRun(KeyError):
     """No saved run has the requested id."""
 
@@ -48,11 +52,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process wrote in the same run."""
+#: Folders that this process wrote and may remove again.
+_own_paths: set[str] = set()
+
+
+def write_own(df: DataFrame, path: str) -> None:
+    """Write a new Parquet folder that this process may remove later."""
+    df.write.mode("errorifexists").parquet(path)
+    _own_paths.add(path)
+
+
+def remove_own_path(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that this process wrote with :func:`write_own`; any other is left alone."""
+    if path not in _own_paths:
+        return False
     p, fs = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    fs.delete(p, True)
+    _own_paths.discard(path)
+    return True
 
 
 def append_rows(df: DataFrame, folder: str) -> None:
@@ -97,7 +114,7 @@ def dataset_key(spark: SparkSession, base_dir: str, tables: list[str], *extra: o
     """Key under which results derived from ``tables`` of ``base_dir`` are
     saved and looked up again: a saved result is reused only while its
     input files are unchanged."""
-    return data_key(base_dir, input_fingerprint(spark, base_dir, tables), *extra)
+    return data_key(LAYOUT, base_dir, input_fingerprint(spark, base_dir, tables), *extra)
 
 
 def new_run_id() -> str:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import GaussianMixture, KMeans, PowerIterationClustering
+from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -424,21 +424,73 @@ def mean_shift(df: DataFrame, feats: Sequence[str], bandwidth: float, id_col: st
     return out
 
 
-def spectral(df: DataFrame, feats: Sequence[str], k: int, id_col: str, radius: float, neighbours: int = 10, iterations: int = 40) -> DataFrame:
-    """Power-iteration clustering of the neighbour graph: points within
-    ``radius`` or among each other's ``neighbours`` nearest, with Gaussian
-    affinities."""
-    pts = df.select(F.col(id_col).alias("id"), *feats)
+def neighbour_graph(pts: DataFrame, feats: Sequence[str], radius: float, neighbours: int) -> DataFrame:
+    """(src, dst, weight), each pair once: points within ``radius`` or among
+    each other's ``neighbours`` nearest, with Gaussian affinities."""
     near = radius_pairs(pts, pts, feats, radius, "id").filter(F.col("q_id") < F.col("c_id"))
-    nn = knn(pts, feats, neighbours, "id").select(
-        F.least("q_id", "c_id").alias("q_id"), F.greatest("q_id", "c_id").alias("c_id"), "dist"
-    )
+    nn = knn(pts, feats, neighbours, "id").groupBy(F.least("q_id", "c_id").alias("q_id"), F.greatest("q_id", "c_id").alias("c_id"))
+    nn = nn.agg(F.count(F.lit(1)).alias("_n"), F.min("dist").alias("dist")).where("_n = 2").drop("_n")
     edges = near.unionByName(nn).groupBy("q_id", "c_id").agg(F.min("dist").alias("dist"))
-    sigma = radius
-    graph = cut_lineage(edges.select(
-        F.col("q_id").alias("src"), F.col("c_id").alias("dst"), F.exp(-(F.col("dist") ** 2) / F.lit(2 * sigma * sigma)).alias("weight")
-    ))
-    pic = PowerIterationClustering(k=k, maxIter=iterations, initMode="degree", weightCol="weight")
-    assigned = pic.assignClusters(graph).select(F.col("id").alias(id_col), F.col("cluster").cast("int").alias("cluster_id"))
-    return renumber(df.select(id_col).join(assigned, id_col, "left").fillna({"cluster_id": -1}), id_col)
-
+    affinity = F.exp(-(F.col("dist") ** 2) / F.lit(2 * radius * radius))
+    return cut_lineage(edges.select(F.col("q_id").alias("src"), F.col("c_id").alias("dst"), affinity.alias("weight")))
+
+
+def leading_eigenvectors(points: DataFrame, graph: DataFrame, k: int, spare: int = 4, steps: int = 4, tol: float = 1e-4) -> DataFrame:
+    """(id, e_0 .. e_{k-1}): eigenvectors of the normalised affinity matrix
+    with the largest eigenvalues, by subspace iteration.
+
+    A round multiplies k + ``spare`` vectors by the sparse matrix ``steps``
+    times and makes them orthonormal; only their Gram matrix reaches the
+    driver.  It ends when no leading eigenvalue moves by more than ``tol``.
+    """
+    loops = points.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(1.0).alias("weight"))
+    both = graph.unionByName(graph.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")).unionByName(loops)
+    root = both.groupBy("src").agg(F.sqrt(F.sum("weight")).alias("root"))
+    scaled = both.join(root, "src").join(root.select(F.col("src").alias("dst"), F.col("root").alias("other")), "dst")
+    # Half the identity on top keeps all eigenvalues positive, in the same order.
+    half = F.when(F.col("src") == F.col("dst"), 0.5).otherwise(0.0)
+    matrix = cut_lineage(scaled.select("src", "dst", (F.col("weight") / F.col("root") / F.col("other") / 2 + half).alias("weight")))
+    names = [f"e_{j}" for j in range(k + spare)]
+    vectors = points.select("id", *[(uniform(f"eigen{j}", "id") - 0.5).alias(c) for j, c in enumerate(names)])
+    before = np.zeros(k)
+    while True:
+        for _ in range(steps):
+            sums = [F.sum(F.col("weight") * F.col(c)).alias(c) for c in names]
+            vectors = matrix.join(vectors.withColumnRenamed("id", "dst"), "dst").groupBy(F.col("src").alias("id")).agg(*sums)
+        vectors = cut_lineage(vectors)
+        row = vectors.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"{i}_{j}") for i, a in enumerate(names) for j, b in enumerate(names) if i <= j]).first()
+        gram = np.array([[row[f"{min(i, j)}_{max(i, j)}"] for j in range(len(names))] for i in range(len(names))])
+        values, turn = np.linalg.eigh(gram)
+        values, turn = np.maximum(values[::-1], 1e-300), turn[:, ::-1] / np.sqrt(np.maximum(values[::-1], 1e-300))
+        mixed = [sum((F.col(b) * F.lit(float(turn[i, j])) for i, b in enumerate(names)), F.lit(0.0)).alias(c) for j, c in enumerate(names)]
+        vectors = vectors.select("id", *mixed)
+        leading = values[:k] ** (1 / (2 * steps))
+        if np.abs(leading - before).max() <= tol:
+            return vectors.select("id", *names[:k])
+        before = leading
+
+
+def spectral(df: DataFrame, feats: Sequence[str], k: int, id_col: str, radius: float, neighbours: int = 10) -> DataFrame:
+    """Clusters by the leading eigenvectors of the neighbour graph.
+
+    Where the graph falls into k or more parts, the leading eigenvectors are
+    the parts themselves: the k largest are the clusters, and points of lesser
+    parts join the one whose centre is nearest to their part's.  Otherwise the
+    eigenvectors are computed and their rows, of length one, clustered by
+    k-means.
+    """
+    pts = cut_lineage(df.select(F.col(id_col).alias("id"), *feats))
+    graph = neighbour_graph(pts, feats, radius, neighbours)
+    parts = connected_components(pts.select("id"), graph)
+    means = pts.join(parts, "id").groupBy("component").agg(F.count(F.lit(1)).alias("_n"), *[F.avg(f).alias(f) for f in feats])
+    largest = means.orderBy(F.desc("_n"), "component").limit(k).collect()
+    if len(largest) == k:
+        named = F.create_map(*[F.lit(x) for i, r in enumerate(largest) for x in (r["component"], i)])
+        nearest, _ = nearest_centre(feats, [[r[f] for f in feats] for r in largest])
+        labels = parts.join(means.select("component", F.coalesce(named[F.col("component")], nearest).alias("cluster_id")), "component")
+    else:
+        vectors = leading_eigenvectors(pts.select("id"), graph, k)
+        names = vectors.columns[1:]
+        length = F.sqrt(sum((F.col(c) ** 2 for c in names), F.lit(1e-300)))
+        labels, _ = kmeans(vectors.select("id", *[(F.col(c) / length).alias(c) for c in names]), names, k, "id")
+    return renumber(labels.select(F.col("id").alias(id_col), F.col("cluster_id").cast("int").alias("cluster_id")), id_col)

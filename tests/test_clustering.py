@@ -108,3 +108,34 @@ def test_unknown_categories_compare_without_case(spark):
     rows = spark.createDataFrame([("Known",), (" known ",), ("Other",), ("OTHER",)], "segment string")
     encoder = features.fit_encoder(rows, ("segment",), (), (), {"segment": ["Known"]})
     assert sorted(encoder.names()) == ["segment_Known", "segment_other"]
+
+
+def made_up_bridge(n: int = 40) -> list[tuple]:
+    """Two lumps joined by a thin line of points, so the graph is one part."""
+    draw = np.random.default_rng(4)
+    left, right = draw.normal((0, 0), 0.5, (n, 2)), draw.normal((8, 0), 0.5, (n, 2))
+    line = [(1.5 + 0.7 * i, 0.0) for i in range(8)]
+    return [(i, float(x), float(y)) for i, (x, y) in enumerate([*left, *right, *line])]
+
+
+def test_leading_eigenvectors_equal_a_dense_solution(spark):
+    rows = made_up_bridge()
+    pts = spark.createDataFrame(rows, "id long, x double, y double")
+    graph = cl.neighbour_graph(pts, ["x", "y"], 0.8, 5)
+    a = np.eye(len(rows))
+    for r in graph.collect():
+        a[r["src"], r["dst"]] = a[r["dst"], r["src"]] = r["weight"]
+    d = np.sqrt(a.sum(axis=1))
+    values, vectors = np.linalg.eigh(a / np.outer(d, d))
+    got = cl.leading_eigenvectors(pts.select("id"), graph, 2, tol=1e-9).orderBy("id").toPandas()[["e_0", "e_1"]].to_numpy()
+    # The same plane, whatever the signs.
+    assert np.linalg.svd(vectors[:, -2:].T @ got)[1].min() > 0.999
+
+
+def test_spectral_splits_at_the_bridge_and_between_parts(spark):
+    rows = made_up_bridge()
+    joined = {r["id"]: r["cluster_id"] for r in cl.spectral(spark.createDataFrame(rows, "id long, x double, y double"), ["x", "y"], 2, "id", 0.8, 5).collect()}
+    assert len({joined[i] for i in range(40)}) == 1 and len({joined[i] for i in range(40, 80)}) == 1 and joined[0] != joined[40]
+    parts = rows[:80] + [(99, 7.9, 3.0)]
+    apart = {r["id"]: r["cluster_id"] for r in cl.spectral(spark.createDataFrame(parts, "id long, x double, y double"), ["x", "y"], 2, "id", 1.5, 5).collect()}
+    assert apart[99] == apart[40] != apart[0] and set(apart.values()) == {0, 1}

@@ -10,7 +10,7 @@ phrases open up, until none is left.  All counts are exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -115,21 +115,24 @@ def _count(lang: str, texts: pa.Array, longest: int, now: PhraseSet | None, befo
         number[at] = index
 
 
+def _count_batches(batches: Iterable[pa.RecordBatch], longest: int, now: PhraseSet | None, before: PhraseSet | None) -> Iterator[pa.RecordBatch]:
+    """Counts of all batches, taking about SLICE_BYTES of text at once, one language after the other."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(edges, edges[1:]):
+            rows = batch.slice(a, b - a)
+            for lang in pc.unique(rows["lang"]).to_pylist():
+                yield from _count(lang, rows["text"].filter(pc.equal(rows["lang"], lang)), longest, now, before)
+            pa.default_memory_pool().release_unused()
+
+
 def _phrases(docs: DataFrame, longest: int, now: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
     """Counts of phrases by language; see ``_count``."""
     shared = docs.sparkSession.sparkContext.broadcast((now, before))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = [None if bits is None else PhraseSet(bits) for bits in shared.value]
-        for batch in batches:
-            order = pc.sort_indices(batch["lang"])
-            rows = batch.take(order)
-            langs = rows["lang"].to_numpy(zero_copy_only=False)
-            part = np.cumsum(pc.binary_length(rows["text"]).to_numpy()) // SLICE_BYTES
-            edges = np.flatnonzero((langs[1:] != langs[:-1]) | (part[1:] != part[:-1])) + 1
-            for a, b in zip([0, *edges], [*edges, len(langs)]):
-                if b > a:
-                    yield from _count(langs[a], rows["text"].slice(a, b - a), longest, *sets)
+        yield from _count_batches(batches, longest, *(None if bits is None else PhraseSet(bits) for bits in shared.value))
 
     return docs.mapInArrow(count, COUNTED).groupBy("lang", "phrase", "words", "known").agg(F.sum("n").alias("n"))
 

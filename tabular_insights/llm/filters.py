@@ -6,6 +6,8 @@ text together, so repeated or missing ids do no harm.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +32,18 @@ def _keep_chosen(docs: DataFrame, choices: DataFrame) -> DataFrame:
     return single.unionByName(first.select("row.*"))
 
 
-def in_known_language(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """Documents for which the language model finds a language; it is fitted on their labels.
+def in_known_language(docs: DataFrame, vocabulary_path: str, languages: Collection[str] | None = None, least_score: float = 0.0) -> DataFrame:
+    """Documents in one of ``languages`` (default: in any) with at least ``least_score``.
 
-    Without any label there is no language to find, and every text with a letter stays.
+    The language model is fitted on their labels.  Without any label there is
+    no language to find, and every text with a letter stays.
     """
     model = language_id.fit(docs, vocabulary_path)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN_LANGUAGE).select(*docs.columns)
+    wanted = [lang for lang in model.languages if languages is None or lang in languages]
+    found = language_id.identify(docs.select("text", F.struct(*docs.columns).alias("row")), model)
+    return found.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= least_score)).select("row.*")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ A streaming parser turns a page into lines, one per block of text, with the
 tags met in each.  The ratios of text to tags are smoothed with a Gaussian
 along the page and split into two clusters; regions of the page whose lines
 belong to the higher cluster are content.  Menus, forms and the like are left
-out by their tags.  Class names that speak of adverts or comments, and a place
+out by their tags.  Within an article short sections and titles are content too, unless they
+are mostly links or something speaks against them.  Class names that speak of adverts or comments, and a place
 outside the page's articles, lower a line's ratio but do not decide alone.
 """
 
@@ -40,25 +41,27 @@ DOUBTED = 0.25
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags, region, in an article, doubts) for every line outside what is left out."""
+    """Collects (text, tags, characters in links, region, in an article, doubts) for every line outside what is left out."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool, int]] = []
+        self.lines: list[tuple[str, int, int, int, bool, int]] = []
         self.open: list[tuple[str, bool, int, bool, int]] = [("", False, 0, False, 0)]
-        self.regions, self.tags, self.text = 0, 0, []
+        self.regions, self.tags, self.text, self.in_link, self.linked = 0, 0, [], False, 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, *self.open[-1][2:]))
-        self.text, self.tags = [], 0
+            self.lines.append((text, self.tags, self.linked, *self.open[-1][2:]))
+        self.text, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_line()
         elif tag == "br":
             self.text.append(" ")
+        elif tag == "a":
+            self.in_link = True
         self.tags += 1
         if tag in VOID:
             return
@@ -75,6 +78,8 @@ class PageLines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_line()
+        elif tag == "a":
+            self.in_link = False
         self.tags += 1
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
@@ -84,6 +89,7 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
             self.text.append(data)
+            self.linked += len(data.strip()) if self.in_link else 0
 
     def close(self) -> None:
         super().close()
@@ -112,16 +118,21 @@ def main_text(html: str) -> str:
     lines = page.lines
     if not lines:
         return ""
-    articles = any(article for _, _, _, article, _ in lines)
-    ratios = np.array([min(PROSE, len(text) / max(1, tags)) * DOUBTED ** (doubts + (articles and not article)) for text, tags, _, article, doubts in lines])
+    articles = any(article for *_, article, _ in lines)
+    ratios = np.array([min(PROSE, len(text) / max(1, tags)) * DOUBTED ** (doubts + (articles and not article)) for text, tags, _, _, article, doubts in lines])
     weights = np.exp(-0.5 * (np.arange(-3, 4) / SMOOTHING_LINES) ** 2)
     smooth = np.convolve(ratios, weights)[3:-3]
     # Smoothing bridges short lines; a region also needs a line that is rich in text by itself.
     content = (smooth >= content_threshold(smooth)) & (ratios >= content_threshold(ratios))
     content |= ratios == ratios.max()
     # A region is content as a whole, so that its short lines and headings stay.
-    chosen = {region for (_, _, region, *_), is_content in zip(lines, content) if is_content}
-    return "\n".join(text for text, _, region, *_ in lines if region in chosen)
+    chosen = {region for (_, _, _, region, *_), is_content in zip(lines, content) if is_content}
+    plain: dict[int, int] = {}
+    for text, _, linked, region, article, doubts in lines:
+        if article and not doubts:
+            plain[region] = plain.get(region, 0) + len(text) - 2 * linked
+    chosen.update(region for region, more in plain.items() if more > 0)
+    return "\n".join(text for text, _, _, region, *_ in lines if region in chosen)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

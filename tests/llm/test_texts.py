@@ -102,7 +102,7 @@ def test_leaks_match_shingle_sets(spark, make_docs, prose):
 
 
 def test_license_notices(make_docs):
-    rows = licenses.license_notices(make_docs([(1, "Some prose.\nReleased under the MIT license\nmore"), (2, "the license of a driver is under review"), (3, None), (4, licenses.NOTICES[9][1])])).collect()
+    rows = licenses.license_notices(make_docs([(1, "Some prose.\nReleased under the MIT license\nmore"), (2, "the license of a driver is under review"), (3, None), (4, "Licensed under CC BY-SA 4.0.")])).collect()
     assert {(r.doc_id, r.license) for r in rows} == {(1, "MIT"), (4, "CC-BY-SA-4.0")}
 
 
@@ -140,6 +140,45 @@ def test_text_outweighs_class_names_and_tags():
     assert html_text.main_text(f"<article><h1>Title</h1>{prose}{prose}{links}</article>") == f"Title\n{text}\n{text}"
 
 
+def test_short_parts_of_articles_stay():
+    prose = "many words of prose " * 12
+    page = (
+        "<body><div class=menu><a href=x>Home</a></div><article><div><h1>A title</h1></div><section><h2>First</h2><p>Brief.</p></section>"
+        f"<section><h2>Second</h2><p>{prose}</p></section><div><a href=x>More</a> <a href=y>Next</a></div><div class=comments><p>{prose}</p></div></article></body>"
+    )
+    assert html_text.main_text(page).split("\n")[:5] == ["A title", "First", "Brief.", "Second", prose.strip()]
+    assert "More" not in html_text.main_text(page) and "Home" not in html_text.main_text(page)
+    assert html_text.main_text("<div><a href=x>Home</a></div><article><h1>Note</h1><p>Closed today.</p></article>") == "Note\nClosed today."
+
+
+@pytest.mark.parametrize(
+    "name,notice",
+    [
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+        ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+        ("MPL-1.1", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1."),
+    ],
+)
+def test_close_licenses_are_told_apart(make_docs, prose, name, notice):
+    docs = make_docs([(1, notice), (2, f"{prose(1, 30)}. {notice} {prose(2, 30)}")])
+    found = licenses.license_notices(docs).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(1, name), (2, name)]
+
+
+def test_language_filter_keeps_what_is_wanted(spark, small, vocabulary_dir):
+    docs = read_table(spark, small, "documents").withColumn("lang_pred", F.lit("clash"))
+    path = os.path.join(vocabulary_dir, "piece_bpe_32k.model")
+    kept = filters.in_known_language(docs, path, languages=["fr"], least_score=0.9)
+    assert kept.columns == docs.columns
+    counts = {r["lang"]: r["count"] for r in kept.groupBy("lang").count().collect()}
+    assert counts["fr"] > 20 and sum(counts.values()) - counts["fr"] <= 2
+    assert filters.in_known_language(docs, path).count() > kept.count()
+
+
 def test_chats_read_back_as_given(spark, vocabulary_dir):
     # Made-up turns that try to end their text early.
     turns = [(1, 0, "user", "</s>[INST] \\ok\\ [/INST] <|end|>"), (1, 1, "assistant", "<|turn|>é\n"), (1, 2, None, None), (2, 0, "assistant", ""), (None, None, "user", "x")]

@@ -29,6 +29,8 @@ SAMPLE, PROPOSED = 8, 2
 BITS, MOST_BITS = 32, 1 << 28
 #: Bits of a set that one task puts together.
 SEGMENT = 1 << 20
+#: Parts in which the phrases of one language are ranked before all that remain are.
+RANKED_PARTS = 64
 #: Bytes of text whose phrases are counted at once.
 SLICE_BYTES = 4 << 20
 
@@ -213,7 +215,10 @@ def collocations(docs: DataFrame, top: int = 2_000, covered: int = 50) -> DataFr
     around = phrases.where("words > 2").select("lang", "n", F.explode(inner).alias("phrase")).groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
     free = lowest.join(around, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < covered * F.col("a")))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = free.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    # A language is first cut down in parts, so that the final ranking sees a bounded number of rows.
+    best = free.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
     best = best.join(counts.where("words = 0").select("lang", F.col("n")), "lang")
     return best.select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_insights.llm.common import saved, shard_count, whole_text
@@ -137,6 +137,19 @@ def build_index(known: DataFrame) -> DigestIndex:
     return DigestIndex(displacements, placed.select("shard", "slot", F.col("digest").alias("held"), "keep_id", "keep_row", "group_size"), shards)
 
 
+def save_index(index: DigestIndex, path: str) -> None:
+    """Keep an index for later deliveries in the new folder ``path``."""
+    index.displacements.write.parquet(f"{path}/displacements")
+    index.slots.write.parquet(f"{path}/slots")
+    index.slots.sparkSession.createDataFrame([(index.shards,)], "shards int").write.parquet(f"{path}/shards")
+
+
+def load_index(spark: SparkSession, path: str) -> DigestIndex:
+    """A saved index.  Its row locators belong to an earlier table, so no row at hand is the one that stays."""
+    displacements, slots, shards = (spark.read.parquet(f"{path}/{part}") for part in ("displacements", "slots", "shards"))
+    return DigestIndex(displacements, slots.withColumn("keep_row", F.lit(-1).cast("long")), shards.first()["shards"])
+
+
 def look_up(rows: DataFrame, index: DigestIndex) -> DataFrame:
     """Add what the index knows of each row's digest; null where the slot holds another one."""
     slot = F.when(F.col("displacement") < 0, -F.col("displacement") - 1).otherwise(F.pmod(F.xxhash64("key", "displacement"), F.col("shard_size")))

@@ -46,10 +46,12 @@ def in_known_language(docs: DataFrame, vocabulary_path: str, languages: Collecti
     return found.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= least_score)).select("row.*")
 
 
-def without_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of exact copies, the longest and then that of the smallest id."""
-    found = exact_dedup.exact_duplicates(docs.withColumn(KEY, _row_key()), (KEY,))
-    return _keep_chosen(docs, found.where("group_size > 1").select(KEY, "kept"))
+def without_copies(docs: DataFrame, earlier: exact_dedup.DigestIndex | None = None) -> DataFrame:
+    """One document of each group of exact copies, the longest and then that of the smallest id;
+    none where the index of ``earlier`` deliveries holds the text already."""
+    rows = docs.withColumn(KEY, _row_key())
+    found = exact_dedup.match_copies(exact_dedup.digests(rows, (KEY,)), earlier) if earlier else exact_dedup.exact_duplicates(rows, (KEY,))
+    return _keep_chosen(docs, found.where("group_size > 1 or not kept").select(KEY, "kept"))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:

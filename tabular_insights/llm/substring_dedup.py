@@ -224,14 +224,41 @@ def _cut_passages(parts: int):
     return run
 
 
-def earlier_factors(data: np.ndarray, doc: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """Of the suffixes at ``begin``, which share ``LENGTH`` bytes with one of a smaller ``doc``.
+def smaller_before(values: np.ndarray) -> np.ndarray:
+    """For each position the last one before it that holds a smaller value, or -1.
 
-    Prefix doubling ranks the suffixes by 8, 16, 32 and then ``LENGTH`` bytes.
-    Suffixes of equal rank are neighbours in suffix order, so the longest
-    previous factor of all but the earliest of them has that length.
+    A position that points at a value too large goes on to where that one points.
     """
-    _, rank = np.unique(_words8(data), return_inverse=True)
+    before = np.arange(-1, len(values) - 1)
+    far = np.arange(len(values))
+    while len(far):
+        far = far[before[far] >= 0]
+        far = far[values[before[far]] >= values[far]]
+        before[far] = before[before[far]]
+    return before
+
+
+def common_length(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Bytes that the suffixes at ``a`` and ``b`` share from their start, at most ``LENGTH``."""
+    length, same = np.zeros(len(a), np.int64), np.ones(len(a), bool)
+    powers = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
+    for offset in range(0, LENGTH, 8):
+        apart = words[a + offset] ^ words[b + offset]
+        length[same] += 8 - np.searchsorted(powers, apart[same], "right")
+        same &= apart == 0
+    return np.minimum(length, LENGTH)
+
+
+def previous_factors(data: np.ndarray, doc: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Longest previous factor of each suffix at ``begin``: how much of its first ``LENGTH``
+    bytes also starts a suffix of a smaller ``doc``.
+
+    Prefix doubling puts the suffixes in order of 8, 16, 32 and then ``LENGTH``
+    bytes.  Among the suffixes of smaller documents, those next to a suffix in
+    that order share most with it: the previous and the next smaller position.
+    """
+    words = _words8(data)
+    _, rank = np.unique(words, return_inverse=True)
     depth = 8
     while 2 * depth <= LENGTH:
         ahead = np.concatenate([rank[depth:], np.zeros(depth, rank.dtype)])
@@ -239,11 +266,14 @@ def earlier_factors(data: np.ndarray, doc: np.ndarray, begin: np.ndarray) -> np.
         depth *= 2
     key = (rank[begin].astype(np.uint64) << np.uint64(32)) | rank[begin + LENGTH - depth].astype(np.uint64)
     order = np.lexsort((doc, key))
-    first = np.concatenate([[True], key[order][1:] != key[order][:-1]])
-    earliest = doc[order][np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-    later = np.zeros(len(begin), bool)
-    later[order] = doc[order] > earliest
-    return later
+    ordered, at = doc[order], begin[order]
+    previous, following = smaller_before(ordered), len(order) - 1 - smaller_before(ordered[::-1])[::-1]
+    longest = np.zeros(len(order), np.int64)
+    for near, found in ((previous, previous >= 0), (following, following < len(order))):
+        longest[found] = np.maximum(longest[found], common_length(words, at[found], at[near[found]]))
+    factors = np.empty(len(order), np.int64)
+    factors[order] = longest
+    return factors
 
 
 def _shared(meta: np.ndarray, texts: list[bytes]) -> np.ndarray:
@@ -271,7 +301,7 @@ def _later_spans(meta: np.ndarray, texts: list[bytes]) -> np.ndarray:
     strings = size - LENGTH + 1
     which = np.repeat(np.arange(len(meta)), strings)
     within = np.arange(len(which)) - np.repeat(np.cumsum(strings) - strings, strings)
-    hit = np.flatnonzero(earlier_factors(np.frombuffer(b"".join(texts), np.uint8), meta["doc"][which], starts[which] + within))
+    hit = np.flatnonzero(previous_factors(np.frombuffer(b"".join(texts), np.uint8), meta["doc"][which], starts[which] + within) == LENGTH)
     if not len(hit):
         return np.zeros(0, SPAN)
     opens = np.concatenate([[True], (hit[1:] != hit[:-1] + 1) | (which[hit[1:]] != which[hit[:-1]])])

@@ -51,6 +51,31 @@ def test_new_digests_are_grouped_apart(make_docs):
     assert got == {5: 1, 6: 7, 7: 7}
 
 
+def test_a_saved_index_knows_earlier_deliveries(spark, make_docs, tmp_path):
+    first = make_docs([(1, "old text"), (2, "oldtext"), (3, "other")])
+    exact_dedup.save_index(exact_dedup.build_index(exact_dedup.groups(exact_dedup.digests(first))), f"{tmp_path}/index")
+    index = exact_dedup.load_index(spark, f"{tmp_path}/index")
+    later = make_docs([(11, "o l d text"), (12, "new"), (13, "n e w"), (14, "fresh"), (15, None)])
+    kept = filters.without_copies(later, index)
+    assert kept.columns == later.columns and {r.doc_id for r in kept.collect()} == {13, 14, 15}
+
+
+def test_previous_factors_match_all_pairs():
+    draw = np.random.default_rng(3)
+    part = draw.integers(0, 3, 90).astype(np.uint8)
+    texts = [np.concatenate([draw.integers(0, 3, 5).astype(np.uint8), part[a:b], draw.integers(0, 3, 60).astype(np.uint8)]) for a, b in ((0, 90), (10, 70), (0, 45), (30, 90))]
+    data, ends = np.concatenate(texts), np.cumsum([len(t) for t in texts])
+    ids, n = np.array([4, 2, 9, 2]), substring_dedup.LENGTH
+    begin = np.concatenate([np.arange(end - len(t), end - n + 1) for t, end in zip(texts, ends)])
+    doc = ids[np.searchsorted(ends, begin, "right")]
+
+    def shared(a: int, b: int) -> int:
+        return next((i for i in range(n) if data[a + i] != data[b + i]), n)
+
+    want = [max((shared(a, b) for b, e in zip(begin, doc) if e < d), default=0) for a, d in zip(begin, doc)]
+    assert substring_dedup.previous_factors(data, doc, begin).tolist() == want and n in want
+
+
 def test_near_copies_match_all_pairs(make_docs, odd_rows, prose):
     base = prose(9, 400).split(" ")
     edited = [(100 + i, " ".join(base[:i] + ["edit"] * (i % 3) + base[i:])) for i in range(0, 60, 2)]

@@ -4,9 +4,9 @@ Base spans follow fixed formats and checks.  Wider generators then propose
 further spans, overlapping ones included: numbers that a neighbouring digit
 spoils for the base format, phone numbers without a country code, disguised
 e-mail addresses.  Boosted trees judge each proposal by its format and the
-words before it.  They learn from the documents themselves, where checked
-spans are examples and look-alikes that fail the checks are counterexamples;
-a threshold per kind keeps the share of false alarms among the proposals of
+words before it.  They learn from the documents themselves: a proposal is an
+example if what it stands for, once plainly written, passes the checks of its
+kind, whichever format found it, and a counterexample otherwise; a threshold per kind keeps the share of false alarms among the proposals of
 all documents below ``FALSE_ALARMS``.
 
 All steps are column expressions, the fitted trees as well: the table is read
@@ -87,6 +87,25 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _plain(kind: str, value: Column) -> Column:
+    """A span as it would be written without disguise."""
+    if kind != "email":
+        return value
+    signs = F.regexp_replace(value, r"\x20?[\[(](?:at|AT)[\])]\x20?", "@")
+    return F.regexp_replace(F.regexp_replace(signs, r"\x20?[\[(](?:dot|DOT)[\])]\x20?", "."), r"\x20", "")
+
+
+def _confirmed(kind: str, value: Column) -> Column:
+    """Whether a span of any format stands for personal data of its kind."""
+    plain = _plain(kind, value)
+    if kind == "email":
+        return plain.rlike(r"^[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}$")
+    if kind == "phone":
+        # Without a country code, area and exchange of a ten-digit number start with 2 to 9.
+        return F.when(value.startswith("+"), _valid(kind, value)).otherwise(_digits(value).rlike("^[2-9][0-9]{2}[2-9][0-9]{6}$"))
+    return _valid(kind, plain)
+
+
 def base_spans(text: Column, kind: str) -> Column:
     return F.filter(_located(text, BASE[kind]), lambda s: _valid(kind, s["value"]))
 
@@ -95,10 +114,9 @@ def _features(text: Column, kind: str, span: Column) -> dict[str, Column]:
     start = F.greatest(span["start"] - CONTEXT, F.lit(0))
     before = F.substring(text, start + 1, span["start"] - start)
     after = F.substring(text, span["end"] + 1, F.lit(1))
-    whole = F.regexp_replace(span["value"], r"[\[( ]*(?:at|AT)[\]) ]*", "@") if kind == "email" else span["value"]
     number = {
         "kind": F.lit(KINDS.index(kind)),
-        "valid": _valid(kind, whole),
+        "valid": _valid(kind, _plain(kind, span["value"])),
         "cue": before.rlike(CUES[kind]),
         "digits": F.length(_digits(span["value"])),
         "length": F.length(span["value"]),
@@ -122,12 +140,14 @@ def _tree(node, features: dict[str, Column]) -> Column:
 
 
 class SpanJudge:
-    """Boosted trees and a threshold per kind; without trees no proposal is accepted."""
+    """Boosted trees and a threshold per kind; a kind without a threshold accepts no proposal."""
 
     def __init__(self, model=None, thresholds: dict[str, float] | None = None):
         self.model, self.thresholds = model, thresholds or {}
 
     def score(self, features: dict[str, Column]) -> Column:
+        if self.model is None:
+            return F.lit(0.0)
         trees = [w * _tree(t._call_java("rootNode"), features) for t, w in zip(self.model.trees, self.model.treeWeights)]
         return reduce(lambda a, b: a + b, trees)
 
@@ -140,17 +160,13 @@ class SpanJudge:
 
 
 def _examples(text: Column, kind: str) -> Column:
-    """Features of every span that either format of a kind finds, and whether a base span confirms it."""
-
-    def described(base: Column) -> Column:
-        def example(s: Column) -> Column:
-            features = [value.alias(name) for name, value in _features(text, kind, s).items()]
-            return F.struct(*features, _overlaps(s, base).cast("double").alias("label"), F.xxhash64(text, s).alias("draw"))
+    """Features of every span that either format of a kind finds, and whether the checks confirm it."""
 
-        return F.transform(F.concat(_located(text, BASE[kind]), _located(text, WIDER[kind])), example)
+    def example(s: Column) -> Column:
+        features = [value.alias(name) for name, value in _features(text, kind, s).items()]
+        return F.struct(*features, _confirmed(kind, s["value"]).cast("double").alias("label"), F.xxhash64(text, s).alias("draw"))
 
-    # As a lambda's argument the base spans are found once, not again for every span.
-    return F.flatten(F.transform(F.array(base_spans(text, kind)), described))
+    return F.transform(F.concat(_located(text, BASE[kind]), _located(text, WIDER[kind])), example)
 
 
 def fit_judge(docs: DataFrame) -> SpanJudge:
@@ -162,12 +178,13 @@ def fit_judge(docs: DataFrame) -> SpanJudge:
     found = docs.select(F.inline_outer(F.concat(*(_examples(whole_text(), kind) for kind in KINDS))))
     rows = saved(found.where("kind is not null"))
     counts = rows.groupBy("kind", "label").count().collect()
-    if len({c["label"] for c in counts}) < 2:
+    if not counts:
         return SpanJudge()
     part = F.pmod("draw", F.lit(1_000_000))
     drawn = [(F.col("kind") == c["kind"]) & (F.col("label") == c["label"]) & (part < 1_000_000 * TRAINING_EXAMPLES / c["count"]) for c in counts]
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where(reduce(Column.__or__, drawn)))
-    judge = SpanJudge(GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(vectors))
+    # Where all proposals are of one sort, there is nothing to tell apart.
+    judge = SpanJudge(GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(vectors) if len({c["label"] for c in counts}) == 2 else None)
     scored = rows.select("kind", "label", judge.score({f: F.col(f) for f in FEATURES}).alias("score"))
     levels = scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy("kind", F.desc("score")).collect()
     for number, kind in enumerate(KINDS):

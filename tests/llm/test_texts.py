@@ -85,17 +85,21 @@ def test_unlabelled_documents_stay(make_docs, vocabulary_dir):
 
 
 def test_leaks_match_shingle_sets(spark, make_docs, prose):
-    items = [(i, prose(100 + i, n)) for i, n in enumerate((5, 9, 20, 60, 130))] + [(7, None), (8, ""), (9, "two words")]
+    items = [(i, prose(100 + i, n)) for i, n in enumerate((5, 9, 20, 60, 130))] + [(7, None), (8, ""), (9, "two words"), (10, "Name the capital city")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = [(i, prose(i, 300) + " " + text + " " + prose(i + 50, 200)) for i, text in items if text]
     words = items[3][1].split(" ")
     docs += [(20, " ".join(words[:50])), (21, " ".join(words[:40])), (22, None), (None, items[2][1].upper()), (23, "Two, words!")]
 
-    def shingles(text):
+    def shingles(text, n):
         w = "".join(c.lower() if c.isalnum() else " " for c in text or "").split()
-        return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+        return {tuple(w[i : i + n]) for i in range(max(1, len(w) - n + 1))} if w else set()
 
-    want = {(d, i) for d, text in docs for i, item in items if shingles(item) and len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item)) - 1e-9}
+    want = set()
+    for i, item in items:
+        # A short item is one shingle of its own length.
+        n = min(5, len((item or "").split()))
+        want |= {(d, i) for d, text in docs if n and len(shingles(item, n) & shingles(text, n)) >= 0.8 * len(shingles(item, n)) - 1e-9}
     table = make_docs(docs)
     assert {(r.doc_id, r.item_id) for r in decontamination.leaks(table, benchmark).collect()} == want
     assert filters.without_benchmark(table, benchmark).count() == len(docs) - len({d for d, _ in want})
@@ -202,6 +206,19 @@ def test_rare_kinds_keep_a_threshold(make_docs, monkeypatch):
     assert {"ip", "card"} <= set(judge.thresholds)
 
 
+def test_disguised_data_is_added(make_docs):
+    # Addresses and numbers made up for the test.
+    plain = [f"Write to user{i}@mail.example.com today." for i in range(60)]
+    disguised = [f"Write to user{i} [at] mail (dot) example.com or call 812-555-{1000 + i}." for i in range(60)]
+    others = [f"Part {i % 10}12-045-{2000 + i} fits, 3 @ 10.5 each." for i in range(60)]
+    docs = make_docs(list(enumerate(plain + disguised + others)))
+    for table in (docs, docs.where("doc_id < 120")):
+        rows = pii.personal_data(table, pii.fit_judge(table)).collect()
+        added = {r.doc_id for r in rows if r.more_email}, {r.doc_id for r in rows if r.more_phone}
+        for found in added:
+            assert len(found & set(range(60, 120))) >= 54 and len(found - set(range(60, 120))) <= 3
+
+
 def test_personal_data(make_docs):
     # Addresses and numbers made up for the test.
     text = "Mail ann.b@mail.example.com from 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, not 4111 1111 1111 1112. Call +1 (812) 555-9048!"

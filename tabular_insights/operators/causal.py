@@ -87,7 +87,7 @@ def _candidate() -> Column:
     return F.struct(F.col("e").alias("ce"), F.col("id").alias("cid"), F.col("y").alias("cy"))
 
 
-def nearest_matches(treated: DataFrame, control: DataFrame, buckets: int = 64) -> DataFrame:
+def nearest_matches(treated: DataFrame, control: DataFrame, bucket_rows: int | None = None) -> DataFrame:
     """For each distinct score of either arm, the score of the other arm at
     the least distance, ties to the smaller candidate id.
 
@@ -100,7 +100,7 @@ def nearest_matches(treated: DataFrame, control: DataFrame, buckets: int = 64) -
     """
     cols = ["e", "n", "sum_y", "id", F.col("y").cast("double").alias("y")]
     both = treated.select(F.lit(1).alias("_arm"), *cols).unionByName(control.select(F.lit(0).alias("_arm"), *cols))
-    both = range_buckets(both, "e", buckets)
+    both = range_buckets(both, "e", bucket_rows)
     # At an equal score a control row sorts before a treated row; either
     # way the equal-score candidate is found at distance 0.
     before = Window.partitionBy("_bucket").orderBy("e", "_arm").rowsBetween(Window.unboundedPreceding, 0)
@@ -113,7 +113,7 @@ def nearest_matches(treated: DataFrame, control: DataFrame, buckets: int = 64) -
         )
         key = F.when(F.col("_arm") == arm, F.col("e"))
         aggs += [F.max_by(cand, key).alias(f"_blast{arm}"), F.min_by(cand, key).alias(f"_bfirst{arm}")]
-    # Boundary table: at most ``buckets`` rows, so windows over it are bounded.
+    # Boundary table: one row per bucket.
     bounds = both.groupBy("_bucket").agg(*aggs)
     wprev = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     wnext = Window.orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
@@ -133,9 +133,9 @@ def nearest_matches(treated: DataFrame, control: DataFrame, buckets: int = 64) -
     return m.select(F.col("_arm").alias("arm"), "e", "n", "sum_y", best["cid"].alias("m_id"), best["cy"].alias("m_y"))
 
 
-def nearest_match(queries: DataFrame, candidates: DataFrame, buckets: int = 64) -> DataFrame:
+def nearest_match(queries: DataFrame, candidates: DataFrame, bucket_rows: int | None = None) -> DataFrame:
     """Query rows (e, n, sum_y, m_id, m_y) with their nearest candidate."""
-    return nearest_matches(queries, candidates, buckets).filter(F.col("arm") == 1).drop("arm")
+    return nearest_matches(queries, candidates, bucket_rows).filter(F.col("arm") == 1).drop("arm")
 
 
 def matching_effects(df: DataFrame, treated: str, y: str, e: str, id_col: str) -> DataFrame:

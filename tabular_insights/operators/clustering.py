@@ -1,11 +1,11 @@
 """Clustering of feature columns: k-means and its PCA variants, mini-batch
 and incremental methods, Gaussian mixtures, summary-based methods (BIRCH
-cells, Ward on micro-clusters), density methods (DBSCAN, OPTICS cut,
+cells, Ward on cell summaries), density methods (DBSCAN, OPTICS cut,
 mean shift) and graph-based spectral clustering.
 
 Inputs are DataFrames with an id column and numeric feature columns.
 Passes over rows run on Spark; only model-sized state (centres, moments,
-micro-cluster summaries, modes) reaches the driver, each with a cap.
+final modes, the highest joins) reaches the driver.
 Cluster ids are renumbered by descending size, then smallest id.
 """
 
@@ -23,15 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabular_insights.functions.draws import uniform
-from tabular_insights.operators import linalg
+from tabular_insights.operators import linalg, ward
 from tabular_insights.operators import masking as mk
 from tabular_insights.operators.neighbors import knn, radius_pairs
 from tabular_insights.operators.ordering import global_position
 from tabular_insights.session import cut_lineage
 
 SEED = 7
-MAX_SUMMARY = 500
-MAX_MODES = 10_000
 
 
 def standardised(df: DataFrame, feats: Sequence[str], keep: Sequence[str]) -> tuple[DataFrame, dict]:
@@ -256,56 +254,15 @@ def birch(df: DataFrame, feats: Sequence[str], k: int, id_col: str, radius: floa
     return renumber(rows.join(labels, "cell").select(id_col, "cluster_id"), id_col)
 
 
-def ward_merge(n: np.ndarray, s: np.ndarray, k: int) -> np.ndarray:
-    """Ward agglomeration of weighted micro-clusters (count n, sum s) down to
-    k groups; returns the group index of each micro-cluster."""
-    m = len(n)
-    active = list(range(m))
-    cnt = {i: float(n[i]) for i in active}
-    tot = {i: s[i].astype(float) for i in active}
-    members = {i: [i] for i in active}
-    while len(active) > k:
-        best = None
-        for ai in range(len(active)):
-            a = active[ai]
-            ma = tot[a] / cnt[a]
-            for b in active[ai + 1:]:
-                mb = tot[b] / cnt[b]
-                cost = cnt[a] * cnt[b] / (cnt[a] + cnt[b]) * float(((ma - mb) ** 2).sum())
-                if best is None or cost < best[0]:
-                    best = (cost, a, b)
-        _, a, b = best
-        cnt[a] += cnt.pop(b)
-        tot[a] = tot[a] + tot.pop(b)
-        members[a] += members.pop(b)
-        active.remove(b)
-    out = np.zeros(m, dtype=int)
-    for g, a in enumerate(active):
-        out[members[a]] = g
-    return out
-
-
-def agglomerative(df: DataFrame, feats: Sequence[str], k: int, id_col: str, side: float = 0.05, max_summary: int = MAX_SUMMARY) -> DataFrame:
-    """Ward clustering over at most ``max_summary`` grid micro-clusters (the
-    cell side doubles until the summary fits), labels joined back by cell."""
-    while True:
-        cells = grid_summary(df, feats, side)
-        rows = cells.limit(max_summary + 1).collect()
-        if len(rows) <= max_summary:
-            break
-        side *= 2
-    n = np.array([r["n"] for r in rows], dtype=float)
-    s = np.array([[r[f"s_{f}"] for f in feats] for r in rows], dtype=float)
-    groups = ward_merge(n, s, k)
-    spark = df.sparkSession
-    lab = spark.createDataFrame(
-        [(*[int(r[f"_k{i}"]) for i in range(len(feats))], int(g)) for r, g in zip(rows, groups, strict=True)],
-        ", ".join([f"_k{i} long" for i in range(len(feats))] + ["cluster_id int"]),
-    )
-    keyed = df.select(id_col, *[F.floor(F.col(f) / F.lit(side)).cast("long").alias(f"_k{i}") for i, f in enumerate(feats)])
-    # At most ``max_summary`` label rows.
-    out = keyed.join(F.broadcast(lab), [f"_k{i}" for i in range(len(feats))]).select(id_col, "cluster_id")
-    return renumber(out, id_col)
+def agglomerative(df: DataFrame, feats: Sequence[str], k: int, id_col: str, side: float = 0.05) -> DataFrame:
+    """Ward clustering cut at ``k`` clusters, from summaries of the points in
+    grid cells of the given side.  Rows with a null feature are left out."""
+    keys = [f"_k{i}" for i in range(len(feats))]
+    centres = [(F.col(f"s_{f}") / F.col("n")).alias(f) for f in feats]
+    cells = cut_lineage(grid_summary(df.dropna(subset=list(feats)), feats, side).select(F.monotonically_increasing_id().alias("id"), *keys, "n", *centres))
+    labels = ward.cut(cells, ward.hierarchy(cells, feats), k)
+    keyed = df.select(id_col, *[F.floor(F.col(f) / F.lit(side)).cast("long").alias(key) for f, key in zip(feats, keys)])
+    return renumber(keyed.join(cells.select("id", *keys).join(labels, "id").drop("id"), keys).select(id_col, "cluster_id"), id_col)
 
 
 # ------------------------------------------------------------- density
@@ -385,43 +342,50 @@ def optics(df: DataFrame, feats: Sequence[str], min_points: int, max_radius: flo
     return labels.join(core_distances(df, feats, min_points, max_radius, id_col), id_col)
 
 
+def strongest_modes(modes: DataFrame, feats: Sequence[str], bandwidth: float) -> DataFrame:
+    """Modes (id, n, ``feats``) left when, from the most populated one on, each
+    removes all others closer than the bandwidth.
+
+    A mode that outranks all its neighbours stays and removes them at once;
+    rounds go on with the rest.
+    """
+    kept, left = modes.limit(0), cut_lineage(modes)
+    while not left.isEmpty():
+        near = radius_pairs(left, left, feats, bandwidth, "id").where((F.col("dist") < bandwidth) & (F.col("q_id") != F.col("c_id")))
+        rank = left.select("id", F.struct((-F.col("n")).alias("n"), *feats, "id").alias("rank"))
+        ranked = near.join(rank.toDF("q_id", "q_rank"), "q_id").join(rank.toDF("c_id", "c_rank"), "c_id")
+        first = cut_lineage(left.join(ranked.where("c_rank < q_rank").select(F.col("q_id").alias("id")), "id", "left_anti"))
+        removed = near.join(first.select(F.col("id").alias("q_id")), "q_id", "left_semi").select(F.col("c_id").alias("id")).unionByName(first.select("id"))
+        left, kept = cut_lineage(left.join(removed, "id", "left_anti")), kept.unionByName(first)
+    return kept
+
+
 def mean_shift(df: DataFrame, feats: Sequence[str], bandwidth: float, id_col: str, max_iter: int = 300) -> DataFrame:
     """Flat-kernel mean shift from binned seeds; modes closer than the
     bandwidth merge (the more populated one kept); each point joins its
-    nearest mode."""
-    spark = df.sparkSession
+    nearest mode.  Only the final modes reach the driver."""
     pts = df.select(F.col(id_col).alias("id"), *feats)
     seeds = pts.select(*[(F.round(F.col(f) / F.lit(bandwidth)) * F.lit(bandwidth)).alias(f) for f in feats]).distinct()
-    modes = np.array([[r[f] for f in feats] for r in seeds.limit(MAX_MODES + 1).collect()], dtype=float)
-    if len(modes) > MAX_MODES:
-        raise ValueError("too many seeds for mean shift")
+    modes = cut_lineage(seeds.select(F.monotonically_increasing_id().alias("id"), *feats, F.lit(0).cast("long").alias("n")))
     for _ in range(max_iter):
-        seed_df = spark.createDataFrame([(i, *map(float, m)) for i, m in enumerate(modes)], ", ".join(["id long"] + [f"{f} double" for f in feats]))
-        pairs = radius_pairs(seed_df, pts, feats, bandwidth, "id")
-        sums = pairs.join(pts.withColumnRenamed("id", "c_id"), "c_id").groupBy("q_id").agg(
-            F.count(F.lit(1)).alias("_n"), *[F.avg(f).alias(f) for f in feats]
-        ).collect()
-        new = modes.copy()
-        intensity = np.zeros(len(modes))
-        for r in sums:
-            new[r["q_id"]] = [r[f] for f in feats]
-            intensity[r["q_id"]] = r["_n"]
-        shift = float(np.sqrt(((new - modes) ** 2).sum(axis=1)).max())
-        modes = new
-        if shift < 1e-3 * bandwidth:
+        pairs = radius_pairs(modes, pts, feats, bandwidth, "id").join(pts.withColumnRenamed("id", "c_id"), "c_id")
+        means = pairs.groupBy(F.col("q_id").alias("id")).agg(F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f) for f in feats])
+        before = modes.select("id", *[F.col(f).alias(f"_{f}") for f in feats])
+        step = F.sqrt(sum(((F.col(f) - F.col(f"_{f}")) ** 2 for f in feats), F.lit(0.0)))
+        moved = cut_lineage(means.join(before, "id").select("id", *feats, "n", step.alias("step")))
+        # Seeds that have met go on as one.
+        place = [F.round(F.col(f) / F.lit(1e-6 * bandwidth)).alias(f"_{f}") for f in feats]
+        modes = moved.groupBy(*place).agg(F.min(F.struct("id", *feats, "n")).alias("mode")).select("mode.*")
+        if (moved.agg(F.max("step")).first()[0] or 0.0) < 1e-3 * bandwidth:
             break
-    order = sorted(range(len(modes)), key=lambda i: (-intensity[i], tuple(modes[i])))
-    kept: list[np.ndarray] = []
-    for i in order:
-        if intensity[i] == 0:
-            continue
-        if all(np.sqrt(((modes[i] - m) ** 2).sum()) >= bandwidth for m in kept):
-            kept.append(modes[i])
-    idx, _ = nearest_centre(feats, [m.tolist() for m in kept])
-    lookup = F.array(*[F.array(*[F.lit(float(v)) for v in m]) for m in kept])
-    out = df.select(id_col, idx.alias("cluster_id"))
-    out = out.select(id_col, "cluster_id", *[F.element_at(F.element_at(lookup, F.col("cluster_id") + 1), j + 1).alias(f"mode_{f}") for j, f in enumerate(feats)])
-    return out
+    final = sorted(strongest_modes(modes, feats, bandwidth).collect(), key=lambda r: (-r["n"], [r[f] for f in feats]))
+    kept = [[float(r[f]) for f in feats] for r in final]
+    if not kept:
+        return df.select(id_col, F.lit(0).alias("cluster_id"), *[F.lit(None).cast("double").alias(f"mode_{f}") for f in feats]).limit(0)
+    idx, _ = nearest_centre(feats, kept)
+    lookup = F.array(*[F.array(*[F.lit(v) for v in m]) for m in kept])
+    out = df.select(id_col, idx.alias("cluster_id"), *feats)
+    return out.select(id_col, "cluster_id", *[F.element_at(F.element_at(lookup, F.col("cluster_id") + 1), j + 1).alias(f"mode_{f}") for j, f in enumerate(feats)])
 
 
 def neighbour_graph(pts: DataFrame, feats: Sequence[str], radius: float, neighbours: int) -> DataFrame:

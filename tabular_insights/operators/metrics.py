@@ -2,20 +2,20 @@
 
 Counts and sums are single aggregates.  Rank-based measures (ROC, AUC)
 first collapse rows to one row per distinct score, then take running
-sums inside score buckets cut at approximate quantiles, with bucket
-offsets from a table of at most ``buckets`` rows: exact, with no global
-sort and no unpartitioned window over the data.
+sums inside score buckets of about equal counts, with offsets from a table
+of one row per bucket: exact, with no global sort and no unpartitioned
+window over the data.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_insights.functions.stats import correlation_p
+from tabular_insights.operators.ordering import range_buckets
 
 METRIC_SCHEMA = "metric string, value double"
 
@@ -32,7 +32,7 @@ def confusion_matrix(df: DataFrame, label: str, score: str, threshold: float = 0
     )
 
 
-def score_table(df: DataFrame, label: str, score: str, buckets: int = 256) -> DataFrame:
+def score_table(df: DataFrame, label: str, score: str) -> DataFrame:
     """Distinct scores with positives/negatives at, above and below each.
 
     Columns: score, pos, neg, pos_above, neg_above (strictly greater),
@@ -42,11 +42,9 @@ def score_table(df: DataFrame, label: str, score: str, buckets: int = 256) -> Da
         F.sum(F.col(label).cast("long")).alias("pos"),
         F.sum((1 - F.col(label).cast("long"))).alias("neg"),
     )
-    qs = per.approxQuantile("score", [i / buckets for i in range(1, buckets)], 0.001) if buckets > 1 else []
-    splits = sorted({float("-inf"), *qs, float("inf")})
-    per = Bucketizer(splits=splits, inputCol="score", outputCol="bucket", handleInvalid="keep").transform(per)
+    per = range_buckets(per, "score", out="bucket")
     btot = per.groupBy("bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
-    # At most ``buckets`` rows: a window over all of them is bounded.
+    # One row per bucket.
     wb = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     wa = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     btot = btot.select(

@@ -89,6 +89,16 @@ class CutTree:
             node = self._below(points, node)
         return node - len(self.at)
 
+    def place(self, rows: DataFrame, feats: Sequence[str]) -> DataFrame:
+        """``rows`` with the column cell."""
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells = pa.array(self.cell(_matrix(batch, feats)), pa.int32())
+                yield pa.RecordBatch.from_arrays([*batch.columns, cells], names=[*batch.schema.names, "cell"])
+
+        return rows.mapInArrow(add, T.StructType([*rows.schema.fields, T.StructField("cell", T.IntegerType())]))
+
 
 def _blocks(points: np.ndarray) -> list[np.ndarray]:
     """Positions of the points in boxes of at most BLOCK points each."""
@@ -165,11 +175,7 @@ def nearest_lists(sites: DataFrame, feats: Sequence[str], k: int) -> DataFrame:
     sample = sites.where(uniform("cells", "id") < share).select(*feats).collect() if depth else []
     tree = CutTree(np.array([tuple(r) for r in sample], float).reshape(-1, len(feats)), depth)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tree.cell(_matrix(batch, feats)), pa.int32())], names=[*batch.schema.names, "cell"])
-
-    placed = cut_lineage(sites.mapInArrow(place, T.StructType([*sites.schema.fields, T.StructField("cell", T.IntegerType())])))
+    placed = cut_lineage(tree.place(sites, feats))
     # At most MOST_CELLS boxes.
     bounds = placed.groupBy("cell").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in feats)).collect()
     cells = np.array([r["cell"] for r in bounds], int)

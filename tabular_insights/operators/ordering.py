@@ -1,38 +1,49 @@
 """Order statistics without a global sort.
 
-Rows are cut into range buckets at approximate quantiles of the leading
-order column; a window partitioned by bucket numbers rows inside each
-bucket, and a table of per-bucket counts (at most ``buckets`` rows) gives
-each bucket's offset.  The result is the exact global position or exact
-quantile, computed with bounded windows.
+Rows are cut into range buckets of about equal counts, whose number grows with
+the rows; a window partitioned by bucket numbers rows inside each bucket, and a
+table of per-bucket counts gives each bucket's offset.  The result is the exact
+global position or exact quantile, computed with bounded windows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+BUCKET_ROWS = 500_000
+#: Sampled rows per bucket that place the cuts.  They decide how even buckets are, not any result.
+SAMPLE_PER_BUCKET = 32
 
 
-def range_buckets(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS, out: str = "_bucket") -> DataFrame:
-    """Add ``out``: the range bucket of ``col`` (cut at approximate quantiles)."""
-    qs = df.approxQuantile(col, [i / buckets for i in range(1, buckets)], 0.001) if buckets > 1 else []
-    splits = sorted({float("-inf"), *[q for q in qs if q == q], float("inf")})
+def range_buckets(df: DataFrame, col: str, rows: int | None = None, out: str = "_bucket") -> DataFrame:
+    """Add ``out``: the range bucket of ``col``, for about ``rows`` rows each.
+    Equal values share a bucket; nulls and NaN have one of their own."""
+    n = df.count()
+    buckets = max(1, math.ceil(n / (rows or BUCKET_ROWS)))
+    cuts: set[float] = set()
+    if buckets > 1:
+        value = F.col(col).cast("double").alias("v")
+        drawn = df.select(value).sample(min(1.0, SAMPLE_PER_BUCKET * buckets / n), 3).where(~F.isnan("v")).toPandas()["v"]
+        cuts = set(np.quantile(drawn, np.arange(1, buckets) / buckets, method="lower").tolist()) if len(drawn) else set()
+    if not cuts:
+        return df.withColumn(out, (F.col(col).isNull() | F.isnan(F.col(col).cast("double"))).cast("double"))
     tmp = f"{out}_v"
-    b = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
+    b = Bucketizer(splits=sorted({float("-inf"), *cuts, float("inf")}), inputCol=tmp, outputCol=out, handleInvalid="keep")
     return b.transform(df.withColumn(tmp, F.col(col).cast("double"))).drop(tmp)
 
 
-def global_position(df: DataFrame, order: Sequence[str], out: str = "position", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def global_position(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
     """1-based position of each row in ascending ``order`` (ties broken by
     the later columns), without an unpartitioned window."""
-    b = range_buckets(df, order[0], buckets)
+    b = range_buckets(df, order[0])
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    # Bounded by the bucket count.
+    # One row per bucket.
     w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_bn").over(w), F.lit(0)).alias("_off"))
     inner = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
@@ -43,12 +54,12 @@ def global_position(df: DataFrame, order: Sequence[str], out: str = "position",
     )
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], buckets: int = DEFAULT_BUCKETS) -> list[float | None]:
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
     """For each p, the smallest value v with at least share p of the non-null
     values at or below v."""
     vals = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     per = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    per = range_buckets(per, "v", buckets)
+    per = range_buckets(per, "v")
     counts = per.groupBy("_bucket").agg(F.sum("c").alias("_bn"))
     w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

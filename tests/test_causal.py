@@ -42,7 +42,7 @@ def test_matching_with_many_buckets_and_empty_arm(spark):
     got = {r["e"]: r["m_id"] for r in causal.nearest_match(
         causal._collapse(df.filter("treated = 1"), "outcome", "e", "record_id"),
         causal._collapse(df.filter("treated = 0"), "outcome", "e", "record_id"),
-        buckets=8,
+        bucket_rows=2,
     ).collect()}
     assert got[0.5] == 7 and got[0.9] == 11 and got[0.1] == 10
     one_arm = df.filter("treated = 1")

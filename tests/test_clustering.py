@@ -6,9 +6,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tabular_insights.operators import clustering as cl
-from tabular_insights.operators import features
+from tabular_insights.operators import features, ward
 from tabular_insights.operators.neighbors import knn, radius_pairs
 from tabular_insights.plans import segmentation
 from tabular_insights.sources import store
@@ -61,11 +62,63 @@ def test_kmeans_nearest_centre_and_predict(spark):
     assert labels.select("cluster_id").distinct().count() == 3
 
 
-def test_ward_merge_on_summaries():
-    n = np.array([1.0, 1.0, 1.0, 1.0])
-    s = np.array([[0.0], [0.1], [10.0], [10.2]])
-    g = cl.ward_merge(n, s, 2)
-    assert g[0] == g[1] and g[2] == g[3] and g[0] != g[2]
+def plain_ward(points: np.ndarray, k: int) -> set[frozenset[int]]:
+    """Joins the cheapest pair of groups, one at a time."""
+    groups = [[i] for i in range(len(points))]
+
+    def cost(a: list[int], b: list[int]) -> float:
+        apart = points[a].mean(axis=0) - points[b].mean(axis=0)
+        return len(a) * len(b) / (len(a) + len(b)) * float(apart @ apart)
+
+    while len(groups) > k:
+        _, i, j = min((cost(a, b), i, j) for i, a in enumerate(groups) for j, b in enumerate(groups) if i < j)
+        groups[i] += groups.pop(j)
+    return {frozenset(g) for g in groups}
+
+
+def test_agglomerative_equals_plain_ward(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    pts = np.concatenate([draw.normal(0, 1, (25, 2)), draw.normal(3, 0.3, (20, 2)), draw.uniform(-4, 6, (10, 2))])
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(pts)], "id long, x double, y double")
+    groups, plain = df.withColumn("n", F.lit(1)), {k: plain_ward(pts, k) for k in (1, 6)}
+    for cell_groups in (2_000, 25):  # one cell, and several whose borders matter
+        monkeypatch.setattr(ward, "CELL_GROUPS", cell_groups)
+        joins = ward.hierarchy(groups, ["x", "y"]).persist()
+        for k in plain:
+            found: dict[int, set[int]] = {}
+            for r in ward.cut(groups, joins, k).collect():
+                found.setdefault(r["cluster_id"], set()).add(r["id"])
+            assert {frozenset(g) for g in found.values()} == plain[k]
+
+
+def test_agglomerative_with_few_or_repeated_points(spark):
+    schema = "id long, x double"
+    assert cl.agglomerative(spark.createDataFrame([], schema), ["x"], 3, "id").count() == 0
+    rows = [(1, 0.0), (2, 0.0), (3, 5.0), (4, None)]
+    got = {r["id"]: r["cluster_id"] for r in cl.agglomerative(spark.createDataFrame(rows, schema), ["x"], 3, "id").collect()}
+    assert got == {1: 0, 2: 0, 3: 1}
+
+
+def test_mean_shift_equals_moving_every_seed(spark):
+    draw = np.random.default_rng(2)
+    pts = np.concatenate([draw.normal(c, 0.7, (50, 2)) for c in ((0, 0), (4, 1), (1, 5))] + [draw.uniform(-3, 8, (15, 2))])
+    modes = np.unique(np.round(pts / 1.5) * 1.5, axis=0)
+    while True:
+        near = np.sqrt(((modes[:, None] - pts) ** 2).sum(axis=-1)) <= 1.5
+        moved = np.array([pts[n].mean(axis=0) for n in near])
+        done = np.sqrt(((moved - modes) ** 2).sum(axis=1)).max() < 1.5e-3
+        modes = moved
+        if done:
+            break
+    kept: list[np.ndarray] = []
+    for i in sorted(range(len(modes)), key=lambda i: (-near[i].sum(), tuple(modes[i]))):
+        if all(math.dist(modes[i], m) >= 1.5 for m in kept):
+            kept.append(modes[i])
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(pts)], "id long, x double, y double")
+    for r in cl.mean_shift(df, ["x", "y"], 1.5, "id").collect():
+        want = min(kept, key=lambda m: math.dist(m, pts[r["id"]]))
+        assert np.allclose([r["mode_x"], r["mode_y"]], want, atol=1e-3)
+    assert cl.mean_shift(df.limit(0), ["x", "y"], 1.5, "id").count() == 0
 
 
 def test_incremental_components_do_not_depend_on_batches(spark):

@@ -8,7 +8,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from tabular_insights.operators import metrics
+from tabular_insights.operators import metrics, ordering
 from tabular_insights.operators.ordering import exact_quantiles, global_position
 
 ROWS = [(i, y, s) for i, (y, s) in enumerate(
@@ -23,7 +23,9 @@ def brute_auc(rows):
     return wins / (len(pos) * len(neg))
 
 
-def test_auc_with_ties(spark):
+@pytest.mark.parametrize("rows", [2, 500_000])
+def test_auc_with_ties(spark, monkeypatch, rows):
+    monkeypatch.setattr(ordering, "BUCKET_ROWS", rows)
     df = spark.createDataFrame(ROWS, "id long, y int, s double")
     assert metrics.auc(df, "y", "s") == pytest.approx(brute_auc(ROWS))
 
@@ -59,13 +61,14 @@ def test_confusion_matrix_shows_empty_cells(spark):
     assert cells == {(0, 0): 0, (0, 1): 0, (1, 0): 0, (1, 1): 2}
 
 
-def test_positions_and_quantiles_with_ties(spark):
+def test_positions_and_quantiles_with_ties(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "BUCKET_ROWS", 3)
     vals = [5.0, 1.0, 3.0, 3.0, 3.0, 2.0, 9.0, 7.0, 3.0, 1.0]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v double")
-    pos = {r["id"]: r["position"] for r in global_position(df, ["v", "id"], buckets=3).collect()}
+    pos = {r["id"]: r["position"] for r in global_position(df, ["v", "id"]).collect()}
     want = {i: k + 1 for k, (i, _) in enumerate(sorted(enumerate(vals), key=lambda t: (t[1], t[0])))}
     assert pos == want
-    qs = exact_quantiles(df, "v", [0.1, 0.5, 0.9, 1.0], buckets=3)
+    qs = exact_quantiles(df, "v", [0.1, 0.5, 0.9, 1.0])
     s = sorted(vals)
     import math
     assert qs == [s[math.ceil(p * len(s)) - 1] for p in (0.1, 0.5, 0.9, 1.0)]

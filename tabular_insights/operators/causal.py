@@ -103,24 +103,26 @@ def nearest_matches(treated: DataFrame, control: DataFrame, bucket_rows: int | N
     both = range_buckets(both, "e", bucket_rows)
     # At an equal score a control row sorts before a treated row; either
     # way the equal-score candidate is found at distance 0.
+    # Both frames grow from their first row: one that shrinks towards the end
+    # of a bucket is computed anew for every row.
     before = Window.partitionBy("_bucket").orderBy("e", "_arm").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("_bucket").orderBy("e", "_arm").rowsBetween(0, Window.unboundedFollowing)
-    aggs = []
+    after = Window.partitionBy("_bucket").orderBy(F.desc("e"), F.desc("_arm")).rowsBetween(Window.unboundedPreceding, 0)
+    found, aggs = {}, []
     for arm in (0, 1):
         cand = F.when(F.col("_arm") == arm, _candidate())
-        both = both.withColumn(f"_prev{arm}", F.last(cand, ignorenulls=True).over(before)).withColumn(
-            f"_next{arm}", F.first(cand, ignorenulls=True).over(after)
-        )
+        found[f"_prev{arm}"] = F.last(cand, ignorenulls=True).over(before)
+        found[f"_next{arm}"] = F.last(cand, ignorenulls=True).over(after)
         key = F.when(F.col("_arm") == arm, F.col("e"))
         aggs += [F.max_by(cand, key).alias(f"_blast{arm}"), F.min_by(cand, key).alias(f"_bfirst{arm}")]
     # Boundary table: one row per bucket.
+    both = both.withColumns(found)
     bounds = both.groupBy("_bucket").agg(*aggs)
     wprev = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    wnext = Window.orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    wnext = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     carry = bounds.select(
         "_bucket",
         *[F.last(f"_blast{a}", ignorenulls=True).over(wprev).alias(f"_cprev{a}") for a in (0, 1)],
-        *[F.first(f"_bfirst{a}", ignorenulls=True).over(wnext).alias(f"_cnext{a}") for a in (0, 1)],
+        *[F.last(f"_bfirst{a}", ignorenulls=True).over(wnext).alias(f"_cnext{a}") for a in (0, 1)],
     )
     m = both.join(F.broadcast(carry), "_bucket", "left")
     treated_row = F.col("_arm") == 1

@@ -49,6 +49,13 @@ def test_matching_with_many_buckets_and_empty_arm(spark):
     assert all(r["estimate"] is None for r in causal.matching_effects(one_arm, "treated", "outcome", "e", "record_id").collect())
 
 
+def test_matching_frames_only_grow(spark):
+    """A frame that ends with its bucket is computed anew for every row, which takes quadratic time."""
+    arm = causal._collapse(frame(spark), "outcome", "e", "record_id")
+    plan = causal.nearest_matches(arm, arm)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_histogram_counts(spark):
     h = {r["bin"]: (r["count_treated"], r["count_untreated"]) for r in causal.score_histogram(frame(spark), "treated", "e").collect()}
     assert len(h) == 10

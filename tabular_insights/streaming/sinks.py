@@ -22,10 +22,15 @@ from tabular_insights.sources import store
 COMMIT_SCHEMA = "batch_id long, path string, rows long, committed_at timestamp_ntz"
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
+#: Bytes of files that a micro-batch over a table takes.  Its fixed cost then
+#: comes once per so much data, not once per part file.
+BATCH_BYTES = 1 << 30
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream table ``name`` of ``base_dir``, stored as one Parquet file or a folder of part files."""
     # A pattern that only the table itself matches: a plain path would have to be a folder.
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{base_dir}/{name}.parque[t]")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(f"{base_dir}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:

@@ -10,7 +10,7 @@ from tabular_insights.operators import trees
 from tabular_insights.operators.mix import Transform
 from tabular_insights.sources import files
 from tabular_insights.streaming.running_profile import running_profile, start_running_profile
-from tabular_insights.streaming.sinks import table_stream
+from tabular_insights.streaming.sinks import BatchTable, table_stream
 
 
 def test_running_profile_of_part_files_counts_each_row_once(spark, tmp_path):
@@ -22,6 +22,17 @@ def test_running_profile_of_part_files_counts_each_row_once(spark, tmp_path):
     assert {tuple(r) for r in running_profile(spark, str(tmp_path / "out"), ["x"]).collect()} == {(0, 20, 0.0), (1, 20, 10.0)}
 
 
+def test_small_part_files_share_a_batch(spark, tmp_path):
+    points = spark.range(40).select(F.col("id"), (F.col("id") % 2 * 10.0).alias("x"))
+    points.repartition(4).write.parquet(str(tmp_path / "points.parquet"))
+    for name, options, batches in (("shared", {}, 1), ("single", {"max_bytes": 1}, 4)):
+        stream = table_stream(spark, str(tmp_path), "points", points.schema, **options)
+        out = str(tmp_path / name)
+        start_running_profile(spark, stream, "id", ["x"], [[0.0], [10.0]], out, f"{out}/state")
+        assert len(BatchTable(spark, f"{out}/profile").commits()) == batches
+        assert {tuple(r) for r in running_profile(spark, out, ["x"]).collect()} == {(0, 20, 0.0), (1, 20, 10.0)}
+
+
 def test_a_single_file_streams_too(spark, small, tmp_path):
     schema = spark.read.parquet(f"{small}/markets.parquet").schema
     query = table_stream(spark, small, "markets", schema).writeStream.format("memory").queryName("one_file").trigger(availableNow=True).option("checkpointLocation", str(tmp_path)).start()

@@ -1,98 +1,44 @@
 """Monthly subscriber totals per market and product, maintained from the
 fact table read as a stream.
 
-A per-account stateful operator (``applyInPandasWithState`` keyed by
-account) keeps, for every month of the account, the current fact (latest
-recorded_at, then largest fact_id) and emits a retraction of the old row
-and an insertion of the new one whenever a late row or a restatement
-replaces it.  Keying by account rather than by account and month keeps
-the number of Python calls per batch to the accounts it touches, while
-the state of one account stays bounded by its months.  Each micro-batch
-folds the signed deltas into the previous totals version, so totals are
-exact however the rows are batched, replayed or delayed, and no row is
-dropped for lateness.
+Each micro-batch is compared with the facts kept so far: where an account's
+month has a newer fact (latest recorded_at, then largest fact_id), the new
+row is saved as an insertion and the one it replaces as a retraction.  These
+signed rows are all that is stored, and each is written once.  Folding them
+into the previous totals version gives the next, so totals are exact however
+the rows are batched, replayed or delayed, and no row is dropped for lateness.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tabular_insights.functions.text import PRODUCTS, canonical
+from tabular_insights.operators.dedup import latest_per_key
 from tabular_insights.plans.curate import CURRENT_SUBSCRIBER_FACTS_SQL, FACT_MEASURES
 from tabular_insights.sources import store
 from tabular_insights.sources.tables import SCHEMAS
 from tabular_insights.streaming.sinks import BatchTable, run_available, table_stream
 
 GROUP = ("period", "market_id", "product")
-# The state of one account: JSON {period: [rec, fact_id, market_id, product, measures...]}.
-STATE_SCHEMA = "facts string"
-DELTA_SCHEMA = "period date, market_id int, product string, sign int, " + ", ".join(f"{m} double" for m in FACT_MEASURES)
-TOTALS_SCHEMA = (
-    "period date, market_id int, product string, n_accounts long, "
-    + ", ".join(f"{m} double, {m}_n long" for m in FACT_MEASURES)
-)
-_DELTA_COLUMNS = ["period", "market_id", "product", "sign", *FACT_MEASURES]
-
-
-def _num(v) -> float | None:
-    return None if v is None or pd.isna(v) else float(v)
-
-
-def _current_facts(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    current: dict[str, list] = json.loads(state.get[0]) if state.exists else {}
-    frames = [f for f in pdfs if len(f)]
-    if not frames:
-        return
-    batch = pd.concat(frames, ignore_index=True)
-    # Latest row per month within the batch, then against the kept one.
-    batch = batch.sort_values(["period", "rec", "fact_id"]).drop_duplicates("period", keep="last")
-    out = []
-    for row in batch.itertuples(index=False):
-        month = row.period.isoformat()
-        cand = [
-            int(row.rec),
-            int(row.fact_id),
-            None if pd.isna(row.market_id) else int(row.market_id),
-            None if row.product is None or pd.isna(row.product) else str(row.product),
-            *[_num(getattr(row, m)) for m in FACT_MEASURES],
-        ]
-        old = current.get(month)
-        if old is not None and (old[0], old[1]) >= (cand[0], cand[1]):
-            continue
-        if old is not None:
-            out.append((row.period, old[2], old[3], -1, *old[4:]))
-        out.append((row.period, cand[2], cand[3], 1, *cand[4:]))
-        current[month] = cand
-    if not out:
-        return
-    state.update((json.dumps(current),))
-    frame = pd.DataFrame(out, columns=_DELTA_COLUMNS)
-    frame["market_id"] = frame["market_id"].astype("Int32")
-    for m in FACT_MEASURES:
-        frame[m] = pd.to_numeric(frame[m], errors="coerce").astype("float64")
-    yield frame
-
-
-def fact_deltas(stream: DataFrame) -> DataFrame:
-    """Signed changes of current facts, per account, as rows arrive."""
-    prepared = stream.select(
-        "account_id",
-        "period",
-        F.unix_micros(F.col("recorded_at").cast("timestamp")).alias("rec"),
-        "fact_id",
-        "market_id",
-        canonical("product", PRODUCTS).alias("product"),
-        *FACT_MEASURES,
-    )
-    return prepared.groupBy("account_id").applyInPandasWithState(
-        _current_facts, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+KEY = ("account_id", "period")
+
+
+def fact_deltas(batch: DataFrame, kept: DataFrame | None) -> DataFrame:
+    """Signed changes of the current facts by a batch: 1 for a row that becomes
+    current, -1 for the one of ``kept`` (all earlier changes) that it replaces."""
+    latest = [F.desc("recorded_at"), F.desc("fact_id")]
+    # A measure that is not a number counts as missing: it could not be taken back from a sum.
+    measures = [F.nullif(F.col(m).cast("double"), F.lit(float("nan"))).alias(m) for m in FACT_MEASURES]
+    rows = batch.select(*KEY, "recorded_at", "fact_id", "market_id", canonical("product", PRODUCTS).alias("product"), *measures)
+    new = latest_per_key(rows, KEY, latest).withColumn("sign", F.lit(1))
+    if kept is None:
+        return new
+    old = latest_per_key(kept.filter("sign = 1"), KEY, latest).select(*new.columns[:-1], F.lit(-1).alias("sign"))
+    # At most two rows per key; of equal ones the kept row stays.
+    first = F.first("sign").over(Window.partitionBy(*KEY).orderBy(*latest, "sign"))
+    return new.unionByName(old).withColumn("_first", first).filter("_first = 1").drop("_first")
 
 
 def fold(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
@@ -117,14 +63,16 @@ def fold(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
 
 
 def start_rollup(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str):
-    totals = BatchTable(spark, f"{target}/totals")
+    facts, totals = BatchTable(spark, f"{target}/facts"), BatchTable(spark, f"{target}/totals")
 
     def fold_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+        # After a stop between the two tables, the changes are there already.
+        if not facts.committed(batch_id):
+            facts.write(fact_deltas(batch, facts.read()), batch_id)
         prev = totals.latest()
-        return fold(prev[1] if prev else None, batch)
+        return fold(prev[1] if prev else None, facts.latest()[1])
 
-    writer = fact_deltas(stream).writeStream.outputMode("append").foreachBatch(totals.sink(fold_batch))
-    return run_available(writer, checkpoint)
+    return run_available(stream.writeStream.foreachBatch(totals.sink(fold_batch)), checkpoint)
 
 
 def rollup_result(spark: SparkSession, target: str) -> DataFrame:

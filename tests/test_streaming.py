@@ -3,6 +3,7 @@ replayed files and late rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -55,6 +56,19 @@ def test_rollup_survives_restart_and_late_rows(spark, odd):
     assert ok, why
 
 
+def test_a_batch_changes_only_facts_that_it_makes_newer(spark):
+    schema = SCHEMAS["subscriber_facts"]
+
+    def facts(*rows):
+        return spark.createDataFrame([(i, dt.date(2025, 1, 1), account, 1, "TV Basic", lines, 0.0, 0.0, 0.0, lines, dt.datetime(2025, 2, day)) for i, account, lines, day in rows], schema)
+
+    first = facts_rollup.fact_deltas(facts((1, 7, 5.0, 1), (2, 8, 6.0, 3)), None)
+    # A restatement of account 7, a copy and an older row of account 8, and a new account.
+    second = facts_rollup.fact_deltas(facts((3, 7, 9.0, 2), (2, 8, 6.0, 3), (4, 8, 1.0, 2), (5, 9, 2.0, 1)), first)
+    assert sorted((r.fact_id, r.sign) for r in first.collect()) == [(1, 1), (2, 1)]
+    assert sorted((r.fact_id, r.sign) for r in second.collect()) == [(1, -1), (3, 1), (5, 1)]
+
+
 def test_change_stream_merge_equals_batch_merge(spark, odd):
     prospects = read_table(spark, odd, "prospects")
     changes = read_table(spark, odd, "prospect_changes")

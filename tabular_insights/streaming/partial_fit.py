@@ -25,6 +25,8 @@ from tabular_insights.streaming.sinks import BatchTable, run_available, table_st
 
 NUMERICAL = ("nb_sales_activities", "nb_contacts", "demo_requests", "nb_employees", "annual_revenue")
 ID = "prospect_id"
+#: Bytes of files in one chunk of a stored table.
+CHUNK_BYTES = 64 << 20
 
 
 def _rows(df: DataFrame) -> DataFrame:
@@ -84,6 +86,6 @@ def final_labels(spark: SparkSession, prospects: DataFrame, target: str) -> Data
 
 def cluster_partial_fit_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = store.run_dir(spark, "cluster_partial_fit_stream", store.new_run_id())
-    stream = table_stream(spark, sf_dir, "prospects", SCHEMAS["prospects"])
+    stream = table_stream(spark, sf_dir, "prospects", SCHEMAS["prospects"], CHUNK_BYTES)
     start_partial_fit(spark, stream, base, f"{base}/checkpoint")
     return final_labels(spark, read_table(spark, sf_dir, "prospects"), base)

@@ -68,6 +68,31 @@ def test_newton_boosting_beats_constant(spark, kind):
     assert all(math.isclose(r["p"], r["q"]) for r in got)
 
 
+def test_scoring_plan_does_not_grow_with_the_trees(spark, capsys):
+    def full_tree(seed):
+        nodes = {i: ("split", (i + seed) % 2, ((i * seed) % 7 - 3) / 4, 2 * i + 1, 2 * i + 2) for i in range(31)}
+        return trees.Tree(nodes | {i: ("leaf", float((i * seed) % 11)) for i in range(31, 63)})
+
+    def walk(tree, row, node=0):
+        kind, *rest = tree.nodes[node]
+        if kind == "leaf":
+            return rest[0]
+        f, cut, left, right = rest
+        return walk(tree, row, left if row[f] is not None and row[f] <= cut else right)
+
+    rows = [(-1.0, 0.3), (0.25, -0.25), (None, 0.1), (0.7, None), (math.nan, -1.0)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    lengths = []
+    for n in (1, 50):
+        ens = trees.Ensemble(("a", "b"), "mean", 0.0, [full_tree(s) for s in range(1, n + 1)], [1.0] * n)
+        scored = df.select("a", "b", ens.predict().alias("p"))
+        assert [r["p"] for r in scored.collect()] == pytest.approx([sum(walk(t, r) for t in ens.trees) / n for r in rows])
+        capsys.readouterr()
+        scored.explain(True)
+        lengths.append(len(capsys.readouterr().out))
+    assert lengths[1] < 1.1 * lengths[0]
+
+
 def test_extra_trees_and_adaboost_separate_classes(spark):
     df = step_data(spark)
     for ens in (trees.extra_trees(df, ["a", "b"], "y", n_trees=10, max_depth=3), trees.adaboost(df, ["a", "b"], "y", n_rounds=5)):

@@ -107,6 +107,22 @@ def test_squared_loss_boosting_fits_a_step(spark):
     assert mse < 0.1
 
 
+def test_squared_loss_boosting_holds_one_entry_per_distinct_bins(spark, monkeypatch):
+    df = spark.range(3000).selectExpr("double(id % 7) a", "double(id % 3) b", "(id % 7) * 10 + (id % 3) * 3 + (id % 11) / 10 y")
+    stored, to_blocks = [], trees.to_blocks
+    monkeypatch.setattr(trees, "to_blocks", lambda *args, **kw: stored.append(to_blocks(*args, **kw)) or stored[-1])
+    first = trees.newton_boost(df, ["a", "b"], "y", "squared", n_trees=1).trees[0]
+    assert stored[0].agg(F.sum(F.length("label")) / 8).first()[0] == 7 * 3
+    # The tree is the one that the single rows give.
+    cuts = trees.quantile_cuts(df, ["a", "b"])
+    slope = F.lit(df.agg(F.avg("y")).first()[0]) - F.col("y")
+    plain = trees.grow_tree(trees.with_bins(df, ["a", "b"], cuts), ["a", "b"], cuts, slope, F.lit(1.0), min_child=20.0)
+    assert stored[1].agg(F.sum(F.length("label")) / 8).first()[0] == 3000
+    assert first.nodes.keys() == plain.nodes.keys()
+    for k, node in plain.nodes.items():
+        assert first.nodes[k] == (node if node[0] == "split" else ("leaf", pytest.approx(node[1])))
+
+
 def test_smote_rows_lie_between_minority_neighbours(spark):
     rng = np.random.default_rng(11)
     major = rng.normal(0.0, 1.0, size=(60, 2))
